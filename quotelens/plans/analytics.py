@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelens.operators import margins, reports, staging, summary
+from quotelens.operators import margins, quality, reports, staging, summary
 from quotelens.policy import DEFAULT_POLICY, Policy
 from quotelens.sources.tables import read_table
 
@@ -89,3 +89,59 @@ def distinct_customers_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def margin_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.margin_quantiles_approx(quote_fact(spark, base_dir))
+
+
+# ---------------------------------------------------------------- data checks
+
+def build_layers(spark: SparkSession, base_dir: str, policy: Policy = DEFAULT_POLICY) -> quality.Layers:
+    """All layers of one build, derived lazily from the raw tables of ``base_dir``."""
+    products = staging.staged_products(read_table(spark, base_dir, "products"))
+    quotes = staging.staged_quotes(read_table(spark, base_dir, "quotes"), policy)
+    margin_rows = margins.quote_margins(quotes, products, policy)
+    fact = margins.quote_fact(margin_rows)
+    return quality.Layers(products, quotes, margin_rows, fact, summary.cfo_quote_summary(fact))
+
+
+def not_null_failures(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.not_null_failures(build_layers(spark, base_dir))
+
+
+def unique_failures(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.unique_failures(build_layers(spark, base_dir))
+
+
+def accepted_value_failures(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.accepted_value_failures(build_layers(spark, base_dir))
+
+
+def orphan_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.orphan_quotes(build_layers(spark, base_dir))
+
+
+def automated_policy_breaches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.automated_policy_breaches(quote_fact(spark, base_dir))
+
+
+def violation_count_check(spark: SparkSession, base_dir: str, expected: int = 18) -> DataFrame:
+    return quality.violation_count_check(quote_fact(spark, base_dir), expected)
+
+
+def flag_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.flag_mismatches(quote_margins(spark, base_dir))
+
+
+def leak_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.leak_mismatches(quote_fact(spark, base_dir))
+
+
+def summary_grain_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.summary_grain_duplicates(cfo_quote_summary(spark, base_dir))
+
+
+def summary_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    layers = build_layers(spark, base_dir)
+    return quality.summary_reconciliation(layers.quote_fact, layers.cfo_quote_summary)
+
+
+def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.quality_report(build_layers(spark, base_dir))

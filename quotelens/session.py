@@ -48,3 +48,10 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """The stable folder of ``job`` under the shared folder (state kept across runs)."""
     return f"{shared_dir(spark)}/quotelens/{job}"
+
+
+def source_scoped_dir(spark: SparkSession, job: str, source: str) -> str:
+    """Stable folder of ``job`` for one input folder, so builds of different inputs never mix."""
+    import hashlib
+
+    return f"{job_dir(spark, job)}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
