@@ -140,3 +140,35 @@ quote_fact AS (
 
 FACT_CTES = _fact_ctes()
 QUOTE_FACT_SQL = FACT_CTES + "SELECT * FROM quote_fact"
+
+
+def check_proposed_prices(fact: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Recheck each quote's price against the CFO floor in exact decimal arithmetic.
+
+    Doubles are cast to decimals through their shortest decimal form (0.08 becomes exactly
+    0.08). Input widths are chosen so every product and difference below fits in 38 digits
+    without Spark dropping scale: cost and price keep 10-12 decimals, the floor is rounded
+    half away from zero to 9. A NULL input or a price of 0 or below is never compliant.
+    """
+    def dec(name: str, precision: int, scale: int) -> Column:
+        return F.col(name).try_cast(f"decimal({precision},{scale})")
+
+    material = dec("raw_material_cost_usd", 16, 6)
+    surcharge = dec("spot_material_surcharge_pct", 10, 8)
+    hours = dec("estimated_labor_hours", 12, 6)
+    rate = dec("labor_rate_hourly_usd", 12, 6)
+    quantity = dec("requested_quantity", 12, 0)
+    target = dec("cfo_target_gross_margin_pct", 10, 8)
+    price = dec("quoted_price_usd", 24, 12)
+    unit = material * (F.lit(1).cast("decimal(1,0)") + surcharge) + hours * rate
+    total = (unit * quantity).try_cast("decimal(28,10)")
+    divisor = F.lit(1).cast("decimal(1,0)") - target
+    floor = F.when(divisor != 0, F.round(F.try_divide(total, divisor), 9))
+    tolerance = F.lit(policy.margin_tolerance).cast("decimal(7,6)")
+    compliant = (price > 0) & (price - total >= (target - tolerance) * price)
+    return fact.select(
+        "quote_id",
+        total.cast("decimal(38,9)").alias("total_cost_usd"),
+        floor.cast("decimal(38,9)").alias("minimum_cfo_approved_price_usd"),
+        F.coalesce(compliant, F.lit(False)).alias("is_margin_compliant"),
+    )
