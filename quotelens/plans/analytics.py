@@ -145,3 +145,9 @@ def summary_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.quality_report(build_layers(spark, base_dir))
+
+
+def win_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    from quotelens.operators import model
+
+    return model.win_propensity(quote_fact(spark, base_dir))

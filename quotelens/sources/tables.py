@@ -21,8 +21,18 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read one input table as a stream of its files, under the declared schema."""
+    """Read one input table as a stream of its files, under the declared schema.
+
+    A table stored as a folder of files is streamed file by file; a table stored as a single
+    file is streamed from its folder with a file-name filter, since the streaming file source
+    watches folders.
+    """
+    path = table_path(base_dir, name)
     reader = spark.readStream.schema(TABLES[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(base_dir, name))
+    files = spark.read.schema(TABLES[name]).parquet(path).inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").split("/")[-1])
+    if single_file:
+        return reader.option("pathGlobFilter", path.rstrip("/").split("/")[-1]).parquet(base_dir)
+    return reader.parquet(path)
