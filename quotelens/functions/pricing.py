@@ -47,6 +47,23 @@ def round_cents(value: Column | str, digits: int = 2) -> Column:
     return F.round(col * F.lit(scale)) / F.lit(scale)
 
 
+def exact(value: Column | str) -> Column:
+    """A double as a fixed-scale decimal, so sums do not depend on the order of addition.
+
+    Sums and means that are published rounded go through this: on a cluster the order in
+    which partial sums meet changes from run to run, and a total that lands on a half cent
+    must round the same way every time.
+    """
+    col = F.col(value) if isinstance(value, str) else value
+    return col.try_cast("decimal(38,10)")
+
+
+def round_exact(value: Column | str, digits: int = 2) -> Column:
+    """Round a decimal aggregate half away from zero and publish it as a double."""
+    col = F.col(value) if isinstance(value, str) else value
+    return F.round(col, digits).cast("double")
+
+
 def standard_unit_cost(material: Column, hours: Column, rate: Column) -> Column:
     return round_cents(material + hours * rate)
 

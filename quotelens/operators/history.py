@@ -55,3 +55,20 @@ def latest_per_quote(positioned: DataFrame) -> DataFrame:
         .agg(F.max_by(F.struct(*RAW_QUOTE_COLUMNS[1:]), F.col("_position")).alias("_last"))
         .select("quote_id", "_last.*")
     )
+
+
+# DuckDB SQL of the duplicate report; used to test the Spark code.
+DUPLICATE_QUOTE_REPORT_SQL = """
+SELECT quote_id, count(*) AS n_rows,
+       count(DISTINCT {'a': quote_id, 'b': created_at, 'c': customer_name, 'd': product_id,
+                       'e': requested_quantity, 'f': spot_material_surcharge_pct,
+                       'g': quote_lead_time_days, 'h': created_by, 'i': quoted_price_usd,
+                       'j': is_margin_violated, 'k': status}) AS n_versions,
+       count(DISTINCT {'a': quote_id, 'b': created_at, 'c': customer_name, 'd': product_id,
+                       'e': requested_quantity, 'f': spot_material_surcharge_pct,
+                       'g': quote_lead_time_days, 'h': created_by, 'i': quoted_price_usd,
+                       'j': is_margin_violated, 'k': status}) > 1 AS conflicting,
+       coalesce(list_sort(list(DISTINCT status) FILTER (WHERE status IS NOT NULL)), []) AS statuses
+FROM quotes WHERE quote_id IS NOT NULL
+GROUP BY quote_id HAVING count(*) > 1
+"""

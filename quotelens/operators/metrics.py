@@ -113,3 +113,16 @@ def workflow_metrics(generations: DataFrame, approvals: DataFrame, audit_events:
         stacked = filled if stacked is None else stacked.unionByName(filled)
     return stacked.agg(*[F.max(c).alias(c) for c in columns]).withColumn(
         "must_be_zero_ok", F.col("unauthorized_external_sends") + F.col("cfo_rule_modifications") + F.col("secret_outputs") == 0)
+
+
+# DuckDB SQL of the per-model cost report; used to test the Spark code.
+GENERATION_COST_BY_MODEL_SQL = """
+SELECT model, prompt_version, count(*) AS calls, count(DISTINCT rfq_id) AS rfqs,
+       CAST(coalesce(sum(token_input), 0) AS BIGINT) AS token_input,
+       CAST(coalesce(sum(token_output), 0) AS BIGINT) AS token_output,
+       CAST(sum(cost_usd) AS DECIMAL(38, 9)) AS cost_usd,
+       avg(latency_ms) AS avg_latency_ms,
+       count(*) FILTER (WHERE output_status = 'timeout') AS timeouts
+FROM (SELECT DISTINCT * FROM generations)
+GROUP BY model, prompt_version
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelens.functions.pricing import AUTOMATED, MANUAL, round_cents
+from quotelens.functions.pricing import AUTOMATED, MANUAL, exact, round_exact
 from quotelens.operators.summary import SUMMARY_COLUMNS, SUMMARY_KEYS, count_where
 
 def _won() -> F.Column:
@@ -189,16 +189,16 @@ def monthly_leak_trend(fact: DataFrame) -> DataFrame:
     """
     monthly = fact.groupBy("quote_month").agg(
         count_where(_won() & _violated()).alias("won_margin_violation_deals"),
-        F.sum("revenue_leak_usd").alias("_leak"),
+        F.sum(exact("revenue_leak_usd")).alias("_leak"),
     )
     running = Window.orderBy(F.col("quote_month").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return (
         monthly.select(
             "quote_month", "won_margin_violation_deals",
-            round_cents("_leak").alias("revenue_leak_usd"),
+            round_exact("_leak").alias("revenue_leak_usd"),
             F.sum("won_margin_violation_deals").over(running).cast("bigint").alias("cumulative_won_margin_violation_deals"),
-            round_cents(F.sum("_leak").over(running)).alias("cumulative_revenue_leak_usd"),
+            round_exact(F.sum("_leak").over(running)).alias("cumulative_revenue_leak_usd"),
         )
         .orderBy(F.col("quote_month").asc_nulls_first())
     )
@@ -358,13 +358,13 @@ FROM quote_fact GROUP BY product_id
 """)
 
 MONTHLY_LEAK_TREND_SQL = _with_fact("""
-SELECT quote_month, won_margin_violation_deals, round(leak, 2) AS revenue_leak_usd,
+SELECT quote_month, won_margin_violation_deals, CAST(round(leak, 2) AS DOUBLE) AS revenue_leak_usd,
        CAST(sum(won_margin_violation_deals) OVER w AS BIGINT) AS cumulative_won_margin_violation_deals,
-       round(sum(leak) OVER w, 2) AS cumulative_revenue_leak_usd
+       CAST(round(sum(leak) OVER w, 2) AS DOUBLE) AS cumulative_revenue_leak_usd
 FROM (
   SELECT quote_month,
          count(*) FILTER (WHERE is_won AND calculated_is_margin_violated) AS won_margin_violation_deals,
-         sum(revenue_leak_usd) AS leak
+         sum(CAST(revenue_leak_usd AS DECIMAL(38,10))) AS leak
   FROM quote_fact GROUP BY quote_month)
 WINDOW w AS (ORDER BY quote_month NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 ORDER BY quote_month NULLS FIRST

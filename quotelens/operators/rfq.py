@@ -319,3 +319,17 @@ def late_arrivals(inbox: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
         .select("received_date", "late_messages", "all_messages",
                 F.floor(F.col("_max") / F.lit(1_000_000)).cast("bigint").alias("max_delay_seconds"))
     )
+
+
+# DuckDB SQL of the late-arrival report; used to test the Spark code.
+LATE_ARRIVALS_SQL = """
+SELECT received_date,
+       count(*) FILTER (WHERE delay_us > 3600000000) AS late_messages,
+       count(*) AS all_messages,
+       CAST(floor(max(delay_us) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM (SELECT CAST(timezone('UTC', received_at) AS DATE) AS received_date,
+             epoch_us(received_at) - epoch_us(sent_at) AS delay_us
+      FROM rfq_inbox)
+GROUP BY received_date
+HAVING count(*) FILTER (WHERE delay_us > 3600000000) > 0
+"""

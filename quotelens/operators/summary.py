@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelens.functions.pricing import round_cents
+from quotelens.functions.pricing import exact, round_exact
 
 SUMMARY_KEYS = ["quote_month", "quote_method", "response_speed_band", "category"]
 
@@ -25,7 +25,9 @@ def count_where(cond) -> F.Column:
 
 def summary_measures() -> list:
     """Aggregate expressions of the summary; all are algebraic, so Spark combines them
-    map-side (partial aggregation) before the shuffle on the grouping keys."""
+    map-side (partial aggregation) before the shuffle on the grouping keys. Measures that are
+    published rounded are summed as decimals so their rounding does not depend on the order
+    in which partitions are combined."""
     won = F.col("is_won")
     violated = F.col("calculated_is_margin_violated")
     price = F.col("quoted_price_usd")
@@ -33,14 +35,14 @@ def summary_measures() -> list:
         F.count(F.lit(1)).alias("total_quotes"),
         count_where(won).alias("won_quotes"),
         count_where(~won).alias("lost_quotes"),
-        F.avg("quote_lead_time_days").alias("_avg_lead"),
-        F.sum(price).alias("_value"),
-        F.sum(F.when(won, price).otherwise(F.lit(0.0))).alias("_won_revenue"),
-        F.sum(F.when(won, price - F.col("estimated_total_cost_usd")).otherwise(F.lit(0.0))).alias("_won_profit"),
+        F.avg(exact("quote_lead_time_days")).alias("_avg_lead"),
+        F.sum(exact(price)).alias("_value"),
+        F.sum(exact(F.when(won, price).otherwise(F.lit(0.0)))).alias("_won_revenue"),
+        F.sum(exact(F.when(won, price - F.col("estimated_total_cost_usd")).otherwise(F.lit(0.0)))).alias("_won_profit"),
         count_where(violated).alias("margin_violation_quotes"),
         count_where(violated & won).alias("won_margin_violation_deals"),
         count_where(violated == F.lit(False)).alias("_compliant"),
-        F.sum("revenue_leak_usd").alias("_leak"),
+        F.sum(exact("revenue_leak_usd")).alias("_leak"),
         F.avg("cfo_target_gross_margin_pct").alias("avg_cfo_target_margin_pct"),
         F.avg("actual_gross_margin_pct").alias("avg_actual_gross_margin_pct"),
         F.avg("margin_variance_pct").alias("avg_margin_variance_pct"),
@@ -54,13 +56,13 @@ def finish_summary(aggregated: DataFrame) -> DataFrame:
         *SUMMARY_KEYS,
         "total_quotes", "won_quotes", "lost_quotes",
         F.try_divide(F.col("won_quotes").cast("double"), total).alias("win_rate"),
-        round_cents("_avg_lead").alias("avg_quote_lead_time_days"),
-        round_cents("_value").alias("total_quoted_value_usd"),
-        round_cents("_won_revenue").alias("won_revenue_usd"),
-        round_cents("_won_profit").alias("won_gross_profit_usd"),
+        round_exact("_avg_lead").alias("avg_quote_lead_time_days"),
+        round_exact("_value").alias("total_quoted_value_usd"),
+        round_exact("_won_revenue").alias("won_revenue_usd"),
+        round_exact("_won_profit").alias("won_gross_profit_usd"),
         "margin_violation_quotes", "won_margin_violation_deals",
         F.try_divide(F.col("_compliant").cast("double"), total).alias("margin_compliance_rate"),
-        round_cents("_leak").alias("revenue_leak_usd"),
+        round_exact("_leak").alias("revenue_leak_usd"),
         "avg_cfo_target_margin_pct", "avg_actual_gross_margin_pct", "avg_margin_variance_pct",
     )
 
@@ -70,6 +72,13 @@ def cfo_quote_summary(fact: DataFrame) -> DataFrame:
     return finish_summary(fact.groupBy(*SUMMARY_KEYS).agg(*summary_measures()))
 
 
+def exact_mean_sql(expr: str) -> str:
+    """DuckDB: mean of ``expr`` on 1e-10 units, rounded half away from zero to cents, exactly."""
+    total = f"sum(CAST(round(({expr}) * 10000000000) AS HUGEINT))"
+    n = f"nullif(count({expr}), 0)"
+    return (f"CAST(sign({total}) * ((abs({total}) * 2 + {n} * 100000000) // (2 * {n} * 100000000)) AS DOUBLE) / 100")
+
+
 # DuckDB SQL of the summary over the fact (``FACT_CTES`` supplies quote_fact); used in tests.
 SUMMARY_SELECT_SQL = """
 SELECT quote_month, quote_method, response_speed_band, category,
@@ -77,22 +86,23 @@ SELECT quote_month, quote_method, response_speed_band, category,
        count(*) FILTER (WHERE is_won) AS won_quotes,
        count(*) FILTER (WHERE NOT is_won) AS lost_quotes,
        (count(*) FILTER (WHERE is_won))::DOUBLE / count(*) AS win_rate,
-       round(avg(quote_lead_time_days), 2) AS avg_quote_lead_time_days,
-       round(sum(quoted_price_usd), 2) AS total_quoted_value_usd,
-       round(sum(CASE WHEN is_won THEN quoted_price_usd ELSE 0 END), 2) AS won_revenue_usd,
-       round(sum(CASE WHEN is_won THEN quoted_price_usd - estimated_total_cost_usd ELSE 0 END), 2)
-           AS won_gross_profit_usd,
+       {exact_mean} AS avg_quote_lead_time_days,
+       CAST(round(sum(CAST(quoted_price_usd AS DECIMAL(38,10))), 2) AS DOUBLE) AS total_quoted_value_usd,
+       CAST(round(sum(CAST(CASE WHEN is_won THEN quoted_price_usd ELSE 0 END AS DECIMAL(38,10))), 2)
+           AS DOUBLE) AS won_revenue_usd,
+       CAST(round(sum(CAST(CASE WHEN is_won THEN quoted_price_usd - estimated_total_cost_usd ELSE 0 END
+           AS DECIMAL(38,10))), 2) AS DOUBLE) AS won_gross_profit_usd,
        count(*) FILTER (WHERE calculated_is_margin_violated) AS margin_violation_quotes,
        count(*) FILTER (WHERE calculated_is_margin_violated AND is_won) AS won_margin_violation_deals,
        (count(*) FILTER (WHERE calculated_is_margin_violated = false))::DOUBLE / count(*)
            AS margin_compliance_rate,
-       round(sum(revenue_leak_usd), 2) AS revenue_leak_usd,
+       CAST(round(sum(CAST(revenue_leak_usd AS DECIMAL(38,10))), 2) AS DOUBLE) AS revenue_leak_usd,
        avg(cfo_target_gross_margin_pct) AS avg_cfo_target_margin_pct,
        avg(actual_gross_margin_pct) AS avg_actual_gross_margin_pct,
        avg(margin_variance_pct) AS avg_margin_variance_pct
 FROM quote_fact
 GROUP BY ALL
-"""
+""".replace("{exact_mean}", exact_mean_sql("quote_lead_time_days"))
 
 
 def _summary_sql() -> str:

@@ -122,3 +122,14 @@ def assert_same_rows(spark_df, sql: str, base_dir: str, ordered: bool = False) -
     for i, (a, e) in enumerate(zip(actual, expected)):
         assert _close(a, e), f"row {i}: spark={a} duckdb={e}"
     return len(actual)
+
+
+def assert_frames_close(actual_df, expected_df) -> int:
+    """Compare two Spark results as multisets of rows, doubles within a relative 1e-9."""
+    assert actual_df.columns == expected_df.columns, (actual_df.columns, expected_df.columns)
+    actual = sorted((tuple(_norm(v) for v in r) for r in actual_df.collect()), key=_sort_key)
+    expected = sorted((tuple(_norm(v) for v in r) for r in expected_df.collect()), key=_sort_key)
+    assert len(actual) == len(expected), (len(actual), len(expected))
+    for i, (a, e) in enumerate(zip(actual, expected)):
+        assert _close(a, e), f"row {i}: {a} != {e}"
+    return len(actual)
