@@ -32,8 +32,11 @@ def win_propensity(fact: DataFrame, holdout_fraction: float = 0.2, seed: int = 4
     Training is distributed (L-BFGS over partitions); the held-out split is reported through
     ``is_holdout`` so accuracy can be checked on quotes the model did not see.
     """
+    # The features feed several passes (three indexers, the encoder and every L-BFGS
+    # iteration), so they are written once to spark.checkpoint.dir with their lineage cut.
     features = propensity_features(fact).withColumn(
-        "is_holdout", F.abs(F.xxhash64("quote_id", F.lit(seed))) % 1000 < int(holdout_fraction * 1000))
+        "is_holdout", F.abs(F.xxhash64("quote_id", F.lit(seed))) % 1000 < int(holdout_fraction * 1000)
+    ).checkpoint(eager=True)
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")

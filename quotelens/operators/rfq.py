@@ -54,72 +54,87 @@ def validate_rfqs(inbox: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFram
 
     Strings are not trimmed, numbers given as strings fail, and a quantity must be written as
     a whole JSON number (``30.0`` fails). ``error_codes`` lists every rule a payload breaks.
+    The payload is parsed once per row (a projection of its own) and every rule reads the
+    parsed columns.
     """
-    obj = jsonx.whole_json_object(F.col("payload"))
-    raw = jsonx.raw_values(F.col("payload"))
-    keys = F.json_object_keys(F.col("payload"))
-    v = {k: jsonx.field(obj, k) for k in RFQ_KEYS}
-    s = {k: jsonx.as_string(v[k]) for k in RFQ_KEYS}
-
-    quantity_whole = (jsonx.is_json_number(v["requested_quantity"])
-                      & F.coalesce(raw["requested_quantity"].rlike(INTEGER_TEXT), F.lit(False)))
+    parsed = inbox.select(
+        "message_id",
+        jsonx.whole_json_object(F.col("payload")).alias("_obj"),
+        jsonx.raw_values(F.col("payload"))["requested_quantity"].alias("_quantity_text"),
+        F.json_object_keys(F.col("payload")).alias("_keys"),
+    )
+    fields = parsed.select(
+        "message_id", "_obj", "_quantity_text", "_keys",
+        *[jsonx.field(F.col("_obj"), k).alias(f"_v_{k}") for k in RFQ_KEYS],
+    ).select(
+        "message_id", "_obj", "_quantity_text", "_keys",
+        *[F.col(f"_v_{k}") for k in RFQ_KEYS],
+        *[jsonx.json_type(F.col(f"_v_{k}")).alias(f"_t_{k}") for k in RFQ_KEYS],
+        *[jsonx.as_string(F.col(f"_v_{k}")).alias(f"_s_{k}") for k in RFQ_KEYS],
+    )
+    v = {k: F.col(f"_v_{k}") for k in RFQ_KEYS}
+    t = {k: F.col(f"_t_{k}") for k in RFQ_KEYS}
+    s = {k: F.col(f"_s_{k}") for k in RFQ_KEYS}
+
+    def is_string(k: str) -> Column:
+        return F.coalesce(t[k] == "STRING", F.lit(False))
+
+    def is_number(k: str) -> Column:
+        return F.coalesce(t[k].isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+                          | t[k].startswith("DECIMAL("), F.lit(False))
+
+    quantity_whole = is_number("requested_quantity") & F.coalesce(
+        F.col("_quantity_text").rlike(INTEGER_TEXT), F.lit(False))
     quantity = F.when(quantity_whole, F.try_variant_get(v["requested_quantity"], "$", "bigint"))
-    surcharge = F.when(jsonx.is_json_number(v["spot_material_surcharge_pct"]),
-                       jsonx.as_double(v["spot_material_surcharge_pct"]))
-    discount = F.when(jsonx.is_json_number(v["requested_discount_pct"]),
-                      jsonx.as_double(v["requested_discount_pct"]))
-    date_text = F.when(jsonx.is_json_string(v["requested_delivery_date"]), s["requested_delivery_date"])
+    surcharge = F.when(is_number("spot_material_surcharge_pct"), jsonx.as_double(v["spot_material_surcharge_pct"]))
+    discount = F.when(is_number("requested_discount_pct"), jsonx.as_double(v["requested_discount_pct"]))
+    date_text = F.when(is_string("requested_delivery_date"), s["requested_delivery_date"])
     delivery = F.when(F.coalesce(date_text.rlike(DATE_PATTERN), F.lit(False)),
                       F.try_to_date(date_text, "yyyy-MM-dd"))
 
+    typed = fields.select(
+        "message_id", "_obj", "_keys", *[t[k] for k in RFQ_KEYS], *[s[k] for k in RFQ_KEYS],
+        quantity.alias("_quantity"), surcharge.alias("_surcharge"), discount.alias("_discount"),
+        delivery.alias("_delivery"),
+    )
+
     def string_rule(key: str, ok: Column) -> Column:
-        return jsonx.is_json_string(v[key]) & F.coalesce(ok, F.lit(False))
+        return is_string(key) & F.coalesce(ok, F.lit(False))
 
     rules = [
-        ("INVALID_JSON_OBJECT", obj.isNotNull()),
+        ("INVALID_JSON_OBJECT", F.col("_obj").isNotNull()),
         ("KEY_SET_MISMATCH", F.coalesce(
-            F.array_sort(keys) == F.array_sort(F.array(*[F.lit(k) for k in RFQ_KEYS])), F.lit(False))),
+            F.array_sort(F.col("_keys")) == F.array_sort(F.array(*[F.lit(k) for k in RFQ_KEYS])), F.lit(False))),
         ("INVALID_RFQ_ID", string_rule("rfq_id", s["rfq_id"].rlike(RFQ_ID_PATTERN))),
         ("INVALID_CUSTOMER_NAME", string_rule("customer_name", _text_length_ok(s["customer_name"], 1, 120))),
         ("INVALID_PRODUCT_ID", string_rule("product_id", s["product_id"].rlike(PRODUCT_ID_PATTERN))),
-        ("INVALID_QUANTITY", _between(quantity, policy.quantity_min, policy.quantity_max)),
-        ("INVALID_SURCHARGE", _between(surcharge, policy.surcharge_min, policy.surcharge_max)),
-        ("INVALID_DELIVERY_DATE", delivery.isNotNull()),
-        ("INVALID_DISCOUNT", _between(discount, policy.discount_min, policy.discount_max)),
+        ("INVALID_QUANTITY", _between(F.col("_quantity"), policy.quantity_min, policy.quantity_max)),
+        ("INVALID_SURCHARGE", _between(F.col("_surcharge"), policy.surcharge_min, policy.surcharge_max)),
+        ("INVALID_DELIVERY_DATE", F.col("_delivery").isNotNull()),
+        ("INVALID_DISCOUNT", _between(F.col("_discount"), policy.discount_min, policy.discount_max)),
         ("INVALID_SALES_REP", string_rule("sales_rep", _text_length_ok(s["sales_rep"], 1, 120))),
         ("INVALID_REQUEST_CHANNEL", string_rule("request_channel", s["request_channel"].isin(*REQUEST_CHANNELS))),
     ]
     errors = F.array_compact(F.array(*[F.when(~ok, F.lit(code)) for code, ok in rules]))
-    valid = reduce(lambda a, b: a & b, [ok for _, ok in rules])
+    valid = F.size(F.col("error_codes")) == 0
 
-    def typed(value: Column) -> Column:
+    def typed_value(value: Column) -> Column:
         return F.when(F.col("is_valid"), value)
 
     return (
-        inbox.select(
-            "message_id",
-            valid.alias("is_valid"),
-            F.when(jsonx.is_json_string(v["rfq_id"]), s["rfq_id"]).alias("rfq_id"),
-            s["customer_name"].alias("_customer_name"),
-            s["product_id"].alias("_product_id"),
-            quantity.alias("_quantity"),
-            surcharge.alias("_surcharge"),
-            delivery.alias("_delivery"),
-            discount.alias("_discount"),
-            s["sales_rep"].alias("_sales_rep"),
-            s["request_channel"].alias("_channel"),
-            errors.alias("error_codes"),
-        )
+        typed.select("*", errors.alias("error_codes"))
+        .withColumn("is_valid", valid)
         .select(
-            "message_id", "is_valid", "rfq_id",
-            typed(F.col("_customer_name")).alias("customer_name"),
-            typed(F.col("_product_id")).alias("product_id"),
-            typed(F.col("_quantity")).alias("requested_quantity"),
-            typed(F.col("_surcharge")).alias("spot_material_surcharge_pct"),
-            typed(F.col("_delivery")).alias("requested_delivery_date"),
-            typed(F.col("_discount")).alias("requested_discount_pct"),
-            typed(F.col("_sales_rep")).alias("sales_rep"),
-            typed(F.col("_channel")).alias("request_channel"),
+            "message_id", "is_valid",
+            F.when(is_string("rfq_id"), s["rfq_id"]).alias("rfq_id"),
+            typed_value(s["customer_name"]).alias("customer_name"),
+            typed_value(s["product_id"]).alias("product_id"),
+            typed_value(F.col("_quantity")).alias("requested_quantity"),
+            typed_value(F.col("_surcharge")).alias("spot_material_surcharge_pct"),
+            typed_value(F.col("_delivery")).alias("requested_delivery_date"),
+            typed_value(F.col("_discount")).alias("requested_discount_pct"),
+            typed_value(s["sales_rep"]).alias("sales_rep"),
+            typed_value(s["request_channel"]).alias("request_channel"),
             "error_codes",
         )
     )

@@ -21,11 +21,16 @@ def draft_verdict_rows(generations: DataFrame, policy: Policy = DEFAULT_POLICY)
 
 
 def build_queue(inbox: DataFrame, products: DataFrame, generations: DataFrame,
-                policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    decisions, _, decided = decide_inbox(inbox, products, None, policy)
-    identities = rfq.rfq_identity(inbox, rfq.validate_rfqs(inbox, policy), policy)
+                policy: Policy = DEFAULT_POLICY, intake=None) -> DataFrame:
+    intake = intake or decide_inbox(inbox, products, None, policy)
     drafts = gate.accepted_drafts(draft_verdict_rows(generations, policy))
-    return gate.approval_queue(inbox, decisions, identities, decided, drafts, policy)
+    return gate.approval_queue(inbox, intake.decisions, intake.identities, intake.decided, drafts, policy)
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """Write an intermediate used by several outputs once, to spark.checkpoint.dir, and read it
+    back with its lineage cut (the written copy survives the loss of an executor)."""
+    return df.checkpoint(eager=True)
 
 
 def _inputs(spark: SparkSession, base_dir: str):
@@ -53,8 +58,9 @@ def quote_revalidation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rfq_final_states(spark: SparkSession, base_dir: str, as_of=gate.DEFAULT_AS_OF) -> DataFrame:
     inbox, products, generations = _inputs(spark, base_dir)
-    decisions, _, _ = decide_inbox(inbox, products)
-    queue = build_queue(inbox, products, generations)
+    intake = decide_inbox(inbox, products)
+    decisions = intake.decisions
+    queue = build_queue(inbox, products, generations, intake=intake)
     resolutions = gate.resolve_approvals(queue, read_table(spark, base_dir, "approvals"), as_of)
     outcomes = guardrails.loop_outcomes(generations)
     incomplete = telemetry.incomplete_traces(read_table(spark, base_dir, "spans"), generations)
@@ -68,10 +74,9 @@ def decision_commit(spark: SparkSession, base_dir: str, root: str | None = None,
     reruns and runs after a failure leave every decided RFQ committed exactly once."""
     root = root or source_scoped_dir(spark, "decision_commit", base_dir)
     inbox, products, generations = _inputs(spark, base_dir)
-    decisions, _, decided = decide_inbox(inbox, products)
-    queue = build_queue(inbox, products, generations)
+    queue = materialized(build_queue(inbox, products, generations))
     approvals = read_table(spark, base_dir, "approvals")
-    resolved = gate.resolve_approvals(queue, approvals, as_of)
+    resolved = materialized(gate.resolve_approvals(queue, approvals, as_of))
     decision_schema = ("decision_id string, rfq_id string, quote_id string, decision_code string, "
                        "outcome string, deciding_approval_id string, calculation_version string, "
                        "created_at timestamp")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,12 +44,22 @@ def rfq_decisions(spark: SparkSession, base_dir: str, policy: Policy = DEFAULT_P
     return decided.select("message_id", "rfq_id", "decision_code", "calculation_version")
 
 
+class Intake(NamedTuple):
+    """Every stage of deciding one batch of deliveries, for jobs that need more than one."""
+
+    decisions: DataFrame
+    classes: DataFrame
+    decided: DataFrame
+    validated: DataFrame
+    identities: DataFrame
+
+
 def decide_inbox(inbox: DataFrame, products: DataFrame, stored_firsts: DataFrame | None = None,
-                 policy: Policy = DEFAULT_POLICY) -> tuple[DataFrame, DataFrame, DataFrame]:
+                 policy: Policy = DEFAULT_POLICY) -> Intake:
     """Validation, identity classes and per-message decisions of one batch of deliveries.
 
-    Returns (decisions, classes, decided): one decision row per message, the duplicate classes
-    of valid messages, and the priced per-message decisions.
+    Returns the one-row-per-message decisions, the duplicate classes of valid messages, the
+    priced per-message decisions, the validation and the identities.
     """
     validated = rfq.validate_rfqs(inbox, policy)
     identities = rfq.rfq_identity(inbox, validated, policy)
@@ -59,7 +71,8 @@ def decide_inbox(inbox: DataFrame, products: DataFrame, stored_firsts: DataFrame
             stored_codes.select("message_id"), "message_id", "left_anti").unionByName(stored_codes)
     else:
         decided_codes = decided.select("message_id", "decision_code")
-    return rfq.batch_decisions(validated, classes, decided_codes, policy), classes, decided
+    return Intake(rfq.batch_decisions(validated, classes, decided_codes, policy), classes, decided,
+                  validated, identities)
 
 
 def new_ledger_rows(inbox: DataFrame, classes: DataFrame, decisions: DataFrame,
@@ -90,7 +103,7 @@ def rfq_batch_decisions(spark: SparkSession, base_dir: str, root: str | None = N
     inbox = read_table(spark, base_dir, "rfq_inbox")
     products = read_table(spark, base_dir, "products")
     stored = sinks.read_all_versions(spark, root, "request_ledger", LEDGER_SCHEMA)
-    decisions, classes, _ = decide_inbox(inbox, products, stored, policy)
+    decisions, classes, *_ = decide_inbox(inbox, products, stored, policy)
     new_rows = new_ledger_rows(inbox, classes, decisions, stored, policy)
     version = sinks.new_version()
     sinks.write_version(new_rows, root, "request_ledger", version)

@@ -35,8 +35,10 @@ def ledger_append(spark: SparkSession, base_dir: str, root: str | None = None) -
     for ledger, required in LEDGER_REQUIRED.items():
         rows = read_table(spark, base_dir, ledger)
         good, bad = split_required(rows, required)
-        sinks.write_version(good.withColumn("created_date", utc_date(F.col("created_at"))), root, ledger,
-                            version, partition_by=("created_date",))
+        # Rebalance by day: each day's rows meet in few tasks (one file per day and task), and
+        # adaptive execution splits a day that holds a large share of the rows.
+        dated = good.withColumn("created_date", utc_date(F.col("created_at"))).hint("rebalance", "created_date")
+        sinks.write_version(dated, root, ledger, version, partition_by=("created_date",))
         sinks.write_version(bad.select(F.lit(ledger).alias("ledger"), F.to_json(F.struct(*rows.columns)).alias("row_json"),
                                        F.current_timestamp().alias("quarantined_at")),
                             root, f"{ledger}_quarantine", version)

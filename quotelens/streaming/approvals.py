@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelens.operators import approvals as gate
-from quotelens.plans.approval import build_queue
+from quotelens.plans.approval import build_queue, materialized
 from quotelens.session import source_scoped_dir
 from quotelens.sources import sinks
 from quotelens.sources.schemas import TABLES
@@ -36,11 +36,16 @@ def _commit_final(spark: SparkSession, root: str, queue: DataFrame, as_of, versi
                   version=version)
 
 
-def approval_stream(spark: SparkSession, base_dir: str, root: str, lateness: dt.timedelta = dt.timedelta(hours=1)):
+def current_queue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The reviewer queue derived from the current tables, written once for the run."""
+    return materialized(build_queue(read_table(spark, base_dir, "rfq_inbox"), read_table(spark, base_dir, "products"),
+                                    read_table(spark, base_dir, "generations")))
+
+
+def approval_stream(spark: SparkSession, base_dir: str, root: str, queue: DataFrame,
+                    lateness: dt.timedelta = dt.timedelta(hours=1)):
     """Stream approval records; each micro-batch stores its records and commits the outcomes
     made final by the event-time watermark (latest record time minus ``lateness``)."""
-    inbox = read_table(spark, base_dir, "rfq_inbox")
-    queue = build_queue(inbox, read_table(spark, base_dir, "products"), read_table(spark, base_dir, "generations"))
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         version = f"{epoch_id:012d}"
@@ -57,10 +62,8 @@ def approval_stream(spark: SparkSession, base_dir: str, root: str, lateness: dt.
         "checkpointLocation", f"{root}/_checkpoint")
 
 
-def close_gate(spark: SparkSession, base_dir: str, root: str) -> None:
+def close_gate(spark: SparkSession, root: str, queue: DataFrame) -> None:
     """Advance event time past every deadline and decision and commit all remaining quotes."""
-    inbox = read_table(spark, base_dir, "rfq_inbox")
-    queue = build_queue(inbox, read_table(spark, base_dir, "products"), read_table(spark, base_dir, "generations"))
     records = sinks.read_all_versions(spark, root, "approval_records", TABLES["approvals"])
     horizon = queue.select(F.max("approval_deadline").alias("t"))
     if records is not None:
@@ -72,6 +75,7 @@ def close_gate(spark: SparkSession, base_dir: str, root: str) -> None:
 
 def approval_stream_outcomes(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     root = root or source_scoped_dir(spark, "approval_stream", base_dir)
-    approval_stream(spark, base_dir, root).trigger(availableNow=True).start().awaitTermination()
-    close_gate(spark, base_dir, root)
+    queue = current_queue(spark, base_dir)
+    approval_stream(spark, base_dir, root, queue).trigger(availableNow=True).start().awaitTermination()
+    close_gate(spark, root, queue)
     return sinks.read_all_versions(spark, root, "outcomes", OUTCOME_SCHEMA)

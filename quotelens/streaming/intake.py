@@ -44,7 +44,7 @@ def intake_stream(spark: SparkSession, base_dir: str, root: str, max_files: int
         if sinks.is_committed(spark, root, version):
             return
         stored = sinks.read_all_versions(spark, root, "request_ledger", LEDGER_SCHEMA)
-        decisions, classes, _ = decide_inbox(batch, products, stored, policy)
+        decisions, classes, *_ = decide_inbox(batch, products, stored, policy)
         ledger_rows = new_ledger_rows(batch, classes, decisions, stored, policy)
         counts = hourly_counts(decisions, batch)
         previous = sinks.read_current(spark, root, "hourly_counts", COUNT_SCHEMA)
