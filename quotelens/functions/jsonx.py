@@ -7,7 +7,7 @@ value makes the parse fail instead of being ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -79,3 +79,15 @@ def distinct_key_values(entries: Column) -> Column:
     """Values per distinct key, keys in first-seen order, each with its last value."""
     keys = F.array_distinct(F.transform(entries, lambda e: e["key"]))
     return F.transform(keys, lambda k: F.try_element_at(F.filter(entries, lambda e: e["key"] == k), F.lit(-1))["value"])
+
+
+def with_computed(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns that are evaluated exactly once per row.
+
+    The optimizer may copy a projected expression into every filter and projection above it;
+    for a JSON parse that multiplies the most expensive work of a job. Producing the values
+    through a one-row ``inline`` generator keeps them as stored columns: filters on them stay
+    above the generator and read the computed value.
+    """
+    packed = F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))
+    return df.select("*", F.inline(packed))

@@ -46,8 +46,8 @@ def draft_entries() -> Column:
 
 def with_parsed_draft(generations: DataFrame) -> DataFrame:
     """Parse each draft once; every check below reads the ``_entries`` and ``_text`` columns."""
-    return generations.withColumn("_entries", jsonx.object_entries(F.col("draft_json"))).withColumn(
-        "_text", combined_text(F.col("_entries")))
+    parsed = jsonx.with_computed(generations, {"_entries": jsonx.object_entries(F.col("draft_json"))})
+    return jsonx.with_computed(parsed, {"_text": combined_text(F.col("_entries"))})
 
 
 def contract_valid(entries: Column) -> Column:

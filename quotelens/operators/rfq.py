@@ -57,12 +57,11 @@ def validate_rfqs(inbox: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFram
     The payload is parsed once per row (a projection of its own) and every rule reads the
     parsed columns.
     """
-    parsed = inbox.select(
-        "message_id",
-        jsonx.whole_json_object(F.col("payload")).alias("_obj"),
-        jsonx.raw_values(F.col("payload"))["requested_quantity"].alias("_quantity_text"),
-        F.json_object_keys(F.col("payload")).alias("_keys"),
-    )
+    parsed = jsonx.with_computed(inbox.select("message_id", "payload"), {
+        "_obj": jsonx.whole_json_object(F.col("payload")),
+        "_quantity_text": jsonx.raw_values(F.col("payload"))["requested_quantity"],
+        "_keys": F.json_object_keys(F.col("payload")),
+    })
     fields = parsed.select(
         "message_id", "_obj", "_quantity_text", "_keys",
         *[jsonx.field(F.col("_obj"), k).alias(f"_v_{k}") for k in RFQ_KEYS],
@@ -122,7 +121,7 @@ def validate_rfqs(inbox: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFram
         return F.when(F.col("is_valid"), value)
 
     return (
-        typed.select("*", errors.alias("error_codes"))
+        jsonx.with_computed(typed, {"error_codes": errors})
         .withColumn("is_valid", valid)
         .select(
             "message_id", "is_valid",
