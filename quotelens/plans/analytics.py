@@ -93,11 +93,19 @@ def margin_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- data checks
 
-def build_layers(spark: SparkSession, base_dir: str, policy: Policy = DEFAULT_POLICY) -> quality.Layers:
-    """All layers of one build, derived lazily from the raw tables of ``base_dir``."""
+def build_layers(spark: SparkSession, base_dir: str, policy: Policy = DEFAULT_POLICY,
+                 materialize: bool = False) -> quality.Layers:
+    """All layers of one build, derived from the raw tables of ``base_dir``.
+
+    With ``materialize`` the margin layer (the join and every per-quote formula) is written
+    once to ``spark.checkpoint.dir`` and the fact, summary and checks read that copy, instead
+    of repeating the join for each of the checks that read it.
+    """
     products = staging.staged_products(read_table(spark, base_dir, "products"))
     quotes = staging.staged_quotes(read_table(spark, base_dir, "quotes"), policy)
     margin_rows = margins.quote_margins(quotes, products, policy)
+    if materialize:
+        margin_rows = margin_rows.checkpoint(eager=True)
     fact = margins.quote_fact(margin_rows)
     return quality.Layers(products, quotes, margin_rows, fact, summary.cfo_quote_summary(fact))
 
@@ -144,7 +152,7 @@ def summary_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.quality_report(build_layers(spark, base_dir))
+    return quality.quality_report(build_layers(spark, base_dir, materialize=True))
 
 
 def win_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame:

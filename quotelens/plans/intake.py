@@ -55,13 +55,17 @@ class Intake(NamedTuple):
 
 
 def decide_inbox(inbox: DataFrame, products: DataFrame, stored_firsts: DataFrame | None = None,
-                 policy: Policy = DEFAULT_POLICY) -> Intake:
+                 policy: Policy = DEFAULT_POLICY, materialize: bool = True) -> Intake:
     """Validation, identity classes and per-message decisions of one batch of deliveries.
 
     Returns the one-row-per-message decisions, the duplicate classes of valid messages, the
-    priced per-message decisions, the validation and the identities.
+    priced per-message decisions, the validation and the identities. The validation (one JSON
+    parse per payload) feeds four of them, so with ``materialize`` it is written once to
+    ``spark.checkpoint.dir`` and read back.
     """
     validated = rfq.validate_rfqs(inbox, policy)
+    if materialize:
+        validated = validated.checkpoint(eager=True)
     identities = rfq.rfq_identity(inbox, validated, policy)
     classes = rfq.classify_duplicates(identities, inbox, stored_firsts)
     decided = rfq.decide_rfqs(validated, products, policy)

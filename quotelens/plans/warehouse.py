@@ -29,7 +29,8 @@ def warehouse_build(spark: SparkSession, base_dir: str, root: str | None = None,
     version = sinks.new_version()
     products = staging.staged_products(read_table(spark, base_dir, "products"))
     quotes = staging.staged_quotes(read_table(spark, base_dir, "quotes"), policy)
-    margin_rows = margins.quote_margins(quotes, products, policy)
+    # The margin layer feeds the fact and the flag checks: compute the join once.
+    margin_rows = margins.quote_margins(quotes, products, policy).checkpoint(eager=True)
 
     fact_path = sinks.write_version(margins.quote_fact(margin_rows), root, "quote_fact", version,
                                     sort_within=FACT_CLUSTER)
