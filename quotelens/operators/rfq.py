@@ -347,3 +347,20 @@ FROM (SELECT CAST(timezone('UTC', received_at) AS DATE) AS received_date,
 GROUP BY received_date
 HAVING count(*) FILTER (WHERE delay_us > 3600000000) > 0
 """
+
+
+def customer_resubmissions(validated: DataFrame, classes: DataFrame) -> DataFrame:
+    """Per customer of valid requests: RFQs, deliveries, idempotent re-deliveries and
+    conflicting resubmissions under an RFQ id already used, to spot clients that re-send
+    changed requests (the customer is the one named in each delivery)."""
+    return (
+        validated.where("is_valid").select("message_id", "customer_name")
+        .join(classes.select("message_id", "rfq_id", "duplicate_class"), "message_id")
+        .groupBy("customer_name")
+        .agg(
+            F.count_distinct("rfq_id").alias("rfqs"),
+            F.count(F.lit(1)).alias("deliveries"),
+            F.count(F.when(F.col("duplicate_class") == DUPLICATE, 1)).alias("duplicate_deliveries"),
+            F.count(F.when(F.col("duplicate_class") == CONFLICT, 1)).alias("conflicting_resubmissions"),
+        )
+    )

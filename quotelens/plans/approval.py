@@ -125,3 +125,7 @@ def decision_commit(spark: SparkSession, base_dir: str, root: str | None = None,
     })
     stored = sinks.read_all_versions(spark, root, "ops_quote_decisions", decision_schema)
     return stored.select("rfq_id", "quote_id", "decision_code", "outcome", "deciding_approval_id")
+
+
+def approver_workload(spark: SparkSession, base_dir: str) -> DataFrame:
+    return gate.approver_workload(read_table(spark, base_dir, "approvals"))

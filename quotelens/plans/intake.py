@@ -132,3 +132,9 @@ def proposed_price_check(spark: SparkSession, base_dir: str, policy: Policy = DE
             "labor_rate_hourly_usd", "requested_quantity", "cfo_target_gross_margin_pct",
             "quoted_price_usd"),
         policy)
+
+
+def customer_resubmissions(spark: SparkSession, base_dir: str) -> DataFrame:
+    inbox = read_table(spark, base_dir, "rfq_inbox")
+    validated = rfq.validate_rfqs(inbox)
+    return rfq.customer_resubmissions(validated, rfq.classify_duplicates(rfq.rfq_identity(inbox, validated), inbox))

@@ -14,6 +14,7 @@ CASES = [
     ("approval_rates", approval.approval_rates, approvals.APPROVAL_RATES_SQL),
     ("generation_cost_by_model", observability.generation_cost_by_model, metrics.GENERATION_COST_BY_MODEL_SQL),
     ("incomplete_traces", observability.incomplete_traces, telemetry.INCOMPLETE_TRACES_SQL),
+    ("approver_workload", approval.approver_workload, approvals.APPROVER_WORKLOAD_SQL),
 ]
 
 
@@ -22,3 +23,14 @@ CASES = [
 def test_matches_sql(spark, request, folder, name, job, sql):
     base = request.getfixturevalue(folder)
     assert_same_rows(job(spark, base), sql, base)
+
+
+def test_customer_resubmissions_add_up(spark, mid_dir):
+    from pyspark.sql import functions as F
+
+    per_customer = intake.customer_resubmissions(spark, mid_dir).agg(
+        F.sum("deliveries"), F.sum("duplicate_deliveries"), F.sum("conflicting_resubmissions")).first()
+    classes = intake.rfq_duplicate_classes(spark, mid_dir)
+    assert per_customer[0] == classes.count()
+    assert per_customer[1] == classes.where("duplicate_class = 'DUPLICATE'").count()
+    assert per_customer[2] == classes.where("duplicate_class = 'REVIEW_REQUIRED_DUPLICATE_CONFLICT'").count()
