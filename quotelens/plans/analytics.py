@@ -159,3 +159,22 @@ def win_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame:
     from quotelens.operators import model
 
     return model.win_propensity(quote_fact(spark, base_dir))
+
+
+def register_views(spark: SparkSession, base_dir: str, policy: Policy = DEFAULT_POLICY) -> list[str]:
+    """Expose the staging and margin layers to SQL as temporary views without storing them.
+
+    Views: staged_products, staged_quotes, quote_margins, quote_fact, cfo_quote_summary. They
+    are lazy plans, so a SQL query over them is optimized together with the layers.
+    """
+    layers = build_layers(spark, base_dir, policy)
+    views = {
+        "staged_products": layers.staged_products,
+        "staged_quotes": layers.staged_quotes,
+        "quote_margins": layers.quote_margins,
+        "quote_fact": layers.quote_fact,
+        "cfo_quote_summary": layers.cfo_quote_summary,
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)

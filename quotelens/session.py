@@ -27,15 +27,16 @@ def build_session(master: str = "local[*]", app_name: str = "quotelens", **extra
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for written tables and stream progress: ``spark.checkpoint.dir``.
 
+    The configured folder itself is used (not the per-application folder Spark creates inside
+    it), so ledgers, commit logs and stream progress survive a restart of the application.
     Raises when the session names none; set it to a shared filesystem path on a cluster.
     """
-    directory = None
-    try:
-        directory = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        directory = None
+    directory = spark.conf.get("spark.checkpoint.dir", None)
     if not directory:
-        directory = spark.conf.get("spark.checkpoint.dir", None)
+        try:
+            directory = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            directory = None
     if not directory:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return directory.rstrip("/")

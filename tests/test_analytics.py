@@ -70,3 +70,10 @@ def test_approximate_margin_quantiles_within_rank_bound(spark, odd_dir):
             target = math.ceil(q * len(values))
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * len(values) + 1e-9
+
+
+def test_registered_views_answer_sql(spark, small_dir):
+    names = analytics.register_views(spark, small_dir)
+    assert "quote_fact" in names
+    total = spark.sql("SELECT sum(total_quotes) FROM cfo_quote_summary").first()[0]
+    assert total == spark.sql("SELECT count(*) FROM quote_fact").first()[0]
