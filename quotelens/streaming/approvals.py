@@ -25,13 +25,13 @@ def _commit_final(spark: SparkSession, root: str, queue: DataFrame, as_of, versi
     records = sinks.read_all_versions(spark, root, "approval_records", TABLES["approvals"])
     if records is None:
         records = spark.createDataFrame([], TABLES["approvals"])
-    resolved = gate.resolve_approvals(queue, records, as_of).join(
-        queue.select("rfq_id", "approval_deadline"), "rfq_id")
+    done = sinks.read_all_versions(spark, root, "outcomes", OUTCOME_SCHEMA)
+    # Only quotes without a committed outcome are resolved again.
+    pending = queue if done is None else queue.join(done.select("rfq_id"), "rfq_id", "left_anti")
+    resolved = gate.resolve_approvals(pending, records, as_of).join(
+        pending.select("rfq_id", "approval_deadline"), "rfq_id")
     final = resolved.where(F.col("outcome").isin(gate.APPROVED, gate.REJECTED)
                            | (F.lit(as_of).cast("timestamp") > F.col("approval_deadline")) | F.lit(closing))
-    done = sinks.read_all_versions(spark, root, "outcomes", OUTCOME_SCHEMA)
-    if done is not None:
-        final = final.join(done.select("rfq_id"), "rfq_id", "left_anti")
     sinks.publish(spark, root, {"outcomes": final.select("rfq_id", "decision_code", "outcome", "deciding_approval_id")},
                   version=version)
 
