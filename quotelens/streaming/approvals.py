@@ -43,7 +43,7 @@ def current_queue(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approval_stream(spark: SparkSession, base_dir: str, root: str, queue: DataFrame,
-                    lateness: dt.timedelta = dt.timedelta(hours=1)):
+                    lateness: dt.timedelta = dt.timedelta(hours=1), max_files: int | None = None):
     """Stream approval records; each micro-batch stores its records and commits the outcomes
     made final by the event-time watermark (latest record time minus ``lateness``)."""
 
@@ -58,7 +58,7 @@ def approval_stream(spark: SparkSession, base_dir: str, root: str, queue: DataFr
         if latest is not None:
             _commit_final(spark, root, queue, latest - lateness, f"{version}-outcomes", closing=False)
 
-    return stream_table(spark, base_dir, "approvals").writeStream.foreachBatch(process).option(
+    return stream_table(spark, base_dir, "approvals", max_files).writeStream.foreachBatch(process).option(
         "checkpointLocation", f"{root}/_checkpoint")
 
 
@@ -73,9 +73,12 @@ def close_gate(spark: SparkSession, root: str, queue: DataFrame) -> None:
     _commit_final(spark, root, queue, as_of, f"close-{sinks.new_version()}", closing=True)
 
 
-def approval_stream_outcomes(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+def approval_stream_outcomes(spark: SparkSession, base_dir: str, root: str | None = None,
+                             max_files: int | None = None) -> DataFrame:
+    """Run the gate over every available approval record (resuming from saved progress), then
+    close it past every deadline; returns the committed outcomes."""
     root = root or source_scoped_dir(spark, "approval_stream", base_dir)
     queue = current_queue(spark, base_dir)
-    approval_stream(spark, base_dir, root, queue).trigger(availableNow=True).start().awaitTermination()
+    approval_stream(spark, base_dir, root, queue, max_files=max_files).trigger(availableNow=True).start().awaitTermination()
     close_gate(spark, root, queue)
     return sinks.read_all_versions(spark, root, "outcomes", OUTCOME_SCHEMA)

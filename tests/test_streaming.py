@@ -44,3 +44,92 @@ def test_approval_stream_commits_each_outcome_once(spark, small_dir, tmp_path):
     assert _same(streamed, batch)
     again = approval_stream.approval_stream_outcomes(spark, small_dir, root)
     assert again.count() == again.select("rfq_id").distinct().count() == batch.count()
+
+
+def _split_table(src_dir, dst_dir, name, order_by, parts):
+    """Copy one table as several files in ``order_by`` order, with increasing file times."""
+    import os
+    import time
+
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(f"{src_dir}/{name}.parquet")
+    table = table.take(pc.sort_indices(table, sort_keys=[(c, "ascending") for c in order_by]))
+    folder = os.path.join(dst_dir, f"{name}.parquet")
+    os.makedirs(folder, exist_ok=True)
+    size = -(-table.num_rows // parts)
+    paths = []
+    for i in range(parts):
+        path = os.path.join(folder, f"part-{i:03d}.parquet")
+        pq.write_table(table.slice(i * size, size), path)
+        stamp = time.time() - 1000 + i
+        os.utime(path, (stamp, stamp))
+        paths.append(path)
+    return paths
+
+
+def _link_tables(src_dir, dst_dir, names):
+    import os
+
+    for name in names:
+        os.symlink(f"{src_dir}/{name}.parquet", os.path.join(dst_dir, f"{name}.parquet"))
+
+
+def test_rfq_stream_over_many_batches_and_a_restart(spark, small_dir, tmp_path):
+    import os
+    import shutil
+
+    staged = tmp_path / "staged"
+    data = tmp_path / "data"
+    staged.mkdir()
+    data.mkdir()
+    _link_tables(small_dir, str(data), ["products"])
+    parts = _split_table(small_dir, str(staged), "rfq_inbox", ["received_at", "message_id"], 4)
+    inbox_dir = data / "rfq_inbox.parquet"
+    inbox_dir.mkdir()
+    for p in parts[:2]:
+        shutil.copy2(p, inbox_dir / os.path.basename(p))
+    root = str(tmp_path / "stream")
+    from quotelens.sources import sinks
+    from quotelens.streaming.intake import DECISION_SCHEMA, intake_stream
+
+    intake_stream(spark, str(data), root, max_files=1).trigger(availableNow=True).start().awaitTermination()
+    for p in parts[2:]:
+        shutil.copy2(p, inbox_dir / os.path.basename(p))
+    intake_stream(spark, str(data), root, max_files=1).trigger(availableNow=True).start().awaitTermination()
+    streamed = sinks.read_all_versions(spark, root, "decisions", DECISION_SCHEMA)
+    assert len(sinks.committed_versions(spark, root, "decisions")) == 4
+    batch = intake.rfq_batch_decisions(spark, small_dir, str(tmp_path / "batch"))
+    assert _same(streamed, batch)
+    ledger = sinks.read_all_versions(spark, root, "request_ledger", intake.LEDGER_SCHEMA)
+    assert ledger.count() == ledger.select("rfq_id").distinct().count()
+
+
+def test_quote_summary_stream_over_many_batches(spark, small_dir, tmp_path):
+    data = tmp_path / "data"
+    data.mkdir()
+    _link_tables(small_dir, str(data), ["products"])
+    _split_table(small_dir, str(data), "quotes", ["quote_id"], 3)
+    root = str(tmp_path / "qs")
+    from quotelens.sources import sinks
+
+    quote_stream.summary_stream(spark, str(data), root, max_files=1).trigger(availableNow=True).start().awaitTermination()
+    assert len(sinks.committed_versions(spark, root, "cfo_quote_summary")) == 3
+    streamed = sinks.read_current(spark, root, "cfo_quote_summary")
+    batch = analytics.cfo_quote_summary(spark, small_dir)
+    assert_frames_close(streamed.select(*batch.columns), batch)
+
+
+def test_approval_stream_over_many_batches(spark, small_dir, tmp_path):
+    data = tmp_path / "data"
+    data.mkdir()
+    _link_tables(small_dir, str(data), ["products", "rfq_inbox", "generations"])
+    _split_table(small_dir, str(data), "approvals", ["created_at", "approval_id"], 3)
+    root = str(tmp_path / "ap")
+    streamed = approval_stream.approval_stream_outcomes(spark, str(data), root, max_files=1)
+    from quotelens.sources import sinks
+
+    assert len(sinks.committed_versions(spark, root, "approval_records")) == 3
+    batch = approval.approval_resolution(spark, small_dir, dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc))
+    assert _same(streamed, batch)
