@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelens.session import source_scoped_dir
 from quotelens.sources import landing, sinks
+from quotelens.sources.csv_files import verify_row_counts
 from quotelens.sources.tables import read_table
 
 
@@ -69,7 +70,9 @@ def raw_reload(spark: SparkSession, base_dir: str, execute: bool = False, confir
             name.isin(landing.PRODUCTS_FILE, landing.QUOTES_FILE)).select("path")
         tables = {t: landing.loaded_rows(typed[t].join(paths, "path", "left_semi"), report, t) for t in landing.FIELDS}
         written = sinks.publish(spark, root, tables)
-        counts = {t: spark.read.parquet(p).count() for t, p in written.items()}
-        if counts != {"products": last.products_rows, "quotes": last.quotes_rows}:
-            raise RuntimeError(f"row counts after reload {counts} differ from the files of {last.batch_id}")
+        recount = verify_row_counts({t: spark.read.parquet(p) for t, p in written.items()},
+                                    {"products": last.products_rows, "quotes": last.quotes_rows})
+        mismatches = recount.where(~F.col("matches")).collect()  # at most one row per table
+        if mismatches:
+            raise RuntimeError(f"row counts after reload differ from the files of {last.batch_id}: {mismatches}")
     return spark.createDataFrame(decided, plan.schema)

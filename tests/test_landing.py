@@ -104,3 +104,26 @@ def test_production_reload_needs_confirmation(spark, mid_dir, tmp_path):
 
     with pytest.raises(PermissionError):
         jobs.raw_reload(spark, mid_dir, execute=True, namespace="production", root=str(tmp_path / "p"))
+
+
+def test_load_csv_reads_declared_types_and_fails_fast(spark, tmp_path):
+    import pytest
+
+    from quotelens.sources.csv_files import load_csv, verify_row_counts
+
+    good = tmp_path / "good.csv"
+    # Made-up export rows in the raw quote layout.
+    good.write_text(
+        "quote_id,created_at,customer_name,product_id,requested_quantity,spot_material_surcharge_pct,"
+        "quote_lead_time_days,created_by,quoted_price_usd,is_margin_violated,status\n"
+        'Q1,2026-01-02 03:04:05,"Acme, Ltd",VLV-1,5,0.08,1.5,rep_a,1000.5,false,Won\n'
+        "Q2,2026-01-03 00:00:00,Beta,VLV-2,,,,rep_b,,,Lost\n")
+    rows = load_csv(spark, str(good), "quotes").collect()
+    assert [r.customer_name for r in rows] == ["Acme, Ltd", "Beta"]
+    assert rows[0].requested_quantity == 5 and rows[1].requested_quantity is None
+    counts = verify_row_counts({"quotes": load_csv(spark, str(good), "quotes")}, {"quotes": 2}).first()
+    assert counts.matches and counts.actual_rows == 2
+    bad = tmp_path / "bad.csv"
+    bad.write_text(good.read_text().replace(",5,", ",five,"))
+    with pytest.raises(Exception):
+        load_csv(spark, str(bad), "quotes").write.format("noop").mode("overwrite").save()
