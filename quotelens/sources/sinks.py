@@ -28,9 +28,8 @@ def write_version(df: DataFrame, root: str, table: str, version: str,
                   sort_within: Sequence[str] = (), partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as one version of ``table``; nothing reads it until it is committed."""
     path = f"{root}/{table}/versions/{version}"
-    # A version folder left by an interrupted attempt was never committed: write it afresh.
     out = df.sortWithinPartitions(*sort_within) if sort_within else df
-    writer = out.write.mode("overwrite")
+    writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -50,9 +49,14 @@ def commit(spark: SparkSession, root: str, versions: dict[str, str]) -> str:
 def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
             sort_within: dict[str, Sequence[str]] | None = None,
             partition_by: dict[str, Sequence[str]] | None = None,
-            version: str | None = None) -> dict[str, str]:
-    """Write every table of the group, then commit them together."""
-    version = version or new_version()
+            tag: str | None = None) -> dict[str, str]:
+    """Write every table of the group into fresh version folders, then commit them together.
+
+    ``tag`` prefixes the version name (a stream passes its epoch) so that ``is_committed`` can
+    tell whether an attempt with that tag was already published; a folder left by an attempt
+    that failed before its commit is never read and never overwritten.
+    """
+    version = f"{tag}-{new_version()}" if tag else new_version()
     for name, df in tables.items():
         write_version(df, root, name, version, (sort_within or {}).get(name, ()),
                       (partition_by or {}).get(name, ()))
@@ -98,6 +102,7 @@ def read_all_versions(spark: SparkSession, root: str, table: str, schema: str) -
     return spark.read.schema(schema).parquet(*[f"{root}/{table}/versions/{v}" for v in versions])
 
 
-def is_committed(spark: SparkSession, root: str, version: str) -> bool:
+def is_committed(spark: SparkSession, root: str, tag: str) -> bool:
+    """Whether a group published with ``tag`` has been committed."""
     log = commits(spark, root)
-    return log is not None and log.where(F.col("version") == version).limit(1).count() > 0
+    return log is not None and log.where(F.col("version").startswith(f"{tag}-")).limit(1).count() > 0

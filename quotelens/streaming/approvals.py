@@ -18,7 +18,7 @@ from quotelens.sources.tables import read_table, stream_table
 OUTCOME_SCHEMA = "rfq_id string, decision_code string, outcome string, deciding_approval_id string"
 
 
-def _commit_final(spark: SparkSession, root: str, queue: DataFrame, as_of, version: str, closing: bool) -> None:
+def _commit_final(spark: SparkSession, root: str, queue: DataFrame, as_of, tag: str, closing: bool) -> None:
     """Resolve queued quotes against every record seen so far at event time ``as_of`` and
     commit the outcomes that can no longer change: a valid human decision, or any outcome
     once the deadline has passed. Already committed RFQs are skipped."""
@@ -33,7 +33,7 @@ def _commit_final(spark: SparkSession, root: str, queue: DataFrame, as_of, versi
     final = resolved.where(F.col("outcome").isin(gate.APPROVED, gate.REJECTED)
                            | (F.lit(as_of).cast("timestamp") > F.col("approval_deadline")) | F.lit(closing))
     sinks.publish(spark, root, {"outcomes": final.select("rfq_id", "decision_code", "outcome", "deciding_approval_id")},
-                  version=version)
+                  tag=tag)
 
 
 def current_queue(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -48,15 +48,15 @@ def approval_stream(spark: SparkSession, base_dir: str, root: str, queue: DataFr
     made final by the event-time watermark (latest record time minus ``lateness``)."""
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        version = f"{epoch_id:012d}"
-        if sinks.is_committed(spark, root, f"{version}-outcomes"):
+        tag = f"{epoch_id:012d}"
+        if sinks.is_committed(spark, root, f"{tag}-outcomes"):
             return
-        if not sinks.is_committed(spark, root, version):
-            sinks.publish(spark, root, {"approval_records": batch}, version=version)
+        if not sinks.is_committed(spark, root, f"{tag}-records"):
+            sinks.publish(spark, root, {"approval_records": batch}, tag=f"{tag}-records")
         records = sinks.read_all_versions(spark, root, "approval_records", TABLES["approvals"])
         latest = records.agg(F.max(F.greatest("created_at", "decided_at"))).first()[0]  # one scalar
         if latest is not None:
-            _commit_final(spark, root, queue, latest - lateness, f"{version}-outcomes", closing=False)
+            _commit_final(spark, root, queue, latest - lateness, f"{tag}-outcomes", closing=False)
 
     return stream_table(spark, base_dir, "approvals", max_files).writeStream.foreachBatch(process).option(
         "checkpointLocation", f"{root}/_checkpoint")
@@ -70,7 +70,7 @@ def close_gate(spark: SparkSession, root: str, queue: DataFrame) -> None:
         horizon = horizon.unionByName(records.select(F.max(F.greatest("created_at", "decided_at", "approval_expires_at")).alias("t")))
     latest = horizon.agg(F.max("t")).first()[0]  # one scalar
     as_of = (latest or dt.datetime(1970, 1, 1)) + dt.timedelta(seconds=1)
-    _commit_final(spark, root, queue, as_of, f"close-{sinks.new_version()}", closing=True)
+    _commit_final(spark, root, queue, as_of, "close", closing=True)
 
 
 def approval_stream_outcomes(spark: SparkSession, base_dir: str, root: str | None = None,

@@ -40,8 +40,8 @@ def intake_stream(spark: SparkSession, base_dir: str, root: str, max_files: int
     inbox_stream = stream_table(spark, base_dir, "rfq_inbox", max_files)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        version = f"{epoch_id:012d}"
-        if sinks.is_committed(spark, root, version):
+        tag = f"{epoch_id:012d}"
+        if sinks.is_committed(spark, root, tag):
             return
         stored = sinks.read_all_versions(spark, root, "request_ledger", LEDGER_SCHEMA)
         decisions, classes, *_ = decide_inbox(batch, products, stored, policy)
@@ -52,7 +52,7 @@ def intake_stream(spark: SparkSession, base_dir: str, root: str, max_files: int
             counts = previous.unionByName(counts).groupBy("window_start", "decision_code").agg(
                 F.sum("messages").cast("bigint").alias("messages"), F.sum("new_rfqs").cast("bigint").alias("new_rfqs"))
         sinks.publish(spark, root, {"decisions": decisions, "request_ledger": ledger_rows,
-                                    "hourly_counts": counts.coalesce(1)}, version=version)
+                                    "hourly_counts": counts.coalesce(1)}, tag=tag)
 
     return (inbox_stream.writeStream.foreachBatch(process)
             .option("checkpointLocation", f"{root}/_checkpoint"))

@@ -23,9 +23,9 @@ def summary_stream(spark: SparkSession, base_dir: str, root: str, max_files: int
     aggregated = fact.groupBy(*summary.SUMMARY_KEYS).agg(*summary.summary_measures())
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        version = f"{epoch_id:012d}"
-        if not sinks.is_committed(spark, root, version):
-            sinks.publish(spark, root, {"cfo_quote_summary": summary.finish_summary(batch)}, version=version)
+        tag = f"{epoch_id:012d}"
+        if not sinks.is_committed(spark, root, tag):
+            sinks.publish(spark, root, {"cfo_quote_summary": summary.finish_summary(batch)}, tag=tag)
 
     return (aggregated.writeStream.outputMode("complete").foreachBatch(publish)
             .option("checkpointLocation", f"{root}/_checkpoint"))
