@@ -123,6 +123,8 @@ def decision_commit(spark: SparkSession, base_dir: str, root: str | None = None,
         "ops_human_approvals": approval_rows,
         "ops_workflow_audit_log": audit_rows,
     })
+    sinks.compact(spark, root, "ops_quote_decisions", decision_schema)
+    sinks.compact(spark, root, "ops_workflow_audit_log", audit_schema)
     stored = sinks.read_all_versions(spark, root, "ops_quote_decisions", decision_schema)
     return stored.select("rfq_id", "quote_id", "decision_code", "outcome", "deciding_approval_id")
 

@@ -113,6 +113,7 @@ def rfq_batch_decisions(spark: SparkSession, base_dir: str, root: str | None = N
     sinks.write_version(new_rows, root, "request_ledger", version)
     sinks.write_version(decisions, root, "decisions", version)
     sinks.commit(spark, root, {"request_ledger": version, "decisions": version})
+    sinks.compact(spark, root, "request_ledger", LEDGER_SCHEMA)
     return sinks.read_current(spark, root, "decisions")
 
 

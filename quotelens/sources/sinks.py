@@ -94,14 +94,40 @@ def read_current(spark: SparkSession, root: str, table: str, schema: str | None
     return reader.parquet(path)
 
 
+COMPACTED = "~compact"
+
+
+def _live_versions(versions: list[str]) -> list[str]:
+    """The latest compacted version and every version committed after it."""
+    last_compact = max((i for i, v in enumerate(versions) if v.endswith(COMPACTED)), default=None)
+    return versions if last_compact is None else versions[last_compact:]
+
+
 def read_all_versions(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame | None:
-    """Union of every committed version of an append-only table (one folder per commit)."""
-    versions = committed_versions(spark, root, table)
+    """All rows of an append-only table: its latest compacted version plus later deltas."""
+    versions = _live_versions(committed_versions(spark, root, table))
     if not versions:
         return None
     return spark.read.schema(schema).parquet(*[f"{root}/{table}/versions/{v}" for v in versions])
 
 
+def compact(spark: SparkSession, root: str, table: str, schema: str, max_deltas: int = 32) -> bool:
+    """Fold an append-only table's deltas into one version once more than ``max_deltas`` pile up.
+
+    The compacted version holds exactly the union of the versions it replaces and sorts right
+    after the last of them, so readers see the same rows with far fewer folders to list.
+    Returns whether a compaction was committed.
+    """
+    live = _live_versions(committed_versions(spark, root, table))
+    if len(live) <= max_deltas:
+        return False
+    rows = spark.read.schema(schema).parquet(*[f"{root}/{table}/versions/{v}" for v in live])
+    version = f"{live[-1]}{COMPACTED}"
+    write_version(rows.coalesce(max(1, rows.rdd.getNumPartitions() // max_deltas)), root, table, version)
+    commit(spark, root, {table: version})
+    return True
+
+
 def is_committed(spark: SparkSession, root: str, tag: str) -> bool:
     """Whether a group published with ``tag`` has been committed."""
     log = commits(spark, root)

@@ -53,6 +53,8 @@ def approval_stream(spark: SparkSession, base_dir: str, root: str, queue: DataFr
             return
         if not sinks.is_committed(spark, root, f"{tag}-records"):
             sinks.publish(spark, root, {"approval_records": batch}, tag=f"{tag}-records")
+            sinks.compact(spark, root, "approval_records", TABLES["approvals"])
+            sinks.compact(spark, root, "outcomes", OUTCOME_SCHEMA)
         records = sinks.read_all_versions(spark, root, "approval_records", TABLES["approvals"])
         latest = records.agg(F.max(F.greatest("created_at", "decided_at"))).first()[0]  # one scalar
         if latest is not None:

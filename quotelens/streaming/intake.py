@@ -53,6 +53,8 @@ def intake_stream(spark: SparkSession, base_dir: str, root: str, max_files: int
                 F.sum("messages").cast("bigint").alias("messages"), F.sum("new_rfqs").cast("bigint").alias("new_rfqs"))
         sinks.publish(spark, root, {"decisions": decisions, "request_ledger": ledger_rows,
                                     "hourly_counts": counts.coalesce(1)}, tag=tag)
+        sinks.compact(spark, root, "request_ledger", LEDGER_SCHEMA)
+        sinks.compact(spark, root, "decisions", DECISION_SCHEMA)
 
     return (inbox_stream.writeStream.foreachBatch(process)
             .option("checkpointLocation", f"{root}/_checkpoint"))

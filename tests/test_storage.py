@@ -95,3 +95,16 @@ def test_margin_boundary_in_decimals(spark):
                                      "cfo_target_gross_margin_pct double, quoted_price_usd double")
     got = {r.quote_id: r.is_margin_compliant for r in margins.check_proposed_prices(df).collect()}
     assert got == {"a": True, "b": False}
+
+
+def test_compaction_keeps_rows_and_cuts_folders(spark, tmp_path):
+    root = str(tmp_path / "log")
+    schema = "id bigint"
+    for i in range(5):
+        sinks.publish(spark, root, {"t": spark.range(i * 10, i * 10 + 10)}, tag=f"{i:04d}")
+    before = sorted(r.id for r in sinks.read_all_versions(spark, root, "t", schema).collect())
+    assert sinks.compact(spark, root, "t", schema, max_deltas=3)
+    sinks.publish(spark, root, {"t": spark.range(50, 55)}, tag="0005")
+    after = sorted(r.id for r in sinks.read_all_versions(spark, root, "t", schema).collect())
+    assert after == before + list(range(50, 55))
+    assert not sinks.compact(spark, root, "t", schema, max_deltas=3)
