@@ -17,6 +17,25 @@ SESSION_CONF = {
 }
 
 
+def cluster_conf(input_bytes: int, executor_cores_total: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings for a cluster run over ``input_bytes`` of Parquet input.
+
+    Shuffle partitions start high enough that each holds about ``target_partition_bytes`` of
+    the largest shuffle (the quote join and the quote-id checks move about the size of the
+    input) and never below twice the cores; adaptive execution then coalesces small ones and
+    splits skewed ones. File splits are sized so a scan task reads one advisory-size chunk.
+    """
+    partitions = max(2 * executor_cores_total, -(-input_bytes // target_partition_bytes))
+    return {
+        **SESSION_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+    }
+
+
 def build_session(master: str = "local[*]", app_name: str = "quotelens", **extra: str) -> SparkSession:
     builder = SparkSession.builder.master(master).appName(app_name)
     for key, value in {**SESSION_CONF, **extra}.items():

@@ -77,3 +77,12 @@ def test_registered_views_answer_sql(spark, small_dir):
     assert "quote_fact" in names
     total = spark.sql("SELECT sum(total_quotes) FROM cfo_quote_summary").first()[0]
     assert total == spark.sql("SELECT count(*) FROM quote_fact").first()[0]
+
+
+def test_cluster_conf_sizes_partitions_from_input():
+    from quotelens.session import cluster_conf
+
+    conf = cluster_conf(100 * 2**40, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 << 20)
+    assert conf["spark.sql.adaptive.enabled"] == "true"
+    assert int(cluster_conf(1, 16)["spark.sql.shuffle.partitions"]) == 32
