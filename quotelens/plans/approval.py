@@ -127,8 +127,7 @@ def decision_commit(spark: SparkSession, base_dir: str, root: str | None = None,
     sinks.compact(spark, root, "ops_workflow_audit_log", audit_schema)
     stored = sinks.read_all_versions(spark, root, "ops_quote_decisions", decision_schema)
     # One row per committed RFQ, also if two writers ever raced on the same folder.
-    return stored.dropDuplicates(["rfq_id"]).select("rfq_id", "quote_id", "decision_code", "outcome",
-                                                    "deciding_approval_id")
+    return stored.select("rfq_id", "quote_id", "decision_code", "outcome", "deciding_approval_id").distinct()
 
 
 def approver_workload(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -83,4 +83,4 @@ def approval_stream_outcomes(spark: SparkSession, base_dir: str, root: str | Non
     queue = current_queue(spark, base_dir)
     approval_stream(spark, base_dir, root, queue, max_files=max_files).trigger(availableNow=True).start().awaitTermination()
     close_gate(spark, root, queue)
-    return sinks.read_all_versions(spark, root, "outcomes", OUTCOME_SCHEMA).dropDuplicates(["rfq_id"])
+    return sinks.read_all_versions(spark, root, "outcomes", OUTCOME_SCHEMA).distinct()

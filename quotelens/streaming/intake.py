@@ -69,7 +69,7 @@ def run_intake_stream(spark: SparkSession, base_dir: str, root: str | None = Non
 def rfq_stream_decisions(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     root = run_intake_stream(spark, base_dir, root)
     # One row per message, also if two writers ever raced on the same folder.
-    return sinks.read_all_versions(spark, root, "decisions", DECISION_SCHEMA).dropDuplicates(["message_id"])
+    return sinks.read_all_versions(spark, root, "decisions", DECISION_SCHEMA).distinct()
 
 
 def rfq_hourly_decision_counts(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
