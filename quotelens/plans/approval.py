@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelens.operators import approvals as gate
-from quotelens.operators import guardrails, rfq, telemetry
+from quotelens.operators import guardrails, telemetry
 from quotelens.plans.intake import decide_inbox
 from quotelens.policy import DEFAULT_POLICY, Policy
 from quotelens.session import source_scoped_dir
