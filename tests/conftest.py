@@ -31,10 +31,6 @@ def spark():
 
     session = build_session("local[4]", "quotelens-tests", **{"spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("ERROR")
-    try:
-        session.sparkContext.getCheckpointDir() or None
-    except Exception:
-        pass
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quotelens-ckpt-"))
     yield session
@@ -52,8 +48,8 @@ def mid_dir() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    """Small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
