@@ -9,13 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelens.operators import approvals as gate
-from quotelens.plans.approval import build_queue, materialized
+from quotelens.plans.approval import draft_verdict_rows
+from quotelens.plans.intake import LEDGER_SCHEMA, decide_inbox, new_ledger_rows
 from quotelens.session import source_scoped_dir
 from quotelens.sources import sinks
 from quotelens.sources.schemas import TABLES
 from quotelens.sources.tables import read_table, stream_table
 
 OUTCOME_SCHEMA = "rfq_id string, decision_code string, outcome string, deciding_approval_id string"
+QUEUE_SCHEMA = ("rfq_id string, quote_id string, payload_hash string, calculation_version string, "
+                "workflow_execution_id string, total_cost_usd double, minimum_cfo_approved_price_usd double, "
+                "proposed_quote_price_usd double, realized_gross_margin_pct double, decision_code string, "
+                "requested_discount_pct double, high_quantity_review boolean, approval_deadline timestamp, "
+                "draft_json string, draft_is_authoritative boolean")
 
 
 def _commit_final(spark: SparkSession, root: str, queue: DataFrame, as_of, tag: str, closing: bool) -> None:
@@ -36,16 +42,43 @@ def _commit_final(spark: SparkSession, root: str, queue: DataFrame, as_of, tag:
                   tag=tag)
 
 
-def current_queue(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The reviewer queue derived from the current tables, written once for the run."""
-    return materialized(build_queue(read_table(spark, base_dir, "rfq_inbox"), read_table(spark, base_dir, "products"),
-                                    read_table(spark, base_dir, "generations")))
+def queue_stream(spark: SparkSession, base_dir: str, root: str, max_files: int | None = None):
+    """Stream the inbox into the reviewer queue.
 
+    Each micro-batch of deliveries is decided against the gate's own request ledger (so a
+    replay never queues an RFQ twice), and the RFQs whose first delivery is not failed closed
+    are appended to the queue table with the accepted draft of their retry loop.
+    """
+    products = read_table(spark, base_dir, "products")
+    drafts = gate.accepted_drafts(draft_verdict_rows(read_table(spark, base_dir, "generations")))
 
-def approval_stream(spark: SparkSession, base_dir: str, root: str, queue: DataFrame,
+    def process(batch: DataFrame, epoch_id: int) -> None:
+        tag = f"{epoch_id:012d}-queue"
+        if sinks.is_committed(spark, root, tag):
+            return
+        stored = sinks.read_all_versions(spark, root, "request_ledger", LEDGER_SCHEMA)
+        intake = decide_inbox(batch, products, stored)
+        queued = gate.approval_queue(batch, intake.decisions, intake.identities, intake.decided, drafts)
+        sinks.publish(spark, root, {"queue": queued,
+                                    "request_ledger": new_ledger_rows(batch, intake.classes, intake.decisions, stored)},
+                      tag=tag)
+        sinks.compact(spark, root, "request_ledger", LEDGER_SCHEMA)
+
+    return stream_table(spark, base_dir, "rfq_inbox", max_files).writeStream.foreachBatch(process).option(
+        "checkpointLocation", f"{root}/_checkpoint_queue")
+
+
+def current_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Every queued quote received so far."""
+    queue = sinks.read_all_versions(spark, root, "queue", QUEUE_SCHEMA)
+    return queue if queue is not None else spark.createDataFrame([], QUEUE_SCHEMA)
+
+
+def approval_stream(spark: SparkSession, base_dir: str, root: str,
                     lateness: dt.timedelta = dt.timedelta(hours=1), max_files: int | None = None):
     """Stream approval records; each micro-batch stores its records and commits the outcomes
-    made final by the event-time watermark (latest record time minus ``lateness``)."""
+    made final by the event-time watermark (latest record time minus ``lateness``) for the
+    quotes queued so far."""
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         tag = f"{epoch_id:012d}"
@@ -58,14 +91,16 @@ def approval_stream(spark: SparkSession, base_dir: str, root: str, queue: DataFr
         records = sinks.read_all_versions(spark, root, "approval_records", TABLES["approvals"])
         latest = records.agg(F.max(F.greatest("created_at", "decided_at"))).first()[0]  # one scalar
         if latest is not None:
-            _commit_final(spark, root, queue, latest - lateness, f"{tag}-outcomes", closing=False)
+            _commit_final(spark, root, current_queue(spark, root), latest - lateness, f"{tag}-outcomes",
+                          closing=False)
 
     return stream_table(spark, base_dir, "approvals", max_files).writeStream.foreachBatch(process).option(
         "checkpointLocation", f"{root}/_checkpoint")
 
 
-def close_gate(spark: SparkSession, root: str, queue: DataFrame) -> None:
+def close_gate(spark: SparkSession, root: str) -> None:
     """Advance event time past every deadline and decision and commit all remaining quotes."""
+    queue = current_queue(spark, root)
     records = sinks.read_all_versions(spark, root, "approval_records", TABLES["approvals"])
     horizon = queue.select(F.max("approval_deadline").alias("t"))
     if records is not None:
@@ -77,10 +112,11 @@ def close_gate(spark: SparkSession, root: str, queue: DataFrame) -> None:
 
 def approval_stream_outcomes(spark: SparkSession, base_dir: str, root: str | None = None,
                              max_files: int | None = None) -> DataFrame:
-    """Run the gate over every available approval record (resuming from saved progress), then
-    close it past every deadline; returns the committed outcomes."""
+    """Stream the inbox into the queue and the approval records into the gate (both resuming
+    from saved progress), then close the gate past every deadline; returns the committed
+    outcomes."""
     root = root or source_scoped_dir(spark, "approval_stream", base_dir)
-    queue = current_queue(spark, base_dir)
-    approval_stream(spark, base_dir, root, queue, max_files=max_files).trigger(availableNow=True).start().awaitTermination()
-    close_gate(spark, root, queue)
+    queue_stream(spark, base_dir, root, max_files).trigger(availableNow=True).start().awaitTermination()
+    approval_stream(spark, base_dir, root, max_files=max_files).trigger(availableNow=True).start().awaitTermination()
+    close_gate(spark, root)
     return sinks.read_all_versions(spark, root, "outcomes", OUTCOME_SCHEMA).distinct()
