@@ -117,15 +117,19 @@ def decision_commit(spark: SparkSession, base_dir: str, root: str | None = None,
         F.sha2(F.concat_ws("|", "rfq_id", "event_type"), 256).alias("event_id"), "rfq_id", "quote_id",
         "event_type", F.lit("SUCCESS").alias("event_status"), F.lit("system").alias("actor_type"),
         F.lit(None).cast("string").alias("reason"), now.alias("created_at"))
-    sinks.publish(spark, root, {
-        "ops_quote_calculations": calculations,
-        "ops_quote_decisions": decision_rows,
-        "ops_human_approvals": approval_rows,
-        "ops_workflow_audit_log": audit_rows,
-    })
+    # A rerun with nothing newly decided or expired publishes nothing.
+    if not (final.isEmpty() and audit_rows.isEmpty()):
+        sinks.publish(spark, root, {
+            "ops_quote_calculations": calculations,
+            "ops_quote_decisions": decision_rows,
+            "ops_human_approvals": approval_rows,
+            "ops_workflow_audit_log": audit_rows,
+        })
     sinks.compact(spark, root, "ops_quote_decisions", decision_schema)
     sinks.compact(spark, root, "ops_workflow_audit_log", audit_schema)
     stored = sinks.read_all_versions(spark, root, "ops_quote_decisions", decision_schema)
+    if stored is None:
+        stored = spark.createDataFrame([], decision_schema)
     # One row per committed RFQ, also if two writers ever raced on the same folder.
     return stored.select("rfq_id", "quote_id", "decision_code", "outcome", "deciding_approval_id").distinct()
 
