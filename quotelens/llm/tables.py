@@ -28,3 +28,9 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 def is_held_out(doc_id: Column) -> Column:
     """The fixed evaluation fold: documents whose CRC-32 of the id, as text, leaves 1 modulo 3."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def ascii_lower(text: Column) -> Column:
+    """Lower-case A to Z and nothing else."""
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(F.translate(text, upper, upper.lower()))
