@@ -135,7 +135,7 @@ def joining_links(sets: list[np.ndarray], components: np.ndarray, percent: int)
     row, column = row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
     common = np.zeros((len(sets), len(sets)), np.float32)
     order = np.argsort(column, kind="stable")
-    row, column, width = row[order], column[order], max(1, (1 << 23) // len(sets))
+    row, column, width = row[order], column[order], max(1, min(int(shared.sum()), (1 << 23) // len(sets)))
     for low in range(0, int(shared.sum()), width):
         a, b = np.searchsorted(column, [low, low + width])
         part = np.zeros((len(sets), width), np.float32)
