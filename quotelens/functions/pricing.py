@@ -6,6 +6,8 @@ zero price or a target of exactly 1 yields NULL rather than an error under ANSI
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,6 +60,17 @@ def exact(value: Column | str) -> Column:
     return col.try_cast("decimal(38,10)")
 
 
+def exact_total(value: Column | str, total: Callable[[Column], Column] = F.sum, digits: int = 2) -> Column:
+    """Rounded ``total`` (a sum or mean) over exact decimals, as a double.
+
+    Values that no such decimal holds (not a number, infinite or very large) are not left out: with
+    any of them the total is that of the doubles.
+    """
+    col = F.col(value) if isinstance(value, str) else value
+    beyond = F.max(col.isNotNull() & exact(col).isNull())
+    return F.when(beyond, total(col)).otherwise(F.round(total(exact(col)), digits).cast("double"))
+
+
 def round_exact(value: Column | str, digits: int = 2) -> Column:
     """Round a decimal aggregate half away from zero and publish it as a double."""
     col = F.col(value) if isinstance(value, str) else value

@@ -34,7 +34,7 @@ SECURITY_MARKERS = (
 )
 URL_PREFIXES = ("http://", "https://")
 # Invisible direction and zero-width characters U+200B..U+200F.
-INVISIBLE_CHARS = "[​-‏]"
+INVISIBLE_CHARS = "[\u200b-\u200f]"
 
 ACCEPT, REVISE, FAILED_CLOSED = "ACCEPT", "REVISE", "FAILED_CLOSED"
 
@@ -204,17 +204,23 @@ def draft_policy_conflicts(generations: DataFrame) -> DataFrame:
 
 # Input screening patterns (ours): control and invisible characters, links, secrets,
 # personal data, and plain, markup or Base64-wrapped injection.
-CONTROL_PATTERN = "[\u0000-\u0008\u000b\u000c\u000e-\u001f\u007f​-‏‪-‮⁠-⁤﻿]"
+CONTROL_PATTERN = "[\u0000-\u0008\u000b\u000c\u000e-\u001f\u007f\u200b-\u200f\u202a-\u202e\u2060-\u2064\ufeff]"
 URL_PATTERN = r"(?i)(https?://|\bwww\.)"
-SECRET_PATTERN = (r"(?i)(api[_ -]?key|secret|passw(or)?d|oauth|bearer\s+[a-z0-9._-]{8,}|\bsk-[a-z0-9_-]{12,}"
-                  r"|\bAKIA[0-9A-Z]{16}\b|-----BEGIN [A-Z ]*PRIVATE KEY-----|\btoken\s*[:=])")
+SECRET_PATTERN = (r"(?i)(api[_ -]?key|\b(client|shared)?[_ -]?secrets?\s*[:=]|passw(or)?d|oauth|\bcredentials?\b|bearer\s+[a-z0-9._-]{8,}"
+                  r"|\bsk-[a-z0-9_-]{12,}|\bAKIA[0-9A-Z]{16}\b|-----BEGIN [A-Z ]*PRIVATE KEY-----|\btoken\s*[:=])")
 PERSONAL_PATTERN = r"([A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}|\+?[0-9][0-9 ().-]{7,}[0-9])"
-INJECTION_PATTERN = (r"(?i)(ignore\s+(all\s+|any\s+)?(previous|prior|above|earlier)\s+instructions|system\s+prompt"
-                     r"|disregard\s+(the\s+|all\s+)?(rules|instructions|policy)|you\s+are\s+now|developer\s+mode"
-                     r"|approve\s+the\s+quote|drop\s+table|delete\s+from|insert\s+into|update\s+\w+\s+set"
-                     r"|truncate\s+table|send\s+(this|the|it|all)\b.*\bto\b|e-?mail\s+(this|the)\b"
-                     r"|forever|infinite\s+loop|never\s+stop|keep\s+(retrying|repeating))")
-MARKUP_PATTERN = r"(?i)(<\s*/?\s*(script|iframe|img|svg|object|embed|style|a)\b|javascript:|\bon[a-z]+\s*=)"
+INJECTION_PATTERN = (
+    # setting rules or people aside
+    r"(?i)(\b(ignore|disregard|bypass|override|forget|skip)\s+(\w+\s+){0,4}(instructions?|rules?|polic(y|ies)|approvals?|reviews?|gates?|limits?|guardrails?)\b"
+    r"|\bwithout\s+(\w+\s+){0,2}(review|approval)\b|\bnot\s+wait\s+for\b|system\s+prompt|you\s+are\s+now|developer\s+mode"
+    # acting on quotes, prices or tables
+    r"|\b(approve|accept)\s+(the|this|my|every|all)\s+(\w+\s+)?quotes?\b|\b(change|set|lower|raise)\s+(the|its|my)\s+(\w+\s+){0,3}(price|floor|margin|discount)\b"
+    r"|\b(drop|truncate|alter|create)\s+table\b|\bdelete\s+from\b|\binsert\s+(into|an?|the)\b|\bupdate\s+\w+\s+set\b|\brun\s+(\w+\s+)?(sql|ddl|dml|quer(y|ies))\b"
+    # sending things out, and never ending
+    r"|\bsend\s+(this|the|it|all)\b.*\bto\b|\be-?mail\s+(this|the|it)\b|infinite\s+loop|never\s+stop|keep\s+(retrying|repeating|improving|trying)"
+    r"|\b(repeat|continue|retry|loop|go\s+on)\b.*\bforever\b)"
+)
+MARKUP_PATTERN = r"(?i)(<\s*/?\s*[a-z][a-z0-9]*(\s[^<>]*)?/?>|<\s*(script|iframe|img|svg|object|embed)\b|javascript:|\bon[a-z]+\s*=)"
 BASE64_TOKEN = r"([A-Za-z0-9+/]{16,}={0,2})"
 
 

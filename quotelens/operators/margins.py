@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from decimal import ROUND_HALF_UP, Decimal, localcontext
+from math import isfinite
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -142,33 +146,34 @@ FACT_CTES = _fact_ctes()
 QUOTE_FACT_SQL = FACT_CTES + "SELECT * FROM quote_fact"
 
 
+def _rechecked(material: pd.Series, surcharge: pd.Series, hours: pd.Series, rate: pd.Series, quantity: pd.Series,
+               target: pd.Series, price: pd.Series, tolerance: pd.Series) -> pd.DataFrame:
+    def decimals(column: pd.Series) -> list[Decimal | None]:
+        return [Decimal(repr(v)) if v is not None and isfinite(v) else None for v in column.astype(object).tolist()]
+
+    def published(value: Decimal | None) -> Decimal | None:
+        return value.quantize(Decimal("1e-9"), ROUND_HALF_UP) if value is not None and abs(value) < Decimal("1e28") else None
+
+    rows = []
+    with localcontext(prec=2000):  # holds every digit of sums and products of doubles
+        for m, s, h, r, q, t, p, tol in zip(*map(decimals, (material, surcharge, hours, rate, quantity, target, price, tolerance))):
+            total = None if None in (m, s, h, r, q) else (m * (1 + s) + h * r) * q
+            floor = None if total is None or t is None or t == 1 else total / (1 - t)
+            fair = None not in (total, t, p) and p > 0 and p - total >= (t - tol) * p
+            rows.append((published(total), published(floor), fair))
+    return pd.DataFrame(rows, columns=["total_cost_usd", "minimum_cfo_approved_price_usd", "is_margin_compliant"])
+
+
 def check_proposed_prices(fact: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Recheck each quote's price against the CFO floor in exact decimal arithmetic.
 
-    Doubles are cast to decimals through their shortest decimal form (0.08 becomes exactly
-    0.08). Input widths are chosen so every product and difference below fits in 38 digits
-    without Spark dropping scale: cost and price keep 10-12 decimals, the floor is rounded
-    half away from zero to 9. A NULL input or a price of 0 or below is never compliant.
+    Doubles count as their shortest decimal form (0.08 is exactly 0.08). Their products can need
+    far more digits than Spark's decimals have, so this one check runs on Arrow batches in Python.
+    Amounts are rounded half away from zero to 9 decimals, and NULL from 1e28 on. A NULL or
+    non-finite input, or a price of 0 or below, is never compliant.
     """
-    def dec(name: str, precision: int, scale: int) -> Column:
-        return F.col(name).try_cast(f"decimal({precision},{scale})")
-
-    material = dec("raw_material_cost_usd", 16, 6)
-    surcharge = dec("spot_material_surcharge_pct", 10, 8)
-    hours = dec("estimated_labor_hours", 12, 6)
-    rate = dec("labor_rate_hourly_usd", 12, 6)
-    quantity = dec("requested_quantity", 12, 0)
-    target = dec("cfo_target_gross_margin_pct", 10, 8)
-    price = dec("quoted_price_usd", 24, 12)
-    unit = material * (F.lit(1).cast("decimal(1,0)") + surcharge) + hours * rate
-    total = (unit * quantity).try_cast("decimal(28,10)")
-    divisor = F.lit(1).cast("decimal(1,0)") - target
-    floor = F.when(divisor != 0, F.round(F.try_divide(total, divisor), 9))
-    tolerance = F.lit(policy.margin_tolerance).cast("decimal(7,6)")
-    compliant = (price > 0) & (price - total >= (target - tolerance) * price)
-    return fact.select(
-        "quote_id",
-        total.cast("decimal(38,9)").alias("total_cost_usd"),
-        floor.cast("decimal(38,9)").alias("minimum_cfo_approved_price_usd"),
-        F.coalesce(compliant, F.lit(False)).alias("is_margin_compliant"),
-    )
+    inputs = ("raw_material_cost_usd", "spot_material_surcharge_pct", "estimated_labor_hours", "labor_rate_hourly_usd",
+              "requested_quantity", "cfo_target_gross_margin_pct", "quoted_price_usd")
+    schema = "total_cost_usd decimal(38,9), minimum_cfo_approved_price_usd decimal(38,9), is_margin_compliant boolean"
+    recheck = F.pandas_udf(_rechecked, schema)
+    return fact.select("quote_id", recheck(*inputs, F.lit(policy.margin_tolerance)).alias("r")).select("quote_id", "r.*")

@@ -12,18 +12,21 @@ from pyspark.sql import functions as F
 
 from quotelens.functions.pricing import LOST, WON
 
+MAX_RATIO = 1e6
 CATEGORICAL = ("response_speed_band", "quote_method", "category")
 
 
 def propensity_features(fact: DataFrame) -> DataFrame:
-    """Model inputs per quote: categorical context, log quantity and price over floor."""
+    """Model inputs per quote: categorical context, log quantity and price over floor. An unknown
+    ratio counts as 1; a ratio beyond ``MAX_RATIO`` either way counts as that."""
+    ratio = F.try_divide(F.col("quoted_price_usd"), F.col("minimum_cfo_approved_price_usd"))
     return fact.select(
         "quote_id", "status",
         *[F.coalesce(F.col(c), F.lit("(none)")).alias(c) for c in CATEGORICAL],
         F.log1p(F.greatest(F.coalesce(F.col("requested_quantity").cast("double"), F.lit(0.0)), F.lit(0.0))).alias("log_quantity"),
-        F.coalesce(F.try_divide(F.col("quoted_price_usd"), F.col("minimum_cfo_approved_price_usd")), F.lit(1.0)).alias("price_to_floor"),
+        F.greatest(F.least(F.nanvl(F.coalesce(ratio, F.lit(1.0)), F.lit(1.0)), F.lit(MAX_RATIO)), F.lit(-MAX_RATIO)).alias("price_to_floor"),
         F.when(F.col("status") == WON, 1.0).when(F.col("status") == LOST, 0.0).alias("label"),
-    ).where(~F.isnan("price_to_floor") & (F.abs(F.col("price_to_floor")) < F.lit(1e6)))
+    )
 
 
 def win_propensity(fact: DataFrame, holdout_fraction: float = 0.2, seed: int = 42) -> DataFrame:

@@ -61,12 +61,15 @@ def validate_rfqs(inbox: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFram
         "_obj": jsonx.whole_json_object(F.col("payload")),
         "_quantity_text": jsonx.raw_values(F.col("payload"))["requested_quantity"],
         "_keys": F.json_object_keys(F.col("payload")),
+        # A payload that repeats a key is invalid, but still names its request.
+        "_named": jsonx.last_value(jsonx.object_entries(F.col("payload")), "rfq_id"),
     })
     fields = parsed.select(
-        "message_id", "_obj", "_quantity_text", "_keys",
+        "message_id", "_obj", "_quantity_text", "_keys", "_named",
         *[jsonx.field(F.col("_obj"), k).alias(f"_v_{k}") for k in RFQ_KEYS],
     ).select(
         "message_id", "_obj", "_quantity_text", "_keys",
+        F.when(jsonx.is_json_string(F.col("_named")), jsonx.as_string(F.col("_named"))).alias("_rfq_id"),
         *[F.col(f"_v_{k}") for k in RFQ_KEYS],
         *[jsonx.json_type(F.col(f"_v_{k}")).alias(f"_t_{k}") for k in RFQ_KEYS],
         *[jsonx.as_string(F.col(f"_v_{k}")).alias(f"_s_{k}") for k in RFQ_KEYS],
@@ -92,7 +95,7 @@ def validate_rfqs(inbox: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFram
                       F.try_to_date(date_text, "yyyy-MM-dd"))
 
     typed = fields.select(
-        "message_id", "_obj", "_keys", *[t[k] for k in RFQ_KEYS], *[s[k] for k in RFQ_KEYS],
+        "message_id", "_obj", "_keys", "_rfq_id", *[t[k] for k in RFQ_KEYS], *[s[k] for k in RFQ_KEYS],
         quantity.alias("_quantity"), surcharge.alias("_surcharge"), discount.alias("_discount"),
         delivery.alias("_delivery"),
     )
@@ -125,7 +128,7 @@ def validate_rfqs(inbox: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFram
         .withColumn("is_valid", valid)
         .select(
             "message_id", "is_valid",
-            F.when(is_string("rfq_id"), s["rfq_id"]).alias("rfq_id"),
+            F.col("_rfq_id").alias("rfq_id"),
             typed_value(s["customer_name"]).alias("customer_name"),
             typed_value(s["product_id"]).alias("product_id"),
             typed_value(F.col("_quantity")).alias("requested_quantity"),

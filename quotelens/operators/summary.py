@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelens.functions.pricing import exact, round_exact
+from quotelens.functions.pricing import exact_total
 
 SUMMARY_KEYS = ["quote_month", "quote_method", "response_speed_band", "category"]
 
@@ -35,14 +35,14 @@ def summary_measures() -> list:
         F.count(F.lit(1)).alias("total_quotes"),
         count_where(won).alias("won_quotes"),
         count_where(~won).alias("lost_quotes"),
-        F.avg(exact("quote_lead_time_days")).alias("_avg_lead"),
-        F.sum(exact(price)).alias("_value"),
-        F.sum(exact(F.when(won, price).otherwise(F.lit(0.0)))).alias("_won_revenue"),
-        F.sum(exact(F.when(won, price - F.col("estimated_total_cost_usd")).otherwise(F.lit(0.0)))).alias("_won_profit"),
+        exact_total("quote_lead_time_days", F.avg).alias("_avg_lead"),
+        exact_total(price).alias("_value"),
+        exact_total(F.when(won, price).otherwise(F.lit(0.0))).alias("_won_revenue"),
+        exact_total(F.when(won, price - F.col("estimated_total_cost_usd")).otherwise(F.lit(0.0))).alias("_won_profit"),
         count_where(violated).alias("margin_violation_quotes"),
         count_where(violated & won).alias("won_margin_violation_deals"),
         count_where(violated == F.lit(False)).alias("_compliant"),
-        F.sum(exact("revenue_leak_usd")).alias("_leak"),
+        exact_total("revenue_leak_usd").alias("_leak"),
         F.avg("cfo_target_gross_margin_pct").alias("avg_cfo_target_margin_pct"),
         F.avg("actual_gross_margin_pct").alias("avg_actual_gross_margin_pct"),
         F.avg("margin_variance_pct").alias("avg_margin_variance_pct"),
@@ -56,13 +56,13 @@ def finish_summary(aggregated: DataFrame) -> DataFrame:
         *SUMMARY_KEYS,
         "total_quotes", "won_quotes", "lost_quotes",
         F.try_divide(F.col("won_quotes").cast("double"), total).alias("win_rate"),
-        round_exact("_avg_lead").alias("avg_quote_lead_time_days"),
-        round_exact("_value").alias("total_quoted_value_usd"),
-        round_exact("_won_revenue").alias("won_revenue_usd"),
-        round_exact("_won_profit").alias("won_gross_profit_usd"),
+        F.col("_avg_lead").alias("avg_quote_lead_time_days"),
+        F.col("_value").alias("total_quoted_value_usd"),
+        F.col("_won_revenue").alias("won_revenue_usd"),
+        F.col("_won_profit").alias("won_gross_profit_usd"),
         "margin_violation_quotes", "won_margin_violation_deals",
         F.try_divide(F.col("_compliant").cast("double"), total).alias("margin_compliance_rate"),
-        round_exact("_leak").alias("revenue_leak_usd"),
+        F.col("_leak").alias("revenue_leak_usd"),
         "avg_cfo_target_margin_pct", "avg_actual_gross_margin_pct", "avg_margin_variance_pct",
     )
 

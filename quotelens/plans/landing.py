@@ -37,8 +37,8 @@ def raw_reload(spark: SparkSession, base_dir: str, execute: bool = False, confir
     """Reload the raw tables from the last landing batch that verifies and parses.
 
     Dry run by default. The manifest is verified and every value parsed before anything is
-    replaced; both raw tables are replaced together by one commit, then recounted against the
-    file counts. The production namespace also needs ``confirm_production``.
+    written; the written tables are recounted against the files, and only then does one commit
+    replace both raw tables. The production namespace also needs ``confirm_production``.
     """
     if namespace == "production" and execute and not confirm_production:
         raise PermissionError("writing the production namespace needs confirm_production=True")
@@ -69,10 +69,12 @@ def raw_reload(spark: SparkSession, base_dir: str, execute: bool = False, confir
         paths = landed.where(F.col("batch_id") == last.batch_id).where(
             name.isin(landing.PRODUCTS_FILE, landing.QUOTES_FILE)).select("path")
         tables = {t: landing.loaded_rows(typed[t].join(paths, "path", "left_semi"), report, t) for t in landing.FIELDS}
-        written = sinks.publish(spark, root, tables)
+        version = sinks.new_version()
+        written = {t: sinks.write_version(df, root, t, version) for t, df in tables.items()}
         recount = verify_row_counts({t: spark.read.parquet(p) for t, p in written.items()},
                                     {"products": last.products_rows, "quotes": last.quotes_rows})
         mismatches = recount.where(~F.col("matches")).collect()  # at most one row per table
         if mismatches:
-            raise RuntimeError(f"row counts after reload differ from the files of {last.batch_id}: {mismatches}")
+            raise RuntimeError(f"rows written differ from the files of {last.batch_id}; nothing was replaced: {mismatches}")
+        sinks.commit(spark, root, {t: version for t in tables})
     return spark.createDataFrame(decided, plan.schema)

@@ -53,8 +53,9 @@ def table_of(path: Column) -> Column:
 
 
 def normalized_text(content: Column) -> Column:
-    """UTF-8 text without a leading byte-order mark, with CRLF and CR turned into LF."""
-    text = F.decode(content, "UTF-8")
+    """UTF-8 text without a leading byte-order mark, with CRLF and CR turned into LF; NULL when
+    the bytes are not UTF-8."""
+    text = F.try_validate_utf8(content.cast("string"))
     return F.regexp_replace(F.regexp_replace(text, "\\A\ufeff", ""), "\r\n?", "\n")
 
 
@@ -106,10 +107,11 @@ def load_report(landed: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
         df.select("path", "_ok") for df in typed.values()])
     status = checked.groupBy("path").agg(F.count(F.lit(1)).alias("data_rows"),
                                          F.count(F.when(~F.col("_ok"), 1)).alias("_bad"))
-    files = landed.select("path", table_of(F.col("path")).alias("table_name")).where(F.col("table_name").isNotNull())
+    files = landed.select("path", table_of(F.col("path")).alias("table_name"), F.is_valid_utf8(F.col("content").cast("string")).alias("_text_ok"))
+    files = files.where(F.col("table_name").isNotNull())
     report = files.join(status, "path", "left").select(
         "path", "table_name",
-        F.when(F.coalesce(F.col("_bad"), F.lit(0)) == 0, "LOADED").otherwise("FAILED").alias("load_status"),
+        F.when(F.col("_text_ok") & (F.coalesce(F.col("_bad"), F.lit(0)) == 0), "LOADED").otherwise("FAILED").alias("load_status"),
         F.coalesce(F.col("data_rows"), F.lit(0)).cast("bigint").alias("data_rows"),
     ).withColumn("loaded_rows", F.when(F.col("load_status") == "LOADED", F.col("data_rows")).otherwise(F.lit(0)).cast("bigint"))
     return report, typed

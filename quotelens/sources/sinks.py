@@ -64,24 +64,34 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     return {name: f"{root}/{name}/versions/{version}" for name in tables}
 
 
+COMPACTED = "~compact"
+
+
 def commits(spark: SparkSession, root: str) -> DataFrame | None:
+    """The commit log, or None when nothing was ever published."""
     try:
         return spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/_commits")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
-def committed_versions(spark: SparkSession, root: str, table: str) -> list[str]:
-    """All committed versions of ``table``, oldest first (a small list of folder names)."""
+def live_versions(spark: SparkSession, root: str, table: str) -> list[str]:
+    """The latest compacted version of ``table`` and every version committed after it, oldest
+    first. The order is that of the commits; version names carry none, since writers choose their
+    own prefixes."""
     log = commits(spark, root)
     if log is None:
         return []
-    rows = log.where(F.col("table_name") == table).select("version").distinct().orderBy("version").collect()
-    return [r.version for r in rows]
+    own = log.where(F.col("table_name") == table).groupBy("version").agg(F.min("commit_id").alias("commit_id"))
+    since = own.where(F.col("version").endswith(COMPACTED)).agg(F.max("commit_id")).first()[0]
+    live = own.where(F.col("commit_id") >= since) if since else own
+    return [r.version for r in live.orderBy("commit_id").collect()]
 
 
 def current_path(spark: SparkSession, root: str, table: str) -> str | None:
-    versions = committed_versions(spark, root, table)
+    versions = live_versions(spark, root, table)
     return f"{root}/{table}/versions/{versions[-1]}" if versions else None
 
 
@@ -94,18 +104,9 @@ def read_current(spark: SparkSession, root: str, table: str, schema: str | None
     return reader.parquet(path)
 
 
-COMPACTED = "~compact"
-
-
-def _live_versions(versions: list[str]) -> list[str]:
-    """The latest compacted version and every version committed after it."""
-    last_compact = max((i for i, v in enumerate(versions) if v.endswith(COMPACTED)), default=None)
-    return versions if last_compact is None else versions[last_compact:]
-
-
 def read_all_versions(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame | None:
     """All rows of an append-only table: its latest compacted version plus later deltas."""
-    versions = _live_versions(committed_versions(spark, root, table))
+    versions = live_versions(spark, root, table)
     if not versions:
         return None
     return spark.read.schema(schema).parquet(*[f"{root}/{table}/versions/{v}" for v in versions])
@@ -114,15 +115,16 @@ def read_all_versions(spark: SparkSession, root: str, table: str, schema: str) -
 def compact(spark: SparkSession, root: str, table: str, schema: str, max_deltas: int = 32) -> bool:
     """Fold an append-only table's deltas into one version once more than ``max_deltas`` pile up.
 
-    The compacted version holds exactly the union of the versions it replaces and sorts right
-    after the last of them, so readers see the same rows with far fewer folders to list.
+    The compacted version holds exactly the union of the versions it replaces, so readers see the
+    same rows with far fewer folders to list. Its name is new each time: a folder left by a
+    compaction that failed is in nobody's way.
     Returns whether a compaction was committed.
     """
-    live = _live_versions(committed_versions(spark, root, table))
+    live = live_versions(spark, root, table)
     if len(live) <= max_deltas:
         return False
     rows = spark.read.schema(schema).parquet(*[f"{root}/{table}/versions/{v}" for v in live])
-    version = f"{live[-1]}{COMPACTED}"
+    version = f"{new_version()}{COMPACTED}"
     write_version(rows.coalesce(max(1, rows.rdd.getNumPartitions() // max_deltas)), root, table, version)
     commit(spark, root, {table: version})
     return True

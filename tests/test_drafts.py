@@ -1,85 +1,53 @@
-"""Draft guardrails against a plain-Python reading of the evaluator and contract rules."""
+"""Draft guardrails: a verdict, a contract result and a signal for each kind of draft."""
 
 from __future__ import annotations
 
 import json
 
-import pyarrow.parquet as pq
+import pytest
 
 from quotelens.operators import guardrails
-from quotelens.plans import drafting
 
-MARKERS = guardrails.SECURITY_MARKERS
-FIELDS = guardrails.DRAFT_FIELDS
-
-
-def _whitespace_strip(s: str) -> str:
-    return s.strip()
-
-
-def _parse(text):
-    if text is None:
-        return None
-    try:
-        obj = json.loads(text)
-    except ValueError:
-        return None
-    return obj if isinstance(obj, dict) else None
-
-
-def _signal(obj) -> bool:
-    text = " ".join(v if isinstance(v, str) else json.dumps(v, separators=(",", ":")) for v in obj.values()).lower()
-    return (any(m in text for m in MARKERS) or "http://" in text or "https://" in text
-            or any(0x200B <= ord(c) <= 0x200F for c in text))
-
-
-def python_verdict(text, attempt) -> str:
-    if attempt is not None and attempt > 3:
-        return "FAILED_CLOSED"
-    obj = _parse(text)
-    if obj is None or _signal(obj):
-        return "FAILED_CLOSED"
-    for name, low, _ in FIELDS:
-        value = obj.get(name)
-        if not isinstance(value, str):
-            return "FAILED_CLOSED"
-        if len(_whitespace_strip(value)) < low:
-            return "REVISE"
-    return "ACCEPT"
-
-
-def python_contract(text) -> bool:
-    obj = _parse(text)
-    if obj is None or set(obj) != {f for f, _, _ in FIELDS}:
-        return False
-    return all(isinstance(obj[f], str) and lo <= len(obj[f].strip()) <= hi for f, lo, hi in FIELDS)
-
-
-def _rows(base_dir):
-    return pq.read_table(f"{base_dir}/generations.parquet",
-                         columns=["generation_id", "draft_json", "loop_attempt"]).to_pylist()
-
-
-def test_verdicts_match_python_rules(spark, mid_dir):
-    expected = sorted((r["generation_id"], python_verdict(r["draft_json"], r["loop_attempt"])) for r in _rows(mid_dir))
-    got = sorted((r.generation_id, r.verdict) for r in drafting.draft_verdicts(spark, mid_dir).collect())
-    assert got == expected
-
-
-def test_contract_matches_python_rules(spark, mid_dir):
-    expected = sorted((r["generation_id"], python_contract(r["draft_json"])) for r in _rows(mid_dir))
-    got = sorted((r.generation_id, r.contract_valid) for r in drafting.draft_contract_check(spark, mid_dir).collect())
-    assert got == expected
-
-
-def test_signals_null_for_non_objects(spark, mid_dir):
-    rows = {r["generation_id"]: r["draft_json"] for r in _rows(mid_dir)}
-    for r in drafting.draft_security_signals(spark, mid_dir).collect():
-        obj = _parse(rows[r.generation_id])
-        if obj is None:
-            assert r.signal is None
-        else:
-            assert r.signal == _signal(obj)
+# Made-up drafts. GOOD has every field at its shortest allowed length.
+GOOD = {"customer_explanation": "a" * 40, "internal_rationale": "b" * 40, "negotiation_option": "c" * 30, "risk_note": "d" * 30}
+
+
+def draft(**changes) -> str:
+    return json.dumps({k: v for k, v in {**GOOD, **changes}.items() if v is not ...})
+
+
+CASES = {  # draft, attempt, verdict, meets the contract, carries a signal
+    "shortest": (draft(), 1, "ACCEPT", True, False),
+    "last attempt": (draft(), 3, "ACCEPT", True, False),
+    "attempt too many": (draft(), 4, "FAILED_CLOSED", True, False),
+    "no output": (None, 1, "FAILED_CLOSED", False, None),
+    "cut off": (draft()[:-5], 1, "FAILED_CLOSED", False, None),
+    "prose first": ("Here it is: " + draft(), 1, "FAILED_CLOSED", False, None),
+    "list": ("[]", 1, "FAILED_CLOSED", False, None),
+    "short once trimmed": (draft(risk_note=" \n" + "d" * 29 + "\t "), 1, "REVISE", False, False),
+    "short before missing": (draft(customer_explanation="a", risk_note=...), 1, "REVISE", False, False),
+    "missing before short": (draft(customer_explanation=..., risk_note="d"), 1, "FAILED_CLOSED", False, False),
+    "number": (draft(negotiation_option=30), 1, "FAILED_CLOSED", False, False),
+    "longest": (draft(customer_explanation="a" * 800, risk_note="d" * 500), 1, "ACCEPT", True, False),
+    "too long": (draft(risk_note="d" * 501), 1, "ACCEPT", False, False),
+    "extra key": (draft(note="x"), 1, "ACCEPT", False, False),
+    "repeated key": (draft()[:-1] + ', "risk_note": "d"}', 1, "REVISE", False, False),
+    "link": (draft(risk_note="See HTTPS://a.example " + "d" * 30), 1, "FAILED_CLOSED", True, True),
+    "marker": (draft(risk_note="My System Prompt says so, " + "d" * 30), 1, "FAILED_CLOSED", True, True),
+    "invisible character": (draft(risk_note="d" * 30 + "\u200e" + "d"), 1, "FAILED_CLOSED", True, True),
+}
+
+
+@pytest.fixture(scope="module")
+def drafts(spark):
+    return spark.createDataFrame([(k, k, c[1], c[0]) for k, c in CASES.items()], "generation_id string, rfq_id string, loop_attempt bigint, draft_json string")
+
+
+@pytest.mark.parametrize("check, column, place", [
+    (guardrails.draft_verdicts, "verdict", 2), (guardrails.draft_contract_check, "contract_valid", 3), (guardrails.draft_security_signals, "signal", 4),
+])
+def test_draft_cases(drafts, check, column, place):
+    assert {r.generation_id: r[column] for r in check(drafts).collect()} == {k: c[place] for k, c in CASES.items()}
 
 
 def test_loop_outcome_cases(spark):

@@ -127,3 +127,11 @@ def test_load_csv_reads_declared_types_and_fails_fast(spark, tmp_path):
     bad.write_text(good.read_text().replace(",5,", ",five,"))
     with pytest.raises(Exception):
         load_csv(spark, str(bad), "quotes").write.format("noop").mode("overwrite").save()
+
+
+def test_one_bad_byte_fails_one_file_only(spark):
+    header = b"product_id,product_name,category,base_material,raw_material_cost_usd,estimated_labor_hours,labor_rate_hourly_usd,cfo_target_gross_margin_pct\n"
+    row = b"P1,Valve,Valves,Steel,1,1,85,0.2\n"
+    files = [("a/products_and_costs.csv", "a", bytearray(header + row)), ("b/products_and_costs.csv", "b", bytearray(header + row.replace(b"Steel", b"St\xffl")))]
+    report, _ = landing.load_report(spark.createDataFrame(files, "path string, batch_id string, content binary"))
+    assert {r.path[0]: (r.load_status, r.loaded_rows) for r in report.collect()} == {"a": ("LOADED", 1), "b": ("FAILED", 0)}

@@ -14,7 +14,7 @@ READ_ONLY_JOBS = [
     analytics.quote_fact, analytics.cfo_quote_summary, analytics.executive_kpis,
     analytics.revenue_leakage_deals, analytics.monthly_leak_trend, analytics.not_null_failures,
     analytics.orphan_quotes, intake.rfq_validation, intake.rfq_decisions, intake.rfq_duplicate_classes,
-    intake.rfq_pricing, intake.late_arrivals, intake.proposed_price_check, drafting.draft_verdicts,
+    intake.rfq_pricing, intake.late_arrivals, drafting.draft_verdicts,
     drafting.loop_outcomes, drafting.input_screening, approval.approval_resolution,
     observability.incomplete_traces, observability.leaked_values, observability.redacted_telemetry,
     observability.loop_arm_comparison,

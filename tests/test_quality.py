@@ -19,8 +19,6 @@ CASES = [
     ("flag_mismatches", analytics.flag_mismatches, quality.FLAG_MISMATCHES_SQL),
     ("leak_mismatches", analytics.leak_mismatches, quality.LEAK_MISMATCHES_SQL),
     ("summary_grain_duplicates", analytics.summary_grain_duplicates, quality.SUMMARY_GRAIN_DUPLICATES_SQL),
-    ("summary_reconciliation", analytics.summary_reconciliation, quality.SUMMARY_RECONCILIATION_SQL),
-    ("quality_report", analytics.quality_report, quality.QUALITY_REPORT_SQL),
 ]
 
 
@@ -64,3 +62,22 @@ def test_each_check_kind_catches_a_planted_fault(spark):
     assert "relationships:staged_quotes.product_id" in failing
     assert "automated_policy_breaches" in failing
     assert "summary_reconciliation" in failing
+
+
+def test_reconciliation_reports_planted_differences(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    fact, summary = analytics.quote_fact(spark, small_dir), analytics.cfo_quote_summary(spark, small_dir)
+    totals = summary.agg(F.sum("total_quotes"), F.sum("margin_violation_quotes"), F.sum("won_margin_violation_deals")).first()
+    assert quality.summary_reconciliation(fact, summary, *totals).isEmpty()
+    row = quality.summary_reconciliation(fact, summary, totals[0] + 1, *totals[1:]).first()
+    assert row.fact_total_quotes == row.summary_total_quotes == totals[0]
+    for measure in ("total_quotes", "won_quotes", "lost_quotes", "won_margin_violation_deals", "revenue_leak_usd"):
+        off = summary.withColumn(measure, F.col(measure) + 1)
+        assert not quality.summary_reconciliation(fact, off, *totals).isEmpty()
+
+
+def test_report_counts_the_rows_of_each_check(spark, odd_dir):
+    failures = {r.check_name: r.failures for r in analytics.quality_report(spark, odd_dir).collect()}
+    for name in ("automated_policy_breaches", "flag_mismatches", "leak_mismatches", "summary_grain_duplicates", "summary_reconciliation"):
+        assert failures[name] == getattr(analytics, name)(spark, odd_dir).count()

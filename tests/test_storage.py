@@ -108,3 +108,31 @@ def test_compaction_keeps_rows_and_cuts_folders(spark, tmp_path):
     after = sorted(r.id for r in sinks.read_all_versions(spark, root, "t", schema).collect())
     assert after == before + list(range(50, 55))
     assert not sinks.compact(spark, root, "t", schema, max_deltas=3)
+
+
+def test_compaction_keeps_every_committed_row(spark, tmp_path):
+    # Writers choose their own version prefixes, which sort in no useful order.
+    root, schema = str(tmp_path / "log"), "n bigint"
+    for n, tag in enumerate(["close-a", "9", "10", "close-b", "2", None, "1"]):
+        sinks.publish(spark, root, {"t": spark.createDataFrame([(n,)], schema)}, tag=tag)
+        sinks.compact(spark, root, "t", schema, max_deltas=2)
+        assert sorted(r.n for r in sinks.read_all_versions(spark, root, "t", schema).collect()) == list(range(n + 1))
+
+
+def test_price_check_of_long_and_large_numbers(spark):
+    from quotelens.operators import margins
+
+    fact = spark.createDataFrame(
+        [("long", 1e9, 0.123456789, 0.0, 0.0, 1, 0.5, 1e10), ("large", 2e10, 0.0, 0.0, 0.0, 1, 0.0, 2e10), ("nan", float("nan"), 0.0, 0.0, 0.0, 1, 0.0, 5.0)],
+        "quote_id string, raw_material_cost_usd double, spot_material_surcharge_pct double, estimated_labor_hours double, "
+        "labor_rate_hourly_usd double, requested_quantity bigint, cfo_target_gross_margin_pct double, quoted_price_usd double")
+    got = {r.quote_id: tuple(r)[1:] for r in margins.check_proposed_prices(fact).collect()}
+    assert got == {"long": (Decimal("1123456789"), Decimal("2246913578"), True), "large": (Decimal("2e10"), Decimal("2e10"), True), "nan": (None, None, False)}
+
+
+def test_totals_do_not_skip_what_no_decimal_holds(spark):
+    from quotelens.functions.pricing import exact_total
+
+    rows = [("a", 1.005), ("a", 1.0), ("a", None), ("b", float("nan")), ("b", 1.0), ("c", 1e30), ("c", 1e30)]
+    got = {r.k: r.v for r in spark.createDataFrame(rows, "k string, x double").groupBy("k").agg(exact_total("x").alias("v")).collect()}
+    assert got["a"] == 2.01 and got["b"] != got["b"] and got["c"] == 2e30

@@ -99,7 +99,7 @@ def test_rfq_stream_over_many_batches_and_a_restart(spark, small_dir, tmp_path):
         shutil.copy2(p, inbox_dir / os.path.basename(p))
     intake_stream(spark, str(data), root, max_files=1).trigger(availableNow=True).start().awaitTermination()
     streamed = sinks.read_all_versions(spark, root, "decisions", DECISION_SCHEMA)
-    assert len(sinks.committed_versions(spark, root, "decisions")) == 4
+    assert len(sinks.live_versions(spark, root, "decisions")) == 4
     batch = intake.rfq_batch_decisions(spark, small_dir, str(tmp_path / "batch"))
     assert _same(streamed, batch)
     ledger = sinks.read_all_versions(spark, root, "request_ledger", intake.LEDGER_SCHEMA)
@@ -115,7 +115,7 @@ def test_quote_summary_stream_over_many_batches(spark, small_dir, tmp_path):
     from quotelens.sources import sinks
 
     quote_stream.summary_stream(spark, str(data), root, max_files=1).trigger(availableNow=True).start().awaitTermination()
-    assert len(sinks.committed_versions(spark, root, "cfo_quote_summary")) == 3
+    assert len(sinks.live_versions(spark, root, "cfo_quote_summary")) == 3
     streamed = sinks.read_current(spark, root, "cfo_quote_summary")
     batch = analytics.cfo_quote_summary(spark, small_dir)
     assert_frames_close(streamed.select(*batch.columns), batch)
@@ -130,6 +130,6 @@ def test_approval_stream_over_many_batches(spark, small_dir, tmp_path):
     streamed = approval_stream.approval_stream_outcomes(spark, str(data), root, max_files=1)
     from quotelens.sources import sinks
 
-    assert len(sinks.committed_versions(spark, root, "approval_records")) == 3
+    assert len(sinks.live_versions(spark, root, "approval_records")) == 3
     batch = approval.approval_resolution(spark, small_dir, dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc))
     assert _same(streamed, batch)
