@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelens.functions.jsonx import with_computed
 from quotelens.llm.tables import ASCII_SPACE, read_corpus
 
 MIN_WORDS = 50
@@ -76,10 +77,13 @@ def judged_documents(docs: DataFrame, min_words: int = MIN_WORDS, max_repeated_s
     step = step.withColumn("_places", places).drop("_sorted")
     gaps = F.zip_with(F.slice("_places", 2, F.greatest(F.size("_places"), F.lit(0))), F.slice("_places", 1, F.greatest(F.size("_places") - 1, F.lit(0))), lambda b, a: F.least(F.lit(3), b - a))
     n_repeat_words = F.when(F.size("_places") > 0, 3 + F.aggregate(gaps, F.lit(0), lambda n, gap: n + gap)).otherwise(0).cast("long")
-    step = step.select(
-        "_own", "n_words", "word_chars", "n_symbols", (F.size("_filled") - F.size(F.array_distinct("_filled"))).cast("long").alias("n_dup_lines"),
-        n_repeat_words.alias("n_repeat_words"), F.array_join("_good", "\n").alias("clean_text"),
-    )
+    # A filter on the verdict must not copy all of the above into itself, so the figures are computed once.
+    step = with_computed(step.select("_own", "n_words", "word_chars", "n_symbols", "_filled", "_places", "_good"), {
+        "n_dup_lines": (F.size("_filled") - F.size(F.array_distinct("_filled"))).cast("long"),
+        "n_repeat_words": n_repeat_words,
+        "clean_text": F.array_join("_good", "\n"),
+        "_counted": F.struct("n_words", "word_chars", "n_symbols"),
+    }).select("_own", "_counted.*", "n_dup_lines", "n_repeat_words", "clean_text")
     base_failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated_share * F.col("n_words"))
     left = F.char_length(F.regexp_replace("clean_text", _SPACE, ""))
     loses_little = left >= (1 - max_lost_share) * F.col("word_chars")
