@@ -43,9 +43,10 @@ class LineRuns:
 
     def add(self, lines: DataFrame) -> None:
         """Add a batch with one row per document and distinct line key (key_a, key_b, doc_id)."""
-        for run in self._runs():
-            lines = lines.join(run.where(F.col("documents") >= self.min_documents), _KEY, "left_anti")
+        # Counted before the joins, a line of very many documents travels as one row per task.
         run = lines.groupBy(*_KEY).agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
+        for settled in self._runs():
+            run = run.join(settled.where(F.col("documents") >= self.min_documents), _KEY, "left_anti")
         level = 0
         while True:
             run = stored(run.sortWithinPartitions(*_KEY), f"line-runs-{level}")
