@@ -19,7 +19,10 @@ MEMO_WORDS = 1_000_000  # pieces remembered by one Python worker; the memo then
 _CUT = "\x1f"  # put between pieces; texts that hold it are tokenized whole
 _SPACE = r"[\s\x0b\x1c-\x1f\x85\pZ]"
 _WHOLE = rf"{_CUT}|{_SPACE} {_SPACE}|{_SPACE} $"
-_AFTER_LETTER = r"(\pL)([^\s\x0b\x1c-\x1f\x85\pZ\pL\pN\pM])"
+_MARKED_CAPITAL = r"[A-Z]\pM"  # the two may compose differently once the capital is lowered
+# Letters that normalizing turns into a letter and a mark, which goes with the punctuation after it.
+_SPLIT_LETTERS = r"\x{130}\x{958}-\x{95F}\x{9DC}-\x{9DF}\x{A33}\x{A36}\x{A59}-\x{A5E}\x{B5C}\x{B5D}\x{F43}-\x{F69}\x{FB1D}-\x{FB4E}"
+_AFTER_LETTER = rf"([^\PL{_SPLIT_LETTERS}])([^\s\x0b\x1c-\x1f\x85\pZ\pL\pN\pM])"
 _encoders: dict[tuple[str, bool], "Encoder"] = {}
 
 
@@ -57,20 +60,24 @@ class Encoder:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _word(self, word: str) -> list[int]:
-        """Ids of one piece made of letters, which needs no further cutting."""
+        """Ids of one normalized piece made of letters, which needs no further cutting."""
         if not word.isascii():
-            if self.normalizer:
-                word = self.normalizer.normalize_str(word)
             word = word.encode().decode("latin-1").translate(self.alphabet)
         elif word[0] == " ":
             word = self.alphabet[32] + word[1:]
         return [t.id for t in self.model.tokenize(word)]
 
+    def _normalized_word(self, piece: str) -> str | None:
+        """The piece as the model sees it, if that is a single word. Normalizing can put a mark into
+        a word of letters (the capital I with dot, some Hindi letters), at which the word is cut."""
+        if self.normalizer and not piece.isascii():
+            piece = self.normalizer.normalize_str(piece)
+        return piece if (piece[1:] if self.keeps_spaces and piece[:1] == " " else piece).isalpha() else None
+
     def _learn(self, pieces: list[str]) -> None:
-        words = [p for p in pieces if (p[1:] if self.keeps_spaces and p[0] == " " else p).isalpha()]
-        simple = set(words)
-        others = [p for p in pieces if p not in simple]
-        found = [self._word(p) for p in words] + self._whole(others)
+        normalized = {p: word for p in pieces if (word := self._normalized_word(p))}
+        words, others = list(normalized), [p for p in pieces if p not in normalized]
+        found = [self._word(w) for w in normalized.values()] + self._whole(others)
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         n, at = len(self.known), int(self.ends[len(self.known)])
         total = int(lengths.sum())
@@ -87,7 +94,7 @@ class Encoder:
         if not len(texts):
             return np.zeros(0, np.uint32), np.zeros(0, np.int64)
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        whole = pc.match_substring_regex(texts, _WHOLE if self.keeps_spaces else _CUT)
+        whole = pc.match_substring_regex(texts, _WHOLE if self.keeps_spaces else rf"{_CUT}|{_MARKED_CAPITAL}")
         cut = pc.if_else(whole, "", texts)
         if not self.keeps_spaces:
             cut = pc.replace_substring(pc.ascii_lower(cut), "\n", " ")
