@@ -28,6 +28,7 @@ from quotelens.llm.words import mixed, shingle_sets
 BAND_ROWS = 4
 MISSED = 1e-6
 BLOCK_SHINGLES = 1 << 20  # shingles of the documents that one task compares with each other
+BLOCK_DOCUMENTS = 2048  # and their number, as their common shingles are counted in a square matrix
 SIGNATURE_SLACK = 0.2  # four standard deviations and more of the similarity that minima estimate
 
 
@@ -150,21 +151,26 @@ def joining_links(sets: list[np.ndarray], components: np.ndarray, percent: int)
     return out
 
 
-def _rest(members: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between components within buckets, from exact comparisons in blocks."""
-    members = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    members = stored(members, "near-members")
+def comparison_groups(members: DataFrame) -> DataFrame:
+    """Deal the ``members`` (node, bucket, n_shingles, component) of buckets with several components
+    to groups (bucket, block_a, block_b) of bounded size, so that any two of a bucket meet in one."""
     # Buckets with the same members need only one look.
     buckets = members.groupBy("bucket").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.sum("n_shingles").alias("shingles"),
         F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members"),
     )
     buckets = buckets.where("low < high").groupBy("n", "members").agg(F.min("bucket").alias("bucket"), F.first("shingles").alias("shingles"))
-    blocks = F.ceil(2 * F.col("shingles") / BLOCK_SHINGLES).cast("int")
+    blocks = F.ceil(F.greatest(2 * F.col("shingles") / BLOCK_SHINGLES, 2 * F.col("n") / BLOCK_DOCUMENTS)).cast("int")
     rows = members.join(stored(buckets.select("bucket", blocks.alias("blocks")), "near-buckets"), "bucket")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     rows = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.select("bucket", F.least("own", "other").alias("block_a"), F.greatest("own", "other").alias("block_b"), "node", "component")
+    return rows.select("bucket", F.least("own", "other").alias("block_a"), F.greatest("own", "other").alias("block_b"), "node", "component")
+
+
+def _rest(members: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between components within buckets, from exact comparisons in blocks."""
+    members = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    rows = comparison_groups(stored(members, "near-members"))
 
     def compare(group: pa.Table) -> pa.Table:
         nodes, component = np.asarray(group["node"]), np.asarray(group["component"])

@@ -8,7 +8,7 @@ import re
 import pytest
 
 from quotelens.llm.components import connected_components
-from quotelens.llm.near_duplicates import near_duplicates
+from quotelens.llm.near_duplicates import comparison_groups, near_duplicates
 from quotelens.llm.tables import read_corpus
 
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -71,6 +71,17 @@ def test_rows_without_id_and_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_many_short_documents_of_a_bucket_are_compared_in_small_groups(spark):
+    members = spark.range(9000).selectExpr("id AS node", "7L AS bucket", "3L AS n_shingles", "id AS component")
+    groups = {}
+    for r in comparison_groups(members).collect():
+        groups.setdefault((r["block_a"], r["block_b"]), set()).add(r["node"])
+    assert max(map(len, groups.values())) < 3000
+    blocks = {a: nodes for (a, b), nodes in groups.items() if a == b}
+    assert sum(map(len, blocks.values())) == 9000
+    assert all(groups[a, b] == blocks[a] | blocks[b] for a in blocks for b in blocks if a < b)
+
+
 def test_components_of_long_paths(spark):
     rng = random.Random(3)
     links = [(i, i + 1) for i in range(0, 90)] + [(rng.randrange(100, 300), rng.randrange(100, 300)) for _ in range(110)] + [(400, 500 + i) for i in range(50)]
