@@ -3,12 +3,14 @@
 A tokenizer cuts a text into words before it merges characters, so the ids of a text are the ids
 of its space-separated pieces in order. Most pieces repeat, which makes looking them up several
 times cheaper than tokenizing every text. Texts with runs of spaces, where a piece does depend
-on its neighbours, are tokenized whole.
+on its neighbours, are tokenized whole, and so are texts that quote one of the tokenizer's added
+tokens, such as <|endoftext|>, which gets its own id.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from itertools import chain
 
 import numpy as np
@@ -46,9 +48,10 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.model, self.normalizer = self.tokenizer.model, self.tokenizer.normalizer
         self.keeps_spaces = keeps_spaces
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = "|".join([_WHOLE if keeps_spaces else rf"{_CUT}|{_MARKED_CAPITAL}", *(f"(?i:{t})" for t in added)])
         self.alphabet = _byte_alphabet()
         self._forget()
 
@@ -94,7 +97,7 @@ class Encoder:
         if not len(texts):
             return np.zeros(0, np.uint32), np.zeros(0, np.int64)
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        whole = pc.match_substring_regex(texts, _WHOLE if self.keeps_spaces else rf"{_CUT}|{_MARKED_CAPITAL}")
+        whole = pc.match_substring_regex(texts, self.whole)
         cut = pc.if_else(whole, "", texts)
         if not self.keeps_spaces:
             cut = pc.replace_substring(pc.ascii_lower(cut), "\n", " ")

@@ -23,3 +23,9 @@ def check_ids(file_name, keeps_spaces, texts):
 def test_letters_that_normalizing_splits(file_name, keeps_spaces):
     words = ["İzmir", "क़लम", "বাড়ি", "ড়ক", "ਸ਼ਹ", "ଡ଼କ", "གྷཀ", "שׁלום", "H̱ayim"]
     check_ids(file_name, keeps_spaces, [*words, *(f"see {w} now" for w in words), *(f"{w[0]}! {w[:2]}, x" for w in words)])
+
+
+@pytest.mark.parametrize("file_name, keeps_spaces", [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
+def test_quoted_added_tokens(file_name, keeps_spaces):
+    # Made-up texts that quote a tokenizer's markers.
+    check_ids(file_name, keeps_spaces, ["see <|endoftext|> now", "<|endoftext|>", "a<|startoftext|>b <|endoftext|", "SEE <|ENDOFTEXT|> NOW", "plain"])
