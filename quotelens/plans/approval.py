@@ -14,6 +14,9 @@ from quotelens.session import source_scoped_dir
 from quotelens.sources import sinks
 from quotelens.sources.tables import read_table
 
+CALCULATION_SCHEMA = (f"rfq_id string, proposed_quote_price_usd {gate.STORED_AMOUNT}, "
+                      f"realized_gross_margin_pct {gate.STORED_AMOUNT}, decision_code string, calculated_at timestamp")
+
 
 def draft_verdict_rows(generations: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     parsed = guardrails.with_parsed_draft(generations)
@@ -51,9 +54,17 @@ def approval_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return gate.approval_rates(read_table(spark, base_dir, "approvals"))
 
 
-def quote_revalidation(spark: SparkSession, base_dir: str) -> DataFrame:
+def stored_calculations(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """The calculations that ``decision_commit`` stored for this input; none before its first commit."""
+    root = root or source_scoped_dir(spark, "decision_commit", base_dir)
+    stored = sinks.read_all_versions(spark, root, "ops_quote_calculations", CALCULATION_SCHEMA)
+    return spark.createDataFrame([], CALCULATION_SCHEMA) if stored is None else stored
+
+
+def quote_revalidation(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     inbox, products, generations = _inputs(spark, base_dir)
-    return gate.revalidate_quotes(read_table(spark, base_dir, "approvals"), build_queue(inbox, products, generations))
+    return gate.revalidate_quotes(read_table(spark, base_dir, "approvals"), build_queue(inbox, products, generations),
+                                  stored_calculations(spark, base_dir, root))
 
 
 def rfq_final_states(spark: SparkSession, base_dir: str, as_of=gate.DEFAULT_AS_OF) -> DataFrame:
@@ -93,7 +104,7 @@ def decision_commit(spark: SparkSession, base_dir: str, root: str | None = None,
         final = final.join(committed.select("rfq_id"), "rfq_id", "left_anti")
     now = F.current_timestamp()
     def dec(c: str) -> F.Column:
-        return F.col(c).cast("decimal(38,9)")
+        return F.col(c).cast(gate.STORED_AMOUNT)
 
     calculations = final.select(
         "quote_id", "rfq_id", "calculation_version", F.col("payload_hash").alias("input_hash"),

@@ -189,10 +189,32 @@ def test_revalidation_fails_closed_on_drift(spark, small_dir):
          ("a3", first.rfq_id, first.quote_id, first.payload_hash, "phase2-calc-v1"),
          ("a4", "RFQ-0000-00000", "Q-x", "0" * 64, first.calculation_version)],
         "approval_id string, rfq_id string, quote_id string, payload_hash string, calculation_version string")
-    got = {r.approval_id: r.revalidation_status for r in gate.revalidate_quotes(records, queue).collect()}
+    stored = queue.select("rfq_id", F.col("proposed_quote_price_usd").cast("decimal(38,9)"), F.col("realized_gross_margin_pct").cast("decimal(38,9)"),
+                          "decision_code", F.current_timestamp().alias("calculated_at"))
+    got = {r.approval_id: r.revalidation_status for r in gate.revalidate_quotes(records, queue, stored).collect()}
     assert got == {"a1": "PASS", "a2": "FAILED_CLOSED", "a3": "FAILED_CLOSED", "a4": "FAILED_CLOSED"}
 
 
+def test_revalidation_after_a_change_of_product_cost(spark, small_dir, tmp_path):
+    root = str(tmp_path / "ledgers")
+    before = approval.quote_revalidation(spark, small_dir, root)
+    assert before.where("revalidation_status = 'PASS' or not array_contains(drift_reasons, 'NO_STORED_CALCULATION')").isEmpty()
+    approval.decision_commit(spark, small_dir, root)
+    inbox, products, generations = approval._inputs(spark, small_dir)
+    approvals, stored = spark.read.parquet(f"{small_dir}/approvals.parquet"), approval.stored_calculations(spark, small_dir, root)
+    committed = stored.select("rfq_id")
+
+    def statuses(master):
+        checked = gate.revalidate_quotes(approvals, approval.build_queue(inbox, master, generations), stored)
+        return checked.join(committed, "rfq_id", "left_semi").select("revalidation_status", "drift_reasons").collect()
+
+    same = statuses(products)
+    assert any(r.revalidation_status == "PASS" for r in same)
+    assert not any({"PRICE_DRIFT", "MARGIN_DRIFT", "DECISION_DRIFT"} & set(r.drift_reasons) for r in same)
+    dearer = statuses(products.withColumn("raw_material_cost_usd", F.col("raw_material_cost_usd") * 2 + 1))
+    assert len(dearer) == len(same) and not any(r.revalidation_status == "PASS" for r in dearer)
+
+
 def test_final_states_are_consistent(spark, small_dir):
     states = approval.rfq_final_states(spark, small_dir)
     assert states.count() == states.select("rfq_id").distinct().count()
