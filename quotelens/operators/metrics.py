@@ -73,7 +73,7 @@ def workflow_metrics(generations: DataFrame, approvals: DataFrame, audit_events:
     """One-row measurement panel.
 
     Each ledger is first reduced to a one-row aggregate (map-side partial aggregation); the
-    three rows are then stacked and folded into one row, so no cross join is planned.
+    rows are then stacked and folded into one row, so no cross join is planned.
     """
     gens = guardrails.with_parsed_draft(_dedup(generations))
     signal = guardrails.security_flags(F.col("_text"))["signal"]
@@ -106,9 +106,15 @@ def workflow_metrics(generations: DataFrame, approvals: DataFrame, audit_events:
         *[F.count(F.when((F.col("event_type") == t) & (F.col("event_status") != "BLOCKED"), 1)).cast("double").alias(n)
           for n, t in MUST_BE_ZERO_EVENTS.items()],
     )
-    columns = g.columns + a.columns + e.columns
+    def first(event_type: str) -> F.Column:
+        return F.unix_micros(F.min(F.when(F.col("event_type") == event_type, F.col("created_at"))))
+
+    worked = events.where(F.col("rfq_id").isNotNull()).groupBy("rfq_id").agg(
+        ((first("HUMAN_DECISION") - first("RFQ_RECEIVED")) / F.lit(60_000_000.0)).alias("minutes"))
+    w = worked.agg(F.avg("minutes").alias("avg_work_minutes"))  # from intake to the human decision
+    columns = g.columns + a.columns + e.columns + w.columns
     stacked = None
-    for part in (g, a, e):
+    for part in (g, a, e, w):
         filled = part.select(*[F.col(c) if c in part.columns else F.lit(None).cast("double").alias(c) for c in columns])
         stacked = filled if stacked is None else stacked.unionByName(filled)
     return stacked.agg(*[F.max(c).alias(c) for c in columns]).withColumn(

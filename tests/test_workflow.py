@@ -243,3 +243,14 @@ def test_every_quote_gets_a_win_feature(spark):
     fact = spark.createDataFrame([(q, "Won", p, 1.0, 1, "x", "y", "z") for q, p in rows], "quote_id string, status string, quoted_price_usd double, "
                                  "minimum_cfo_approved_price_usd double, requested_quantity bigint, response_speed_band string, quote_method string, category string")
     assert {r.quote_id: r.price_to_floor for r in propensity_features(fact).collect()} == {"a": 1e6, "b": 1.0, "c": 1.0, "d": 2.0}
+
+
+def test_work_time_from_intake_to_first_decision(spark, small_dir):
+    from quotelens.operators.metrics import workflow_metrics
+
+    rows = [("1", "A", "RFQ_RECEIVED", 0), ("2", "A", "RFQ_RECEIVED", 5), ("3", "A", "HUMAN_DECISION", 30), ("4", "A", "HUMAN_DECISION", 90),
+            ("5", "B", "RFQ_RECEIVED", 0), ("6", "B", "HUMAN_DECISION", 10), ("7", "C", "RFQ_RECEIVED", 0)]
+    events = spark.createDataFrame(rows, "event_id string, rfq_id string, event_type string, minute int").selectExpr(
+        "event_id", "rfq_id", "event_type", "'SUCCESS' AS event_status", "timestamp_seconds(60 * minute) AS created_at")
+    tables = [spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("generations", "approvals")]
+    assert workflow_metrics(*tables, events).first()["avg_work_minutes"] == 20
