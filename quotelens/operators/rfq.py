@@ -25,7 +25,6 @@ REQUEST_CHANNELS = ("webhook", "manual_test")
 RFQ_ID_PATTERN = r"\ARFQ-[0-9]{4}-[0-9]{5}\z"
 PRODUCT_ID_PATTERN = r"\A[A-Z0-9-]{3,40}\z"
 DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-INTEGER_TEXT = r"\A-?[0-9]+\z"
 
 VALIDATION_COLUMNS = [
     "message_id", "is_valid", "rfq_id", "customer_name", "product_id", "requested_quantity",
@@ -52,23 +51,23 @@ def _text_length_ok(value: Column, low: int, high: int) -> Column:
 def validate_rfqs(inbox: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Check every payload against the closed nine-field schema; typed fields for valid rows.
 
-    Strings are not trimmed, numbers given as strings fail, and a quantity must be written as
-    a whole JSON number (``30.0`` fails). ``error_codes`` lists every rule a payload breaks.
+    Strings are not trimmed, and numbers given as strings fail. A quantity must be a whole number,
+    however it is written (``30``, ``30.0`` and ``3e1`` are the same). ``error_codes`` lists every
+    rule a payload breaks.
     The payload is parsed once per row (a projection of its own) and every rule reads the
     parsed columns.
     """
     parsed = jsonx.with_computed(inbox.select("message_id", "payload"), {
         "_obj": jsonx.whole_json_object(F.col("payload")),
-        "_quantity_text": jsonx.raw_values(F.col("payload"))["requested_quantity"],
         "_keys": F.json_object_keys(F.col("payload")),
         # A payload that repeats a key is invalid, but still names its request.
         "_named": jsonx.last_value(jsonx.object_entries(F.col("payload")), "rfq_id"),
     })
     fields = parsed.select(
-        "message_id", "_obj", "_quantity_text", "_keys", "_named",
+        "message_id", "_obj", "_keys", "_named",
         *[jsonx.field(F.col("_obj"), k).alias(f"_v_{k}") for k in RFQ_KEYS],
     ).select(
-        "message_id", "_obj", "_quantity_text", "_keys",
+        "message_id", "_obj", "_keys",
         F.when(jsonx.is_json_string(F.col("_named")), jsonx.as_string(F.col("_named"))).alias("_rfq_id"),
         *[F.col(f"_v_{k}") for k in RFQ_KEYS],
         *[jsonx.json_type(F.col(f"_v_{k}")).alias(f"_t_{k}") for k in RFQ_KEYS],
@@ -81,12 +80,15 @@ def validate_rfqs(inbox: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFram
     def is_string(k: str) -> Column:
         return F.coalesce(t[k] == "STRING", F.lit(False))
 
+    integers = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+
     def is_number(k: str) -> Column:
-        return F.coalesce(t[k].isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-                          | t[k].startswith("DECIMAL("), F.lit(False))
+        return F.coalesce(t[k].isin(*integers, "DOUBLE", "FLOAT") | t[k].startswith("DECIMAL("), F.lit(False))
 
-    quantity_whole = is_number("requested_quantity") & F.coalesce(
-        F.col("_quantity_text").rlike(INTEGER_TEXT), F.lit(False))
+    # The parser drops trailing zeros of decimals, and keeps numbers with an exponent as doubles.
+    quantity_type = t["requested_quantity"]
+    quantity_whole = (quantity_type.isin(*integers) | quantity_type.rlike(r"^DECIMAL\([0-9]+,0\)$")
+                      | ((quantity_type == "DOUBLE") & (jsonx.as_double(v["requested_quantity"]) % 1 == 0)))
     quantity = F.when(quantity_whole, F.try_variant_get(v["requested_quantity"], "$", "bigint"))
     surcharge = F.when(is_number("spot_material_surcharge_pct"), jsonx.as_double(v["spot_material_surcharge_pct"]))
     discount = F.when(is_number("requested_discount_pct"), jsonx.as_double(v["requested_discount_pct"]))

@@ -76,11 +76,11 @@ def test_status_band_and_method(fact_rows):
 
 
 @pytest.mark.parametrize("material,surcharge,hours,rate,quantity,target,total,floor", [
-    (100.0, 0.08, 2.0, 50.0, 10, 0.25, 2080.0, 2773.3333333333335),
-    (100.0, -0.05, 2.0, 50.0, 10, 0.25, 1950.0, 2600.0),
-    (0.01, 0.1, 0.0, 0.0, 3, 0.25, 0.033, 0.044),
-    (100.0, 0.0, 0.0, 0.0, 1, 1.0, 100.0, None),
-    (318.57, 0.08, 6.2, 85.0, 100, 0.276, 87105.56, 120311.546961326),
+    (40.0, 0.05, 1.5, 60.0, 10, 0.2, 1320.0, 1650.0),
+    (40.0, -0.05, 1.5, 60.0, 10, 0.2, 1280.0, 1600.0),
+    (0.02, 0.5, 0.0, 0.0, 3, 0.25, 0.09, 0.12),
+    (70.0, 0.0, 0.0, 0.0, 1, 1.0, 70.0, None),
+    (250.0, 0.02, 4.0, 90.0, 12, 0.4, 7380.0, 12300.0),
 ])
 def test_pricing_golden_values(spark, material, surcharge, hours, rate, quantity, target, total, floor):
     df = spark.createDataFrame([(material, surcharge, hours, rate, quantity, target)],

@@ -45,7 +45,7 @@ def python_is_valid(payload) -> bool:
         ok &= isinstance(s[name], str) and 1 <= len(s[name]) <= 120
     ok &= isinstance(s["product_id"], str) and re.fullmatch(r"[A-Z0-9-]{3,40}", s["product_id"]) is not None
     q = s["requested_quantity"]
-    ok &= isinstance(q, int) and not isinstance(q, bool) and 1 <= q <= 100000
+    ok &= _number(q) and q == int(q) and 1 <= q <= 100000
     ok &= _number(s["spot_material_surcharge_pct"]) and -0.05 <= s["spot_material_surcharge_pct"] <= 0.15
     ok &= _number(s["requested_discount_pct"]) and 0 <= s["requested_discount_pct"] <= 0.3
     d = s["requested_delivery_date"]
@@ -82,8 +82,9 @@ def test_validation_edge_payloads(spark):
     cases = [
         (json.dumps(base), True),
         (json.dumps(base) + " trailing", False),
-        (json.dumps(base).replace('"requested_quantity": 100', '"requested_quantity": 100.0'), False),
-        (json.dumps(base).replace('"requested_quantity": 100', '"requested_quantity": "100"'), False),
+        *[(json.dumps(base).replace('"requested_quantity": 100', f'"requested_quantity": {number}'), whole)
+          for number, whole in [("30", True), ("30.0", True), ("3e1", True), ("3000E-2", True), ("30.5", False), ("305e-1", False),
+                                ("30.00000000000000000000001", False), ("1e400", False), ("100000.0", True), ("1e6", False), ('"30"', False)]],
         (json.dumps({**base, "extra": 1}), False),
         (json.dumps({**base, "requested_delivery_date": "2026-02-30"}), False),
         (json.dumps({**base, "spot_material_surcharge_pct": 0.151}), False),
@@ -101,15 +102,15 @@ def test_validation_edge_payloads(spark):
 def test_decision_ladder_cases(spark):
     # Made-up catalog and requests, one per rung of the ladder.
     products = spark.createDataFrame(
-        [("VLV-1", "Valve", "Valves", 100.0, 2.0, 50.0, 0.25),
-         ("DUP-1", "Dup", "Valves", 100.0, 2.0, 50.0, 0.25),
-         ("DUP-1", "Dup", "Valves", 110.0, 2.0, 50.0, 0.25),
-         ("ONE-1", "One", "Valves", 100.0, 2.0, 50.0, 1.0)],
+        [("VLV-1", "Valve", "Valves", 40.0, 1.5, 60.0, 0.2),
+         ("DUP-1", "Dup", "Valves", 40.0, 1.5, 60.0, 0.2),
+         ("DUP-1", "Dup", "Valves", 45.0, 1.5, 60.0, 0.2),
+         ("ONE-1", "One", "Valves", 40.0, 1.5, 60.0, 1.0)],
         "product_id string, product_name string, category string, raw_material_cost_usd double, "
         "estimated_labor_hours double, labor_rate_hourly_usd double, cfo_target_gross_margin_pct double"
     ).withColumn("base_material", __import__("pyspark.sql.functions", fromlist=["lit"]).lit("Steel"))
     base = {"rfq_id": "RFQ-2026-00001", "customer_name": "Acme", "product_id": "VLV-1",
-            "requested_quantity": 10, "spot_material_surcharge_pct": 0.08,
+            "requested_quantity": 10, "spot_material_surcharge_pct": 0.05,
             "requested_delivery_date": "2026-05-01", "requested_discount_pct": 0.0,
             "sales_rep": "rep_a", "request_channel": "webhook"}
     cases = [
@@ -127,8 +128,8 @@ def test_decision_ladder_cases(spark):
     got = {r.message_id: r.decision_code for r in decided.collect()}
     assert got == {i: code for i, (_, code) in enumerate(cases)}
     priced = {r.message_id: r for r in decided.collect()}[0]
-    assert math.isclose(priced.total_cost_usd, 2080.0)
-    assert math.isclose(priced.minimum_cfo_approved_price_usd, 2773.3333333333335)
+    assert math.isclose(priced.total_cost_usd, 1320.0)
+    assert math.isclose(priced.minimum_cfo_approved_price_usd, 1650.0)
 
 
 def test_batch_rerun_adds_nothing(spark, small_dir, tmp_path):
