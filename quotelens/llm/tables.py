@@ -14,6 +14,12 @@ def read_corpus(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def other_columns(df: DataFrame, *added: str) -> list[Column]:
+    """The columns of ``df`` that stay when an operator adds ``added``; its results replace columns of the same name."""
+    names = {name.lower() for name in added}
+    return [F.col(f"`{c}`") for c in df.columns if c.lower() not in names]
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` as Parquet to the shared folder and read it back.
 
