@@ -7,6 +7,7 @@ when its size estimate allows and shuffles otherwise.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -48,26 +49,27 @@ def _text_length_ok(value: Column, low: int, high: int) -> Column:
     return F.coalesce(F.length(value).between(low, high), F.lit(False))
 
 
-def validate_rfqs(inbox: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def validate_rfqs(inbox: DataFrame, policy: Policy = DEFAULT_POLICY, keep: Sequence[str] = ()) -> DataFrame:
     """Check every payload against the closed nine-field schema; typed fields for valid rows.
 
     Strings are not trimmed, and numbers given as strings fail. A quantity must be a whole number,
     however it is written (``30``, ``30.0`` and ``3e1`` are the same). ``error_codes`` lists every
     rule a payload breaks.
     The payload is parsed once per row (a projection of its own) and every rule reads the
-    parsed columns.
+    parsed columns. ``keep`` names columns of the inbox to carry along.
     """
-    parsed = jsonx.with_computed(inbox.select("message_id", "payload"), {
+    parsed = jsonx.with_computed(inbox.select("message_id", "payload", *(F.col(c).alias(f"_k_{c}") for c in keep)), {
         "_obj": jsonx.whole_json_object(F.col("payload")),
         "_keys": F.json_object_keys(F.col("payload")),
         # A payload that repeats a key is invalid, but still names its request.
         "_named": jsonx.last_value(jsonx.object_entries(F.col("payload")), "rfq_id"),
     })
+    kept = [f"_k_{c}" for c in keep]
     fields = parsed.select(
-        "message_id", "_obj", "_keys", "_named",
+        "message_id", *kept, "_obj", "_keys", "_named",
         *[jsonx.field(F.col("_obj"), k).alias(f"_v_{k}") for k in RFQ_KEYS],
     ).select(
-        "message_id", "_obj", "_keys",
+        "message_id", *kept, "_obj", "_keys",
         F.when(jsonx.is_json_string(F.col("_named")), jsonx.as_string(F.col("_named"))).alias("_rfq_id"),
         *[F.col(f"_v_{k}") for k in RFQ_KEYS],
         *[jsonx.json_type(F.col(f"_v_{k}")).alias(f"_t_{k}") for k in RFQ_KEYS],
@@ -97,7 +99,7 @@ def validate_rfqs(inbox: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFram
                       F.try_to_date(date_text, "yyyy-MM-dd"))
 
     typed = fields.select(
-        "message_id", "_obj", "_keys", "_rfq_id", *[t[k] for k in RFQ_KEYS], *[s[k] for k in RFQ_KEYS],
+        "message_id", *kept, "_obj", "_keys", "_rfq_id", *[t[k] for k in RFQ_KEYS], *[s[k] for k in RFQ_KEYS],
         quantity.alias("_quantity"), surcharge.alias("_surcharge"), discount.alias("_discount"),
         delivery.alias("_delivery"),
     )
@@ -139,7 +141,7 @@ def validate_rfqs(inbox: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFram
             typed_value(F.col("_discount")).alias("requested_discount_pct"),
             typed_value(s["sales_rep"]).alias("sales_rep"),
             typed_value(s["request_channel"]).alias("request_channel"),
-            "error_codes",
+            "error_codes", *(F.col(f"_k_{c}").alias(c) for c in keep),
         )
     )
 
@@ -155,54 +157,59 @@ def quote_id_for(rfq_id: Column, hash_: Column, version: Column) -> Column:
     return F.concat(F.lit("Q-"), F.substring(rfq_id, 5, 10), F.lit("-"), F.substring(digest, 1, 16))
 
 
-def rfq_identity(inbox: DataFrame, validated: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Hash, version and quote id of every valid message."""
-    version = F.lit(policy.calculation_version)
+def identified_requests(inbox: DataFrame, policy: Policy = DEFAULT_POLICY, keep: Sequence[str] = ()) -> DataFrame:
+    """Every message validated, with its payload hash, calculation version and quote id.
+
+    All later steps work on these rows, so the inbox is read and parsed once and never joined to itself.
+    """
+    hashed = inbox.withColumn("payload_hash", payload_hash(F.col("payload")))
     return (
-        validated.where("is_valid").select("message_id", "rfq_id")
-        .join(inbox.select("message_id", "payload"), "message_id")
-        .select("message_id", "rfq_id", payload_hash(F.col("payload")).alias("payload_hash"),
-                version.alias("calculation_version"))
+        validate_rfqs(hashed, policy, ("payload_hash", *keep))
+        .withColumn("calculation_version", F.lit(policy.calculation_version))
         .withColumn("quote_id", quote_id_for(F.col("rfq_id"), F.col("payload_hash"), F.col("calculation_version")))
     )
 
 
-def first_deliveries(candidates: DataFrame) -> DataFrame:
-    """First message per rfq_id by (priority, received_at, message_id).
+def rfq_identity(inbox: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Hash, version and quote id of every valid message."""
+    return identified_requests(inbox, policy).where("is_valid").select(
+        "message_id", "rfq_id", "payload_hash", "calculation_version", "quote_id")
+
+
+def first_requests(requests: DataFrame) -> DataFrame:
+    """The first valid message of each rfq_id by (received_at, message_id), with all its columns.
 
     ``min_by`` aggregates with a map-side partial step, so an rfq_id carrying a large share of
     the deliveries is reduced before the shuffle instead of landing whole in one window task.
     """
-    order = F.struct("priority", "received_at", "message_id")
-    return (
-        candidates.groupBy("rfq_id")
-        .agg(F.min_by(F.struct("message_id", "payload_hash"), order).alias("first"))
-        .select("rfq_id", F.col("first.message_id").alias("first_message_id"),
-                F.col("first.payload_hash").alias("first_payload_hash"))
-    )
+    values = F.struct(*(c for c in requests.columns if c != "rfq_id"))
+    firsts = requests.where("is_valid").groupBy("rfq_id").agg(F.min_by(values, F.struct("received_at", "message_id")).alias("first"))
+    return firsts.select("rfq_id", "first.*")
 
 
-def classify_duplicates(identities: DataFrame, inbox: DataFrame,
-                        stored_firsts: DataFrame | None = None) -> DataFrame:
-    """NEW for the first valid message of an rfq_id, DUPLICATE for a later byte-identical one,
-    REVIEW_REQUIRED_DUPLICATE_CONFLICT for a later different one.
+def classify_duplicates(requests: DataFrame, stored_firsts: DataFrame | None = None) -> DataFrame:
+    """``requests`` with the class of each valid message: NEW for the first of an rfq_id, DUPLICATE for a
+    later byte-identical one, REVIEW_REQUIRED_DUPLICATE_CONFLICT for a later different one.
 
-    ``stored_firsts`` (rfq_id, message_id, payload_hash, received_at) are first deliveries from
-    earlier runs; they outrank anything in this batch, so replays never change a stored class.
+    ``requests`` has message_id, rfq_id, is_valid, payload_hash, received_at and decision_code.
+    ``stored_firsts`` (rfq_id, message_id, payload_hash, received_at, request_status) are first
+    deliveries from earlier runs; they outrank anything in this batch, so replays never change a
+    stored class. ``first_code`` is the decision of the first message, ``first_stored`` whether it
+    comes from an earlier run.
     """
-    current = identities.select("message_id", "rfq_id", "payload_hash").join(
-        inbox.select("message_id", "received_at"), "message_id")
-    candidates = current.withColumn("priority", F.lit(1))
+    candidates = requests.where("is_valid").select(
+        "rfq_id", "message_id", "payload_hash", "received_at", F.col("decision_code").alias("code"), F.lit(False).alias("stored"))
     if stored_firsts is not None:
         candidates = stored_firsts.select(
-            "rfq_id", "message_id", "payload_hash", "received_at", F.lit(0).alias("priority")
+            "rfq_id", "message_id", "payload_hash", "received_at", F.col("request_status").alias("code"), F.lit(True).alias("stored"),
         ).unionByName(candidates)
-    firsts = first_deliveries(candidates)
-    cls = (F.when(F.col("message_id") == F.col("first_message_id"), NEW)
-           .when(F.col("payload_hash") == F.col("first_payload_hash"), DUPLICATE)
-           .otherwise(CONFLICT))
-    return current.join(firsts, "rfq_id").select(
-        "message_id", "rfq_id", "payload_hash", cls.alias("duplicate_class"), "first_message_id")
+    order = F.struct(~F.col("stored"), "received_at", "message_id")
+    firsts = candidates.groupBy("rfq_id").agg(F.min_by(F.struct("message_id", "payload_hash", "code", "stored"), order).alias("_first"))
+    cls = F.when(F.col("is_valid"), F.when(F.col("message_id") == F.col("_first.message_id"), NEW)
+                 .when(F.col("payload_hash") == F.col("_first.payload_hash"), DUPLICATE).otherwise(CONFLICT))
+    return requests.join(firsts, "rfq_id", "left").withColumns({
+        "duplicate_class": cls, "first_message_id": F.col("_first.message_id"), "first_code": F.col("_first.code"),
+        "first_stored": F.col("_first.stored")}).drop("_first")
 
 
 PRICING_COLUMNS = [
@@ -276,48 +283,42 @@ def decision_ladder(policy: Policy = DEFAULT_POLICY) -> Column:
     )
 
 
+def single_products(products: DataFrame) -> DataFrame:
+    """One row per product id with the number of its listings, so a join never multiplies requests."""
+    return products.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("product_matches"),
+        F.first(F.struct(*RAW_PRODUCT_COLUMNS[1:])).alias("_p"),
+    ).select("product_id", "product_matches", "_p.*")
+
+
 def decide_rfqs(validated: DataFrame, products: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Decision code for every message, valid or not, plus the pricing it was based on.
 
-    Products are first folded to one row per id with the number of listings, so a message
-    never multiplies and an id listed twice fails closed.
+    A message whose product id is listed twice fails closed.
     """
-    catalog = products.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("product_matches"),
-        F.first(F.struct(*RAW_PRODUCT_COLUMNS[1:])).alias("_p"),
-    ).select("product_id", "product_matches", "_p.*")
-    priced = with_pricing(validated.join(catalog, "product_id", "left"), policy)
+    priced = with_pricing(validated.join(single_products(products), "product_id", "left"), policy)
     return priced.withColumn("decision_code", decision_ladder(policy)).withColumn(
         "calculation_version", F.lit(policy.calculation_version))
 
 
-def batch_decisions(validated: DataFrame, classes: DataFrame, decided: DataFrame,
-                    policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Combine validation, identity classes and decisions into one row per message.
+def decided_requests(inbox: DataFrame, products: DataFrame, policy: Policy = DEFAULT_POLICY,
+                     keep: Sequence[str] = ("received_at", "workflow_execution_id")) -> DataFrame:
+    """Every message validated, identified, priced and decided on its own, in one pass over the inbox."""
+    return decide_rfqs(identified_requests(inbox, policy, keep), products, policy)
 
-    Invalid messages fail closed with NULL hash and class; a duplicate takes the decision of
-    its first message; a conflicting resubmission is routed to review.
-    """
-    own = decided.select("message_id", F.col("decision_code").alias("own_code"))
-    first_codes = decided.select(F.col("message_id").alias("first_message_id"),
-                                 F.col("decision_code").alias("first_code"))
-    return (
-        validated.select("message_id", "rfq_id", "is_valid")
-        .join(classes.select("message_id", "payload_hash", "duplicate_class", "first_message_id"),
-              "message_id", "left")
-        .join(own, "message_id", "left")
-        .join(first_codes, "first_message_id", "left")
-        .select(
-            "message_id", "rfq_id",
-            F.when(F.col("is_valid"), F.col("payload_hash")).alias("payload_hash"),
-            F.when(F.col("is_valid"), F.col("duplicate_class")).alias("duplicate_class"),
-            F.when(~F.col("is_valid"), F.lit(FAILED_CLOSED))
-            .when(F.col("duplicate_class") == NEW, F.col("own_code"))
-            .when(F.col("duplicate_class") == DUPLICATE, F.coalesce(F.col("first_code"), F.col("own_code")))
-            .otherwise(F.lit(CONFLICT)).alias("decision_code"),
-            F.lit(policy.calculation_version).alias("calculation_version"),
-        )
-    )
+
+def final_code() -> Column:
+    """Decision of a classified message: invalid ones fail closed, a duplicate takes the decision of its
+    first message, and a conflicting resubmission is routed to review."""
+    return (F.when(~F.col("is_valid"), F.lit(FAILED_CLOSED))
+            .when(F.col("duplicate_class") == CONFLICT, F.lit(CONFLICT)).otherwise(F.col("first_code")))
+
+
+def batch_decisions(classified: DataFrame) -> DataFrame:
+    """One decision per message of ``classify_duplicates``, with NULL hash and class where it is invalid."""
+    return classified.select(
+        "message_id", "rfq_id", F.when(F.col("is_valid"), F.col("payload_hash")).alias("payload_hash"),
+        "duplicate_class", final_code().alias("decision_code"), "calculation_version")
 
 
 def late_arrivals(inbox: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
@@ -354,14 +355,12 @@ HAVING count(*) FILTER (WHERE delay_us > 3600000000) > 0
 """
 
 
-def customer_resubmissions(validated: DataFrame, classes: DataFrame) -> DataFrame:
+def customer_resubmissions(classified: DataFrame) -> DataFrame:
     """Per customer of valid requests: RFQs, deliveries, idempotent re-deliveries and
     conflicting resubmissions under an RFQ id already used, to spot clients that re-send
     changed requests (the customer is the one named in each delivery)."""
     return (
-        validated.where("is_valid").select("message_id", "customer_name")
-        .join(classes.select("message_id", "rfq_id", "duplicate_class"), "message_id")
-        .groupBy("customer_name")
+        classified.where("is_valid").groupBy("customer_name")
         .agg(
             F.count_distinct("rfq_id").alias("rfqs"),
             F.count(F.lit(1)).alias("deliveries"),

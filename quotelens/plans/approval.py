@@ -7,15 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelens.operators import approvals as gate
-from quotelens.operators import guardrails, telemetry
-from quotelens.plans.intake import decide_inbox
+from quotelens.operators import guardrails, rfq, telemetry
 from quotelens.policy import DEFAULT_POLICY, Policy
 from quotelens.session import source_scoped_dir
 from quotelens.sources import sinks
-from quotelens.sources.tables import read_table
+from quotelens.sources.intermediate import written_once
+from quotelens.sources.tables import read_table, read_written
 
-CALCULATION_SCHEMA = (f"rfq_id string, proposed_quote_price_usd {gate.STORED_AMOUNT}, "
-                      f"realized_gross_margin_pct {gate.STORED_AMOUNT}, decision_code string, calculated_at timestamp")
+COMMITTED_CALCULATION_SCHEMA = f"{gate.CALCULATION_SCHEMA}, outcome string, calculated_at timestamp"
 
 
 def draft_verdict_rows(generations: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -23,71 +22,82 @@ def draft_verdict_rows(generations: DataFrame, policy: Policy = DEFAULT_POLICY)
     return parsed.withColumn("verdict", guardrails.verdict(guardrails.draft_entries(), F.col("loop_attempt"), policy))
 
 
-def build_queue(inbox: DataFrame, products: DataFrame, generations: DataFrame,
-                policy: Policy = DEFAULT_POLICY, intake=None) -> DataFrame:
-    intake = intake or decide_inbox(inbox, products, None, policy)
-    drafts = gate.accepted_drafts(draft_verdict_rows(generations, policy))
-    return gate.approval_queue(inbox, intake.decisions, intake.identities, intake.decided, drafts, policy)
+def decided_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rfq.decided_requests(read_table(spark, base_dir, "rfq_inbox"), read_table(spark, base_dir, "products"))
 
 
-def materialized(df: DataFrame) -> DataFrame:
-    """Write an intermediate used by several outputs once, to spark.checkpoint.dir, and read it
-    back with its lineage cut (the written copy survives the loss of an executor)."""
-    return df.checkpoint(eager=True)
-
-
-def _inputs(spark: SparkSession, base_dir: str):
-    return (read_table(spark, base_dir, "rfq_inbox"), read_table(spark, base_dir, "products"),
-            read_table(spark, base_dir, "generations"))
+def build_queue(queued: DataFrame, generations: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The reviewer's queue of ``operators.approvals.queued_requests``, with their accepted drafts."""
+    return gate.approval_queue(queued, gate.accepted_drafts(draft_verdict_rows(generations, policy)), policy)
 
 
 def approval_queue(spark: SparkSession, base_dir: str) -> DataFrame:
-    return build_queue(*_inputs(spark, base_dir))
+    return build_queue(gate.queued_requests(decided_requests(spark, base_dir)), read_table(spark, base_dir, "generations"))
 
 
 def approval_resolution(spark: SparkSession, base_dir: str, as_of=gate.DEFAULT_AS_OF) -> DataFrame:
-    queue = build_queue(*_inputs(spark, base_dir))
-    return gate.resolve_approvals(queue, read_table(spark, base_dir, "approvals"), as_of)
+    return gate.resolve_approvals(approval_queue(spark, base_dir), read_table(spark, base_dir, "approvals"), as_of)
 
 
 def approval_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return gate.approval_rates(read_table(spark, base_dir, "approvals"))
 
 
-def stored_calculations(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """The calculations that ``decision_commit`` stored for this input; none before its first commit."""
-    root = root or source_scoped_dir(spark, "decision_commit", base_dir)
-    stored = sinks.read_all_versions(spark, root, "ops_quote_calculations", CALCULATION_SCHEMA)
-    return spark.createDataFrame([], CALCULATION_SCHEMA) if stored is None else stored
+def queue_calculations(spark: SparkSession, queued: DataFrame, root: str) -> DataFrame:
+    """Store the calculation of each quote that is queued for the first time; returns all stored ones.
+
+    A stored calculation is never replaced, so later changes of the product master show as drift.
+    """
+    path = f"{root}/calculations"
+    known = read_written(spark, path, gate.CALCULATION_SCHEMA)
+    queued.select(*gate.CALCULATION_COLUMNS).join(known.select("rfq_id"), "rfq_id", "left_anti").write.mode("append").parquet(path)
+    return read_written(spark, path, gate.CALCULATION_SCHEMA)
 
 
 def quote_revalidation(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    inbox, products, generations = _inputs(spark, base_dir)
-    return gate.revalidate_quotes(read_table(spark, base_dir, "approvals"), build_queue(inbox, products, generations),
-                                  stored_calculations(spark, base_dir, root))
+    """Queue the quotes of new requests, then recheck all queued quotes against the product master."""
+    root = root or source_scoped_dir(spark, "quote_calculations", base_dir)
+    calculations = queue_calculations(spark, gate.queued_requests(decided_requests(spark, base_dir)), root)
+    return gate.revalidate_quotes(read_table(spark, base_dir, "approvals"), calculations, read_table(spark, base_dir, "products"))
 
 
 def rfq_final_states(spark: SparkSession, base_dir: str, as_of=gate.DEFAULT_AS_OF) -> DataFrame:
-    inbox, products, generations = _inputs(spark, base_dir)
-    intake = decide_inbox(inbox, products)
-    decisions = intake.decisions
-    queue = build_queue(inbox, products, generations, intake=intake)
+    requests = written_once(decided_requests(spark, base_dir), "decided-requests")
+    generations = read_table(spark, base_dir, "generations")
+    queue = build_queue(gate.queued_requests(requests), generations)
     resolutions = gate.resolve_approvals(queue, read_table(spark, base_dir, "approvals"), as_of)
     outcomes = guardrails.loop_outcomes(generations)
     incomplete = telemetry.incomplete_traces(read_table(spark, base_dir, "spans"), generations)
+    decisions = rfq.batch_decisions(rfq.classify_duplicates(requests))
     return gate.final_states(decisions, outcomes, resolutions, incomplete)
 
 
+def committed_calculations(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """The calculations that ``decision_commit`` stored for this input; none before its first commit."""
+    root = root or source_scoped_dir(spark, "decision_commit", base_dir)
+    stored = sinks.read_all_versions(spark, root, "ops_quote_calculations", COMMITTED_CALCULATION_SCHEMA)
+    return spark.createDataFrame([], COMMITTED_CALCULATION_SCHEMA) if stored is None else stored
+
+
+def approved_quote_drift(spark: SparkSession, base_dir: str, products: DataFrame, root: str | None = None) -> DataFrame:
+    """Recheck the approved quotes of this input against ``products``, the current master.
+
+    Newly decided quotes are committed first, so their calculations count too.
+    """
+    decision_commit(spark, base_dir, root)
+    return gate.approved_quote_drift(committed_calculations(spark, base_dir, root), products)
+
+
 def decision_commit(spark: SparkSession, base_dir: str, root: str | None = None,
                     as_of=gate.DEFAULT_AS_OF) -> DataFrame:
     """Write calculation, decision, approval and audit records of newly decided quotes in one
     commit; expired quotes get an audit record only. RFQ ids already committed are skipped, so
     reruns and runs after a failure leave every decided RFQ committed exactly once."""
     root = root or source_scoped_dir(spark, "decision_commit", base_dir)
-    inbox, products, generations = _inputs(spark, base_dir)
-    queue = materialized(build_queue(inbox, products, generations))
+    queue = written_once(gate.queued_requests(decided_requests(spark, base_dir)), "queued-requests")
     approvals = read_table(spark, base_dir, "approvals")
-    resolved = materialized(gate.resolve_approvals(queue, approvals, as_of))
+    reviewed = build_queue(queue, read_table(spark, base_dir, "generations"))
+    resolved = written_once(gate.resolve_approvals(reviewed, approvals, as_of), "resolved-approvals")
     decision_schema = ("decision_id string, rfq_id string, quote_id string, decision_code string, "
                        "outcome string, deciding_approval_id string, calculation_version string, "
                        "created_at timestamp")
@@ -96,23 +106,12 @@ def decision_commit(spark: SparkSession, base_dir: str, root: str | None = None,
     committed = sinks.read_all_versions(spark, root, "ops_quote_decisions", decision_schema)
     audited = sinks.read_all_versions(spark, root, "ops_workflow_audit_log", audit_schema)
 
-    final = resolved.where(F.col("outcome").isin(gate.APPROVED, gate.REJECTED)).join(
-        queue.select("rfq_id", "quote_id", "payload_hash", "calculation_version", "total_cost_usd",
-                     "minimum_cfo_approved_price_usd", "proposed_quote_price_usd", "realized_gross_margin_pct"),
-        "rfq_id")
+    final = resolved.where(F.col("outcome").isin(gate.APPROVED, gate.REJECTED)).select("rfq_id", "outcome", "deciding_approval_id").join(
+        queue.select(*gate.CALCULATION_COLUMNS), "rfq_id")
     if committed is not None:
         final = final.join(committed.select("rfq_id"), "rfq_id", "left_anti")
     now = F.current_timestamp()
-    def dec(c: str) -> F.Column:
-        return F.col(c).cast(gate.STORED_AMOUNT)
-
-    calculations = final.select(
-        "quote_id", "rfq_id", "calculation_version", F.col("payload_hash").alias("input_hash"),
-        dec("total_cost_usd").alias("total_cost_usd"),
-        dec("minimum_cfo_approved_price_usd").alias("minimum_cfo_approved_price_usd"),
-        dec("proposed_quote_price_usd").alias("proposed_quote_price_usd"),
-        dec("realized_gross_margin_pct").alias("realized_gross_margin_pct"),
-        "decision_code", now.alias("calculated_at"))
+    calculations = final.select(*gate.CALCULATION_COLUMNS, "outcome", now.alias("calculated_at"))
     decision_rows = final.select(
         F.sha2(F.concat_ws("|", "rfq_id", "quote_id", "outcome"), 256).alias("decision_id"),
         "rfq_id", "quote_id", "decision_code", "outcome", "deciding_approval_id", "calculation_version",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelens.operators import margins, rfq
@@ -12,11 +12,14 @@ from quotelens.plans.analytics import quote_fact
 from quotelens.policy import DEFAULT_POLICY, Policy
 from quotelens.session import source_scoped_dir
 from quotelens.sources import sinks
+from quotelens.sources.intermediate import written_once
 from quotelens.sources.tables import read_table
 
 LEDGER_SCHEMA = ("rfq_id string, message_id bigint, payload string, payload_hash string, "
                  "request_status string, workflow_execution_id string, calculation_version string, "
-                 "received_at timestamp")
+                 "received_at timestamp, bucket int")
+LEDGER_BUCKETS = 32
+_LEDGER_INPUTS = ("received_at", "workflow_execution_id", "payload")
 
 
 def rfq_validation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -24,13 +27,17 @@ def rfq_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rfq_identity(spark: SparkSession, base_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    inbox = read_table(spark, base_dir, "rfq_inbox")
-    return rfq.rfq_identity(inbox, rfq.validate_rfqs(inbox, policy), policy)
+    return rfq.rfq_identity(read_table(spark, base_dir, "rfq_inbox"), policy)
+
+
+def _classified(spark: SparkSession, base_dir: str) -> DataFrame:
+    requests = rfq.identified_requests(read_table(spark, base_dir, "rfq_inbox"), keep=("received_at",))
+    return rfq.classify_duplicates(requests.withColumn("decision_code", F.lit(None).cast("string")))
 
 
 def rfq_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
-    inbox = read_table(spark, base_dir, "rfq_inbox")
-    return rfq.classify_duplicates(rfq.rfq_identity(inbox, rfq.validate_rfqs(inbox)), inbox)
+    return _classified(spark, base_dir).where("is_valid").select(
+        "message_id", "rfq_id", "payload_hash", "duplicate_class", "first_message_id")
 
 
 def rfq_pricing(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -41,59 +48,43 @@ def rfq_pricing(spark: SparkSession, base_dir: str) -> DataFrame:
 def rfq_decisions(spark: SparkSession, base_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     inbox = read_table(spark, base_dir, "rfq_inbox")
     decided = rfq.decide_rfqs(rfq.validate_rfqs(inbox, policy), read_table(spark, base_dir, "products"), policy)
-    return decided.select("message_id", "rfq_id", "decision_code", "calculation_version")
+    return decided.select("message_id", "rfq_id", "decision_code", F.lit(policy.calculation_version).alias("calculation_version"))
+
+
+def ledger_bucket(rfq_id: Column) -> Column:
+    """The partition of the request ledger that holds an RFQ."""
+    return F.pmod(F.xxhash64(rfq_id), F.lit(LEDGER_BUCKETS)).cast("int")
+
+
+def stored_requests(spark: SparkSession, root: str, requests: DataFrame) -> DataFrame | None:
+    """Ledger rows that may share an rfq_id with ``requests``, from the partitions of these ids alone."""
+    ledger = sinks.read_all_versions(spark, root, "request_ledger", LEDGER_SCHEMA, partitioned=True)
+    if ledger is None:
+        return None
+    buckets = requests.where("is_valid").select(ledger_bucket(F.col("rfq_id")).alias("b")).distinct().collect()  # at most LEDGER_BUCKETS rows
+    return ledger.where(F.col("bucket").isin([r.b for r in buckets]))
 
 
 class Intake(NamedTuple):
-    """Every stage of deciding one batch of deliveries, for jobs that need more than one."""
+    """One decided batch of deliveries: its messages with their classes, and rows new to the ledger."""
 
-    decisions: DataFrame
-    classes: DataFrame
-    decided: DataFrame
-    validated: DataFrame
-    identities: DataFrame
+    classified: DataFrame
+    ledger_rows: DataFrame
 
 
-def decide_inbox(inbox: DataFrame, products: DataFrame, stored_firsts: DataFrame | None = None,
-                 policy: Policy = DEFAULT_POLICY, materialize: bool = True) -> Intake:
-    """Validation, identity classes and per-message decisions of one batch of deliveries.
+def decide_batch(spark: SparkSession, root: str, inbox: DataFrame, products: DataFrame,
+                 policy: Policy = DEFAULT_POLICY, keep: tuple[str, ...] = ()) -> Intake:
+    """Decide a batch of deliveries against the request ledger under ``root``."""
+    requests = written_once(rfq.decided_requests(inbox, products, policy, (*_LEDGER_INPUTS, *keep)), "decided-requests")
+    classified = rfq.classify_duplicates(requests, stored_requests(spark, root, requests))
+    new = classified.where((F.col("duplicate_class") == rfq.NEW) & ~F.col("first_stored"))
+    rows = new.select("rfq_id", "message_id", "payload", "payload_hash", F.col("decision_code").alias("request_status"),
+                      "workflow_execution_id", "calculation_version", "received_at", ledger_bucket(F.col("rfq_id")).alias("bucket"))
+    return Intake(classified, rows.hint("rebalance", "bucket"))
 
-    Returns the one-row-per-message decisions, the duplicate classes of valid messages, the
-    priced per-message decisions, the validation and the identities. The validation (one JSON
-    parse per payload) feeds four of them, so with ``materialize`` it is written once to
-    ``spark.checkpoint.dir`` and read back.
-    """
-    validated = rfq.validate_rfqs(inbox, policy)
-    if materialize:
-        validated = validated.checkpoint(eager=True)
-    identities = rfq.rfq_identity(inbox, validated, policy)
-    classes = rfq.classify_duplicates(identities, inbox, stored_firsts)
-    decided = rfq.decide_rfqs(validated, products, policy)
-    if stored_firsts is not None:
-        stored_codes = stored_firsts.select("message_id", F.col("request_status").alias("decision_code"))
-        decided_codes = decided.select("message_id", "decision_code").join(
-            stored_codes.select("message_id"), "message_id", "left_anti").unionByName(stored_codes)
-    else:
-        decided_codes = decided.select("message_id", "decision_code")
-    return Intake(rfq.batch_decisions(validated, classes, decided_codes, policy), classes, decided,
-                  validated, identities)
-
-
-def new_ledger_rows(inbox: DataFrame, classes: DataFrame, decisions: DataFrame,
-                    stored: DataFrame | None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Request-ledger rows for NEW messages whose rfq_id is not stored yet."""
-    rows = (
-        classes.where(F.col("duplicate_class") == rfq.NEW)
-        .select("message_id", "rfq_id", "payload_hash")
-        .join(decisions.select("message_id", F.col("decision_code").alias("request_status")), "message_id")
-        .join(inbox.select("message_id", "payload", "workflow_execution_id", "received_at"), "message_id")
-        .select("rfq_id", "message_id", "payload", "payload_hash", "request_status",
-                "workflow_execution_id", F.lit(policy.calculation_version).alias("calculation_version"),
-                "received_at")
-    )
-    if stored is not None:
-        rows = rows.join(stored.select("rfq_id"), "rfq_id", "left_anti")
-    return rows
+
+def compact_ledger(spark: SparkSession, root: str) -> None:
+    sinks.compact(spark, root, "request_ledger", LEDGER_SCHEMA, partition_by=("bucket",))
 
 
 def rfq_batch_decisions(spark: SparkSession, base_dir: str, root: str | None = None,
@@ -104,22 +95,16 @@ def rfq_batch_decisions(spark: SparkSession, base_dir: str, root: str | None = N
     messages classifies them the same way, adds no ledger row and changes no decision.
     """
     root = root or source_scoped_dir(spark, "rfq_intake", base_dir)
-    inbox = read_table(spark, base_dir, "rfq_inbox")
-    products = read_table(spark, base_dir, "products")
-    stored = sinks.read_all_versions(spark, root, "request_ledger", LEDGER_SCHEMA)
-    decisions, classes, *_ = decide_inbox(inbox, products, stored, policy)
-    new_rows = new_ledger_rows(inbox, classes, decisions, stored, policy)
-    version = sinks.new_version()
-    sinks.write_version(new_rows, root, "request_ledger", version)
-    sinks.write_version(decisions, root, "decisions", version)
-    sinks.commit(spark, root, {"request_ledger": version, "decisions": version})
-    sinks.compact(spark, root, "request_ledger", LEDGER_SCHEMA)
+    intake = decide_batch(spark, root, read_table(spark, base_dir, "rfq_inbox"), read_table(spark, base_dir, "products"), policy)
+    sinks.publish(spark, root, {"request_ledger": intake.ledger_rows, "decisions": rfq.batch_decisions(intake.classified)},
+                  partition_by={"request_ledger": ("bucket",)})
+    compact_ledger(spark, root)
     return sinks.read_current(spark, root, "decisions")
 
 
 def request_ledger(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame | None:
     root = root or source_scoped_dir(spark, "rfq_intake", base_dir)
-    return sinks.read_all_versions(spark, root, "request_ledger", LEDGER_SCHEMA)
+    return sinks.read_all_versions(spark, root, "request_ledger", LEDGER_SCHEMA, partitioned=True)
 
 
 def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -136,6 +121,4 @@ def proposed_price_check(spark: SparkSession, base_dir: str, policy: Policy = DE
 
 
 def customer_resubmissions(spark: SparkSession, base_dir: str) -> DataFrame:
-    inbox = read_table(spark, base_dir, "rfq_inbox")
-    validated = rfq.validate_rfqs(inbox)
-    return rfq.customer_resubmissions(validated, rfq.classify_duplicates(rfq.rfq_identity(inbox, validated), inbox))
+    return rfq.customer_resubmissions(_classified(spark, base_dir))

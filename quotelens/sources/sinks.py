@@ -12,6 +12,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -104,15 +105,21 @@ def read_current(spark: SparkSession, root: str, table: str, schema: str | None
     return reader.parquet(path)
 
 
-def read_all_versions(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame | None:
+def _read_versions(spark: SparkSession, root: str, table: str, versions: Sequence[str], schema: str, partitioned: bool) -> DataFrame:
+    paths = [f"{root}/{table}/versions/{v}" for v in versions]
+    reader = spark.read.schema(schema)
+    # Each version of a partitioned table has partition folders of its own, so Spark reads it as a table of its own.
+    return reduce(DataFrame.unionByName, map(reader.parquet, paths)) if partitioned else reader.parquet(*paths)
+
+
+def read_all_versions(spark: SparkSession, root: str, table: str, schema: str, partitioned: bool = False) -> DataFrame | None:
     """All rows of an append-only table: its latest compacted version plus later deltas."""
     versions = live_versions(spark, root, table)
-    if not versions:
-        return None
-    return spark.read.schema(schema).parquet(*[f"{root}/{table}/versions/{v}" for v in versions])
+    return _read_versions(spark, root, table, versions, schema, partitioned) if versions else None
 
 
-def compact(spark: SparkSession, root: str, table: str, schema: str, max_deltas: int = 32) -> bool:
+def compact(spark: SparkSession, root: str, table: str, schema: str, max_deltas: int = 32,
+            partition_by: Sequence[str] = ()) -> bool:
     """Fold an append-only table's deltas into one version once more than ``max_deltas`` pile up.
 
     The compacted version holds exactly the union of the versions it replaces, so readers see the
@@ -123,9 +130,10 @@ def compact(spark: SparkSession, root: str, table: str, schema: str, max_deltas:
     live = live_versions(spark, root, table)
     if len(live) <= max_deltas:
         return False
-    rows = spark.read.schema(schema).parquet(*[f"{root}/{table}/versions/{v}" for v in live])
+    rows = _read_versions(spark, root, table, live, schema, bool(partition_by))
     version = f"{new_version()}{COMPACTED}"
-    write_version(rows.coalesce(max(1, rows.rdd.getNumPartitions() // max_deltas)), root, table, version)
+    packed = rows.hint("rebalance", *partition_by) if partition_by else rows.coalesce(max(1, rows.rdd.getNumPartitions() // max_deltas))
+    write_version(packed, root, table, version, partition_by=partition_by)
     commit(spark, root, {table: version})
     return True
 

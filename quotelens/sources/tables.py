@@ -5,6 +5,7 @@ A table folder holds one Parquet dataset per table, named ``<table>.parquet``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelens.sources.schemas import TABLES
@@ -36,3 +37,13 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files: int |
     if single_file:
         return reader.option("pathGlobFilter", path.rstrip("/").split("/")[-1]).parquet(base_dir)
     return reader.parquet(path)
+
+
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that a job appends to; empty before its first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -1,5 +1,10 @@
 """Streaming approval gate: hold each queued quote until a valid decision or its deadline,
-then commit exactly one outcome."""
+then commit exactly one outcome.
+
+The inbox and the approval records are two streams that only collect what arrived. Outcomes are settled
+after both have caught up, by the caller's clock and never by times found in the data, so the
+order in which files arrive changes nothing.
+"""
 
 from __future__ import annotations
 
@@ -9,114 +14,68 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelens.operators import approvals as gate
-from quotelens.plans.approval import draft_verdict_rows
-from quotelens.plans.intake import LEDGER_SCHEMA, decide_inbox, new_ledger_rows
+from quotelens.operators import rfq
+from quotelens.policy import DEFAULT_POLICY, Policy
 from quotelens.session import source_scoped_dir
-from quotelens.sources import sinks
 from quotelens.sources.schemas import TABLES
-from quotelens.sources.tables import read_table, stream_table
+from quotelens.sources.tables import read_table, read_written, stream_table
 
 OUTCOME_SCHEMA = "rfq_id string, decision_code string, outcome string, deciding_approval_id string"
-QUEUE_SCHEMA = ("rfq_id string, quote_id string, payload_hash string, calculation_version string, "
-                "workflow_execution_id string, total_cost_usd double, minimum_cfo_approved_price_usd double, "
-                "proposed_quote_price_usd double, realized_gross_margin_pct double, decision_code string, "
-                "requested_discount_pct double, high_quantity_review boolean, approval_deadline timestamp, "
-                "draft_json string, draft_is_authoritative boolean")
-
-
-def _commit_final(spark: SparkSession, root: str, queue: DataFrame, as_of, tag: str, closing: bool) -> None:
-    """Resolve queued quotes against every record seen so far at event time ``as_of`` and
-    commit the outcomes that can no longer change: a valid human decision, or any outcome
-    once the deadline has passed. Already committed RFQs are skipped."""
-    records = sinks.read_all_versions(spark, root, "approval_records", TABLES["approvals"])
-    if records is None:
-        records = spark.createDataFrame([], TABLES["approvals"])
-    done = sinks.read_all_versions(spark, root, "outcomes", OUTCOME_SCHEMA)
-    # Only quotes without a committed outcome are resolved again.
-    pending = queue if done is None else queue.join(done.select("rfq_id"), "rfq_id", "left_anti")
-    resolved = gate.resolve_approvals(pending, records, as_of).join(
-        pending.select("rfq_id", "approval_deadline"), "rfq_id")
-    final = resolved.where(F.col("outcome").isin(gate.APPROVED, gate.REJECTED)
-                           | (F.lit(as_of).cast("timestamp") > F.col("approval_deadline")) | F.lit(closing))
-    sinks.publish(spark, root, {"outcomes": final.select("rfq_id", "decision_code", "outcome", "deciding_approval_id")},
-                  tag=tag)
-
-
-def queue_stream(spark: SparkSession, base_dir: str, root: str, max_files: int | None = None):
-    """Stream the inbox into the reviewer queue.
-
-    Each micro-batch of deliveries is decided against the gate's own request ledger (so a
-    replay never queues an RFQ twice), and the RFQs whose first delivery is not failed closed
-    are appended to the queue table with the accepted draft of their retry loop.
+REQUEST_SCHEMA = ("rfq_id string, message_id bigint, is_valid boolean, received_at timestamp, payload_hash string, "
+                  "calculation_version string, decision_code string")
+END_OF_TIME = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def request_stream(spark: SparkSession, base_dir: str, root: str, max_files: int | None = None,
+                   policy: Policy = DEFAULT_POLICY):
+    """Decide each delivered request on its own and append the valid ones to the gate's requests.
+
+    Nothing depends on other deliveries here; which of them came first is settled later. The file
+    sink's own log makes the result exactly-once across restarts.
+    """
+    inbox = stream_table(spark, base_dir, "rfq_inbox", max_files)
+    decided = rfq.decided_requests(inbox, read_table(spark, base_dir, "products"), policy, ("received_at",))
+    columns = [c.split()[0] for c in REQUEST_SCHEMA.split(", ")]
+    return decided.where("is_valid").select(*columns).writeStream.format("parquet").option("path", f"{root}/requests").option(
+        "checkpointLocation", f"{root}/_checkpoint_requests")
+
+
+def record_stream(spark: SparkSession, base_dir: str, root: str, max_files: int | None = None):
+    """Append the approval records as they arrive."""
+    return stream_table(spark, base_dir, "approvals", max_files).writeStream.format("parquet").option("path", f"{root}/records").option(
+        "checkpointLocation", f"{root}/_checkpoint_records")
+
+
+def outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return read_written(spark, f"{root}/outcomes", OUTCOME_SCHEMA)
+
+
+def settle(spark: SparkSession, root: str, as_of: dt.datetime = END_OF_TIME, policy: Policy = DEFAULT_POLICY) -> None:
+    """Commit the outcome of every quote that is final at ``as_of``.
+
+    A valid human decision is final, and so is any outcome once the deadline has passed. Quotes that have
+    an outcome are skipped, so a settling that was cut short is completed by the next one.
+    """
+    requests = read_written(spark, f"{root}/requests", REQUEST_SCHEMA)
+    records = read_written(spark, f"{root}/records", TABLES["approvals"])
+    deadline = F.col("received_at") + F.make_interval(hours=F.lit(policy.approval_window_hours))
+    waiting = gate.queued_requests(requests).withColumn("approval_deadline", deadline).join(
+        outcomes(spark, root).select("rfq_id"), "rfq_id", "left_anti")
+    resolved = gate.resolve_approvals(waiting, records, as_of)
+    final = F.col("outcome").isin(gate.APPROVED, gate.REJECTED) | (F.lit(as_of).cast("timestamp") > F.col("approval_deadline"))
+    resolved.join(waiting.select("rfq_id", "approval_deadline"), "rfq_id").where(final).select(
+        "rfq_id", "decision_code", "outcome", "deciding_approval_id").write.mode("append").parquet(f"{root}/outcomes")
+
+
+def approval_stream_outcomes(spark: SparkSession, base_dir: str, root: str | None = None, max_files: int | None = None,
+                             as_of: dt.datetime = END_OF_TIME) -> DataFrame:
+    """Take in everything that arrived since the last run, then settle what is final at ``as_of``.
+
+    A live gate runs this on a schedule with the current time. The default replays history: time has then
+    passed every deadline, and each queued quote has its outcome.
     """
-    products = read_table(spark, base_dir, "products")
-    drafts = gate.accepted_drafts(draft_verdict_rows(read_table(spark, base_dir, "generations")))
-
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        tag = f"{epoch_id:012d}-queue"
-        if sinks.is_committed(spark, root, tag):
-            return
-        stored = sinks.read_all_versions(spark, root, "request_ledger", LEDGER_SCHEMA)
-        intake = decide_inbox(batch, products, stored)
-        queued = gate.approval_queue(batch, intake.decisions, intake.identities, intake.decided, drafts)
-        sinks.publish(spark, root, {"queue": queued,
-                                    "request_ledger": new_ledger_rows(batch, intake.classes, intake.decisions, stored)},
-                      tag=tag)
-        sinks.compact(spark, root, "request_ledger", LEDGER_SCHEMA)
-
-    return stream_table(spark, base_dir, "rfq_inbox", max_files).writeStream.foreachBatch(process).option(
-        "checkpointLocation", f"{root}/_checkpoint_queue")
-
-
-def current_queue(spark: SparkSession, root: str) -> DataFrame:
-    """Every queued quote received so far."""
-    queue = sinks.read_all_versions(spark, root, "queue", QUEUE_SCHEMA)
-    return queue if queue is not None else spark.createDataFrame([], QUEUE_SCHEMA)
-
-
-def approval_stream(spark: SparkSession, base_dir: str, root: str,
-                    lateness: dt.timedelta = dt.timedelta(hours=1), max_files: int | None = None):
-    """Stream approval records; each micro-batch stores its records and commits the outcomes
-    made final by the event-time watermark (latest record time minus ``lateness``) for the
-    quotes queued so far."""
-
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        tag = f"{epoch_id:012d}"
-        if sinks.is_committed(spark, root, f"{tag}-outcomes"):
-            return
-        if not sinks.is_committed(spark, root, f"{tag}-records"):
-            sinks.publish(spark, root, {"approval_records": batch}, tag=f"{tag}-records")
-            sinks.compact(spark, root, "approval_records", TABLES["approvals"])
-            sinks.compact(spark, root, "outcomes", OUTCOME_SCHEMA)
-        records = sinks.read_all_versions(spark, root, "approval_records", TABLES["approvals"])
-        latest = records.agg(F.max(F.greatest("created_at", "decided_at"))).first()[0]  # one scalar
-        if latest is not None:
-            _commit_final(spark, root, current_queue(spark, root), latest - lateness, f"{tag}-outcomes",
-                          closing=False)
-
-    return stream_table(spark, base_dir, "approvals", max_files).writeStream.foreachBatch(process).option(
-        "checkpointLocation", f"{root}/_checkpoint")
-
-
-def close_gate(spark: SparkSession, root: str) -> None:
-    """Advance event time past every deadline and decision and commit all remaining quotes."""
-    queue = current_queue(spark, root)
-    records = sinks.read_all_versions(spark, root, "approval_records", TABLES["approvals"])
-    horizon = queue.select(F.max("approval_deadline").alias("t"))
-    if records is not None:
-        horizon = horizon.unionByName(records.select(F.max(F.greatest("created_at", "decided_at", "approval_expires_at")).alias("t")))
-    latest = horizon.agg(F.max("t")).first()[0]  # one scalar
-    as_of = (latest or dt.datetime(1970, 1, 1)) + dt.timedelta(seconds=1)
-    _commit_final(spark, root, queue, as_of, "close", closing=True)
-
-
-def approval_stream_outcomes(spark: SparkSession, base_dir: str, root: str | None = None,
-                             max_files: int | None = None) -> DataFrame:
-    """Stream the inbox into the queue and the approval records into the gate (both resuming
-    from saved progress), then close the gate past every deadline; returns the committed
-    outcomes."""
     root = root or source_scoped_dir(spark, "approval_stream", base_dir)
-    queue_stream(spark, base_dir, root, max_files).trigger(availableNow=True).start().awaitTermination()
-    approval_stream(spark, base_dir, root, max_files=max_files).trigger(availableNow=True).start().awaitTermination()
-    close_gate(spark, root)
-    return sinks.read_all_versions(spark, root, "outcomes", OUTCOME_SCHEMA).distinct()
+    for stream in (request_stream, record_stream):
+        stream(spark, base_dir, root, max_files).trigger(availableNow=True).start().awaitTermination()
+    settle(spark, root, as_of)
+    return outcomes(spark, root)

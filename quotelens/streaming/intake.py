@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelens.plans.intake import LEDGER_SCHEMA, decide_inbox, new_ledger_rows
+from quotelens.operators import rfq
+from quotelens.plans.intake import compact_ledger, decide_batch
 from quotelens.policy import DEFAULT_POLICY, Policy
 from quotelens.session import source_scoped_dir
 from quotelens.sources import sinks
@@ -16,18 +17,17 @@ DECISION_SCHEMA = ("message_id bigint, rfq_id string, payload_hash string, dupli
 COUNT_SCHEMA = "window_start timestamp, decision_code string, messages bigint, new_rfqs bigint"
 
 
-def hourly_counts(decisions: DataFrame, inbox: DataFrame) -> DataFrame:
+def hourly_counts(decisions: DataFrame) -> DataFrame:
     """Messages and new RFQs per one-hour tumbling window of send time and decision code."""
     return (
-        decisions.join(inbox.select("message_id", "sent_at"), "message_id")
-        .where(F.col("sent_at").isNotNull())
+        decisions.where(F.col("sent_at").isNotNull())
         .groupBy(F.window("sent_at", "1 hour").start.alias("window_start"), "decision_code")
         .agg(F.count(F.lit(1)).alias("messages"),
              F.count(F.when(F.col("duplicate_class") == "NEW", 1)).alias("new_rfqs"))
     )
 
 
-def intake_stream(spark: SparkSession, base_dir: str, root: str, max_files: int | None = 1,
+def intake_stream(spark: SparkSession, base_dir: str, root: str, max_files: int | None = None,
                   policy: Policy = DEFAULT_POLICY):
     """Start the intake stream: the inbox arrives in order, products are static.
 
@@ -43,17 +43,16 @@ def intake_stream(spark: SparkSession, base_dir: str, root: str, max_files: int
         tag = f"{epoch_id:012d}"
         if sinks.is_committed(spark, root, tag):
             return
-        stored = sinks.read_all_versions(spark, root, "request_ledger", LEDGER_SCHEMA)
-        decisions, classes, *_ = decide_inbox(batch, products, stored, policy)
-        ledger_rows = new_ledger_rows(batch, classes, decisions, stored, policy)
-        counts = hourly_counts(decisions, batch)
+        intake = decide_batch(spark, root, batch, products, policy, keep=("sent_at",))
+        decisions = rfq.batch_decisions(intake.classified)
+        counts = hourly_counts(intake.classified.withColumn("decision_code", rfq.final_code()))
         previous = sinks.read_current(spark, root, "hourly_counts", COUNT_SCHEMA)
         if previous is not None:
             counts = previous.unionByName(counts).groupBy("window_start", "decision_code").agg(
                 F.sum("messages").cast("bigint").alias("messages"), F.sum("new_rfqs").cast("bigint").alias("new_rfqs"))
-        sinks.publish(spark, root, {"decisions": decisions, "request_ledger": ledger_rows,
-                                    "hourly_counts": counts.coalesce(1)}, tag=tag)
-        sinks.compact(spark, root, "request_ledger", LEDGER_SCHEMA)
+        sinks.publish(spark, root, {"decisions": decisions, "request_ledger": intake.ledger_rows,
+                                    "hourly_counts": counts.coalesce(1)}, partition_by={"request_ledger": ("bucket",)}, tag=tag)
+        compact_ledger(spark, root)
         sinks.compact(spark, root, "decisions", DECISION_SCHEMA)
 
     return (inbox_stream.writeStream.foreachBatch(process)

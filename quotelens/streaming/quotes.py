@@ -10,7 +10,7 @@ from quotelens.sources import sinks
 from quotelens.sources.tables import read_table, stream_table
 
 
-def summary_stream(spark: SparkSession, base_dir: str, root: str, max_files: int | None = 1):
+def summary_stream(spark: SparkSession, base_dir: str, root: str, max_files: int | None = None):
     """Start the streaming summary: quotes stream, products static, complete-mode aggregate.
 
     The aggregation state holds one row per (month, method, band, category), bounded by the

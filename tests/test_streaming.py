@@ -102,7 +102,7 @@ def test_rfq_stream_over_many_batches_and_a_restart(spark, small_dir, tmp_path):
     assert len(sinks.live_versions(spark, root, "decisions")) == 4
     batch = intake.rfq_batch_decisions(spark, small_dir, str(tmp_path / "batch"))
     assert _same(streamed, batch)
-    ledger = sinks.read_all_versions(spark, root, "request_ledger", intake.LEDGER_SCHEMA)
+    ledger = sinks.read_all_versions(spark, root, "request_ledger", intake.LEDGER_SCHEMA, partitioned=True)
     assert ledger.count() == ledger.select("rfq_id").distinct().count()
 
 
@@ -121,15 +121,47 @@ def test_quote_summary_stream_over_many_batches(spark, small_dir, tmp_path):
     assert_frames_close(streamed.select(*batch.columns), batch)
 
 
-def test_approval_stream_over_many_batches(spark, small_dir, tmp_path):
-    data = tmp_path / "data"
-    data.mkdir()
-    _link_tables(small_dir, str(data), ["products", "rfq_inbox", "generations"])
-    _split_table(small_dir, str(data), "approvals", ["created_at", "approval_id"], 3)
-    root = str(tmp_path / "ap")
-    streamed = approval_stream.approval_stream_outcomes(spark, str(data), root, max_files=1)
-    from quotelens.sources import sinks
+def test_approval_gate_takes_files_in_any_order(spark, small_dir, tmp_path):
+    """Newest records and deliveries first, one file at a time, stopped halfway and settled in between."""
+    import os
+    import shutil
 
-    assert len(sinks.live_versions(spark, root, "approval_records")) == 3
-    batch = approval.approval_resolution(spark, small_dir, dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc))
+    staged, data = tmp_path / "staged", tmp_path / "data"
+    staged.mkdir()
+    data.mkdir()
+    _link_tables(small_dir, str(data), ["products", "generations"])
+    parts = {name: _split_table(small_dir, str(staged), name, order, 4)[::-1]
+             for name, order in (("approvals", ["created_at"]), ("rfq_inbox", ["received_at"]))}
+    root = str(tmp_path / "gate")
+    for first, last, as_of in ((0, 2, dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)), (2, 4, approval_stream.END_OF_TIME)):
+        for name, paths in parts.items():
+            (data / f"{name}.parquet").mkdir(exist_ok=True)
+            for path in paths[first:last]:
+                shutil.copy(path, data / f"{name}.parquet" / os.path.basename(path))
+        streamed = approval_stream.approval_stream_outcomes(spark, str(data), root, max_files=1, as_of=as_of)
+    batch = approval.approval_resolution(spark, small_dir, approval_stream.END_OF_TIME)
     assert _same(streamed, batch)
+    again = approval_stream.approval_stream_outcomes(spark, str(data), root)
+    assert _same(again, batch)
+
+
+def test_gate_settles_only_what_is_final(spark, small_dir, tmp_path):
+    root, as_of = str(tmp_path / "gate"), dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+    early = approval_stream.approval_stream_outcomes(spark, small_dir, root, as_of=as_of)
+    assert not early.isEmpty() and early.where("outcome = 'PENDING_HUMAN_APPROVAL'").isEmpty()
+    assert early.exceptAll(approval.approval_resolution(spark, small_dir, as_of)).isEmpty()
+    late = approval_stream.approval_stream_outcomes(spark, small_dir, root)
+    assert _same(late, approval.approval_resolution(spark, small_dir, approval_stream.END_OF_TIME))
+
+
+def test_intake_reads_only_the_ledger_partitions_it_needs(spark, small_dir, tmp_path):
+    from tests.test_plans import plan_text
+
+    root = str(tmp_path / "intake")
+    intake.rfq_batch_decisions(spark, small_dir, root)
+    inbox = spark.read.parquet(f"{small_dir}/rfq_inbox.parquet")
+    request = spark.createDataFrame([(True, intake.request_ledger(spark, small_dir, root).first().rfq_id)], "is_valid boolean, rfq_id string")
+    stored = intake.stored_requests(spark, root, request)
+    [partitions] = [line for line in plan_text(stored).splitlines() if line.startswith("PartitionFilters")]
+    assert "bucket" in partitions and len(stored.inputFiles()) >= 1
+    assert stored.select("bucket").distinct().count() == 1 and not inbox.isEmpty()

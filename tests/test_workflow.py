@@ -180,39 +180,60 @@ def test_policy_conflict_cases(spark):
             assert got[g][flag]
 
 
-def test_revalidation_fails_closed_on_drift(spark, small_dir):
-    queue = approval.approval_queue(spark, small_dir)
-    first = queue.select("rfq_id", "quote_id", "payload_hash", "calculation_version").first()
-    records = spark.createDataFrame(
-        [("a1", first.rfq_id, first.quote_id, first.payload_hash, first.calculation_version),
-         ("a2", first.rfq_id, first.quote_id, "0" * 64, first.calculation_version),
-         ("a3", first.rfq_id, first.quote_id, first.payload_hash, "phase2-calc-v1"),
-         ("a4", "RFQ-0000-00000", "Q-x", "0" * 64, first.calculation_version)],
-        "approval_id string, rfq_id string, quote_id string, payload_hash string, calculation_version string")
-    stored = queue.select("rfq_id", F.col("proposed_quote_price_usd").cast("decimal(38,9)"), F.col("realized_gross_margin_pct").cast("decimal(38,9)"),
-                          "decision_code", F.current_timestamp().alias("calculated_at"))
-    got = {r.approval_id: r.revalidation_status for r in gate.revalidate_quotes(records, queue, stored).collect()}
-    assert got == {"a1": "PASS", "a2": "FAILED_CLOSED", "a3": "FAILED_CLOSED", "a4": "FAILED_CLOSED"}
-
-
-def test_revalidation_after_a_change_of_product_cost(spark, small_dir, tmp_path):
+def test_revalidation_before_approval(spark, small_dir, tmp_path):
+    root = str(tmp_path / "calculations")
+    fresh = approval.quote_revalidation(spark, small_dir, root)
+    queue = {r.rfq_id: r for r in approval.approval_queue(spark, small_dir).collect()}
+    seen = {r["rfq_id"] for r in pq.read_table(f"{small_dir}/approvals.parquet").to_pylist()}
+    rows = fresh.collect()
+    assert {r.rfq_id for r in rows} == set(queue) | seen
+    for r in rows:
+        if r.rfq_id not in queue:
+            assert r.drift_reasons == ["NO_STORED_CALCULATION"]
+            continue
+        expected = [] if r.approval_id is None else [reason for drift, reason in (
+            (r.payload_hash != queue[r.rfq_id].payload_hash, "PAYLOAD_HASH_DRIFT"),
+            (r.calculation_version != queue[r.rfq_id].calculation_version, "CALCULATION_VERSION_DRIFT")) if drift]
+        assert r.drift_reasons == expected and (r.revalidation_status == "PASS") == (not expected)
+        assert r.stored_price_usd == r.recomputed_price_usd == queue[r.rfq_id].proposed_quote_price_usd
+    assert any(r.revalidation_status == "PASS" and r.approval_id for r in rows)
+
+    # Nothing is approved or committed yet; a dearer part of the catalog fails its quotes, and only them.
+    products = spark.read.parquet(f"{small_dir}/products.parquet")
+    calculations = approval.queue_calculations(spark, gate.queued_requests(approval.decided_requests(spark, small_dir)), root)
+    assert calculations.count() == len(queue)
+    [dear] = calculations.groupBy("product_id").count().orderBy(F.desc("count")).limit(1).collect()
+    changed = products.withColumn("raw_material_cost_usd", F.when(F.col("product_id") == dear.product_id, F.col("raw_material_cost_usd") * 2 + 1)
+                                  .otherwise(F.col("raw_material_cost_usd")))
+    no_records = spark.read.parquet(f"{small_dir}/approvals.parquet").limit(0)
+    found = gate.revalidate_quotes(no_records, calculations, changed).join(calculations.select("rfq_id", "product_id"), "rfq_id").collect()
+    assert len(found) == len(queue)
+    for r in found:
+        assert (r.revalidation_status == "FAILED_CLOSED") == ("PRICE_DRIFT" in r.drift_reasons) == (r.product_id == dear.product_id)
+    gone = gate.revalidate_quotes(no_records, calculations, products.where(F.col("product_id") != dear.product_id))
+    assert gone.where("array_contains(drift_reasons, 'DECISION_DRIFT')").count() == dear["count"]
+
+
+def test_approved_quotes_after_a_cost_change(spark, small_dir, tmp_path):
     root = str(tmp_path / "ledgers")
-    before = approval.quote_revalidation(spark, small_dir, root)
-    assert before.where("revalidation_status = 'PASS' or not array_contains(drift_reasons, 'NO_STORED_CALCULATION')").isEmpty()
-    approval.decision_commit(spark, small_dir, root)
-    inbox, products, generations = approval._inputs(spark, small_dir)
-    approvals, stored = spark.read.parquet(f"{small_dir}/approvals.parquet"), approval.stored_calculations(spark, small_dir, root)
-    committed = stored.select("rfq_id")
-
-    def statuses(master):
-        checked = gate.revalidate_quotes(approvals, approval.build_queue(inbox, master, generations), stored)
-        return checked.join(committed, "rfq_id", "left_semi").select("revalidation_status", "drift_reasons").collect()
-
-    same = statuses(products)
-    assert any(r.revalidation_status == "PASS" for r in same)
-    assert not any({"PRICE_DRIFT", "MARGIN_DRIFT", "DECISION_DRIFT"} & set(r.drift_reasons) for r in same)
-    dearer = statuses(products.withColumn("raw_material_cost_usd", F.col("raw_material_cost_usd") * 2 + 1))
-    assert len(dearer) == len(same) and not any(r.revalidation_status == "PASS" for r in dearer)
+    products = spark.read.parquet(f"{small_dir}/products.parquet")
+    assert approval.approved_quote_drift(spark, small_dir, products, root).isEmpty()
+    material = "Titanium Ti-6Al-4V"
+    master = {p["product_id"]: p for p in pq.read_table(f"{small_dir}/products.parquet").to_pylist()}
+    approved = {r.rfq_id for r in approval.approval_resolution(spark, small_dir).where("outcome = 'APPROVED_BY_HUMAN'").collect()}
+    firsts = {r.rfq_id: r for r in gate.queued_requests(approval.decided_requests(spark, small_dir)).collect()}
+    expected = {}
+    for rfq_id in approved:
+        q, p = firsts[rfq_id], master[firsts[rfq_id].product_id]
+        cost = p["raw_material_cost_usd"] * (1.1 if p["base_material"] == material else 1)
+        total = (cost * (1 + q.spot_material_surcharge_pct) + p["estimated_labor_hours"] * p["labor_rate_hourly_usd"]) * q.requested_quantity
+        margin = (q.proposed_quote_price_usd - total) / q.proposed_quote_price_usd
+        if margin < p["cfo_target_gross_margin_pct"] - 1e-6:
+            expected[rfq_id] = (round(total, 4), round(margin, 9))
+    dearer = products.withColumn("raw_material_cost_usd", F.col("raw_material_cost_usd") * F.when(F.col("base_material") == material, 1.1).otherwise(1.0))
+    found = approval.approved_quote_drift(spark, small_dir, dearer, root).collect()
+    assert {r.rfq_id: (round(r.current_total_cost_usd, 4), round(r.current_margin_pct, 9)) for r in found} == expected
+    assert expected and all(r.current_minimum_price_usd > r.approved_price_usd and r.stored_total_cost_usd < r.current_total_cost_usd for r in found)
 
 
 def test_final_states_are_consistent(spark, small_dir):
