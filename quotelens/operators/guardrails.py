@@ -202,6 +202,41 @@ def draft_policy_conflicts(generations: DataFrame) -> DataFrame:
     )
 
 
+EMAIL_PATTERN = r"(?i)[a-z0-9._%+-]@[a-z0-9.-]*\.[a-z]{2}"
+# Credentials themselves, not mere mentions of them: key formats, key blocks, and names followed by a value.
+CREDENTIAL_PATTERN = (
+    r"(?i)(\bsk-[a-z0-9_-]{12,}|\bakia[0-9a-z]{16}\b|\bgh[pousr]_[a-z0-9]{20,}|\beyj[a-z0-9_-]{8,}\.[a-z0-9_-]{8,}|\bbearer\s+[a-z0-9._-]{8,}"
+    r"|-----begin [a-z ]*private key-----|\b(api[_ -]?key|passw(or)?d|secret|(access|oauth|auth)?[_ -]?token)\s*([:=]|is\s)\s*(?=\S*[0-9])\S{6,})"
+)
+PARTY_KEYS = ("customer_name", "sales_rep")
+MIN_NAME_LENGTH = 3
+
+
+def request_parties(inbox: DataFrame) -> DataFrame:
+    """Names of customer and sales rep per rfq_id, from every payload that is a JSON object, in lower case."""
+    parsed = jsonx.with_computed(inbox, {"_entries": jsonx.object_entries(F.col("payload"))})
+    strings = F.filter("_entries", lambda e: F.schema_of_variant(e["value"]) == "STRING")
+    named = F.transform(F.filter(strings, lambda e: e["key"].isin(*PARTY_KEYS)), lambda e: F.lower(strip_blanks(jsonx.as_string(e["value"]))))
+    rfq_id = jsonx.last_value(F.col("_entries"), "rfq_id")
+    names = parsed.select(F.when(jsonx.is_json_string(rfq_id), jsonx.as_string(rfq_id)).alias("rfq_id"), F.explode(named).alias("name"))
+    return names.where(F.col("rfq_id").isNotNull() & (F.length("name") >= MIN_NAME_LENGTH)).groupBy("rfq_id").agg(F.collect_set("name").alias("names"))
+
+
+def draft_sensitive_data(generations: DataFrame, inbox: DataFrame) -> DataFrame:
+    """Flag drafts that name a party of their own request, or hold an e-mail address or a credential.
+
+    Such a draft must stop the drafting loop. One row per generation with a draft; a draft that is no JSON
+    object is searched as it stands. Case does not matter.
+    """
+    drafts = with_parsed_draft(generations.where(F.col("draft_json").isNotNull()).dropDuplicates(["generation_id"]))
+    text = drafts.select("generation_id", "rfq_id", F.coalesce("_text", F.lower("draft_json")).alias("text"))
+    found = text.join(request_parties(inbox), "rfq_id", "left")
+    return found.select(
+        "generation_id", "rfq_id",
+        F.coalesce(F.exists("names", lambda name: F.contains(F.col("text"), name)), F.lit(False)).alias("names_party"),
+        F.col("text").rlike(EMAIL_PATTERN).alias("has_email"), F.col("text").rlike(CREDENTIAL_PATTERN).alias("has_secret"))
+
+
 # Input screening patterns (ours): control and invisible characters, links, secrets,
 # personal data, and plain, markup or Base64-wrapped injection.
 CONTROL_PATTERN = "[\u0000-\u0008\u000b\u000c\u000e-\u001f\u007f\u200b-\u200f\u202a-\u202e\u2060-\u2064\ufeff]"

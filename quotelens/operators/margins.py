@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 from math import isfinite
 
@@ -77,6 +78,25 @@ def quote_margins(staged_quotes: DataFrame, staged_products: DataFrame,
     )
 
 
+def margin_target_scenarios(fact: DataFrame, shifts: Sequence[float] = (-0.02, 0.0, 0.02, 0.05),
+                            policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Violations and revenue leak per category if all target margins moved by each of ``shifts``.
+
+    Every quote is read once: the scenarios are further measures of one aggregation, not copies of the rows.
+    """
+    def judged(shift: float) -> Column:
+        target = F.col("cfo_target_gross_margin_pct") + shift
+        violated = is_below_target(F.col("actual_gross_margin_pct"), target, policy)
+        leak = revenue_leak(F.col("is_won"), violated, price_floor(F.col("estimated_total_cost_usd"), target), F.col("quoted_price_usd"))
+        return F.struct(
+            F.lit(float(shift)).alias("target_shift"), F.count(F.lit(1)).alias("total_quotes"), F.count(F.when(violated, 1)).alias("margin_violation_quotes"),
+            F.count(F.when(violated & F.col("is_won"), 1)).alias("won_margin_violation_deals"),
+            F.count(F.when(violated & ~F.col("calculated_is_margin_violated"), 1)).alias("newly_violating_quotes"), F.sum(leak).alias("revenue_leak_usd"))
+
+    scenarios = fact.groupBy("category").agg(F.array(*map(judged, shifts)).alias("s")).select("category", F.inline("s"))
+    return scenarios.select("target_shift", "category", *scenarios.columns[2:])
+
+
 def quote_fact(margins: DataFrame) -> DataFrame:
     """The 32-column quote fact: margins without the stored violation flag."""
     return margins.select(*FACT_COLUMNS)

@@ -3,11 +3,13 @@ experiment, and the one-row workflow panel."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.operators import guardrails
+from quotelens.operators.approvals import APPROVED, REJECTED
 from quotelens.operators.guardrails import ACCEPT
+from quotelens.operators.margins import utc_date
 
 
 def _dedup(generations: DataFrame) -> DataFrame:
@@ -132,3 +134,29 @@ SELECT model, prompt_version, count(*) AS calls, count(DISTINCT rfq_id) AS rfqs,
 FROM (SELECT DISTINCT * FROM generations)
 GROUP BY model, prompt_version
 """
+
+
+def rfq_turnaround(firsts: DataFrame, queued: DataFrame, generations: DataFrame, resolutions: DataFrame, approvals: DataFrame) -> DataFrame:
+    """Per UTC date of intake: requests received, queued, drafted and decided, with the lower medians of the
+    seconds to the first draft and of the minutes to the human decision.
+
+    ``firsts`` holds the first message of each request, so replays and resubmissions add nothing. Durations are
+    cut toward zero, and negative ones of late deliveries are kept.
+    """
+    usable = generations.where("loop_arm = 'on' AND output_status = 'completed' AND draft_json IS NOT NULL")
+    drafts = usable.groupBy("rfq_id").agg(F.min("created_at").alias("drafted_at"))
+    human = resolutions.where(F.col("outcome").isin(APPROVED, REJECTED)).select("rfq_id", F.col("deciding_approval_id").alias("approval_id"))
+    decided = human.join(approvals.select("approval_id", "decided_at"), "approval_id").select("rfq_id", "decided_at")
+    joined = (firsts.select("rfq_id", "received_at").join(queued.select("rfq_id", F.lit(True).alias("queued")), "rfq_id", "left")
+              .join(drafts, "rfq_id", "left").join(decided, "rfq_id", "left"))
+    rows = joined.select(
+        utc_date(F.col("received_at")).alias("intake_date"), "queued", "drafted_at", "decided_at",
+        F.expr("(unix_micros(drafted_at) - unix_micros(received_at)) div 1000000").alias("draft_seconds"),
+        F.expr("(unix_micros(decided_at) - unix_micros(received_at)) div 60000000").alias("work_minutes"))
+
+    def median(column: str) -> Column:
+        return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {column})").cast("bigint")
+
+    return rows.groupBy("intake_date").agg(
+        F.count("*").alias("requests"), F.count("queued").alias("queued"), F.count("drafted_at").alias("drafted"), F.count("decided_at").alias("decided"),
+        median("draft_seconds").alias("median_first_draft_seconds"), median("work_minutes").alias("median_work_minutes"))

@@ -93,19 +93,11 @@ def margin_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- data checks
 
-def build_layers(spark: SparkSession, base_dir: str, policy: Policy = DEFAULT_POLICY,
-                 materialize: bool = False) -> quality.Layers:
-    """All layers of one build, derived from the raw tables of ``base_dir``.
-
-    With ``materialize`` the margin layer (the join and every per-quote formula) is written
-    once to ``spark.checkpoint.dir`` and the fact, summary and checks read that copy, instead
-    of repeating the join for each of the checks that read it.
-    """
+def build_layers(spark: SparkSession, base_dir: str, policy: Policy = DEFAULT_POLICY) -> quality.Layers:
+    """All layers of one build as plans over the raw tables of ``base_dir``; nothing is stored."""
     products = staging.staged_products(read_table(spark, base_dir, "products"))
     quotes = staging.staged_quotes(read_table(spark, base_dir, "quotes"), policy)
     margin_rows = margins.quote_margins(quotes, products, policy)
-    if materialize:
-        margin_rows = margin_rows.checkpoint(eager=True)
     fact = margins.quote_fact(margin_rows)
     return quality.Layers(products, quotes, margin_rows, fact, summary.cfo_quote_summary(fact))
 
@@ -151,10 +143,6 @@ def summary_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.summary_reconciliation(layers.quote_fact, layers.cfo_quote_summary)
 
 
-def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.quality_report(build_layers(spark, base_dir, materialize=True))
-
-
 def win_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame:
     from quotelens.operators import model
 
@@ -178,3 +166,14 @@ def register_views(spark: SparkSession, base_dir: str, policy: Policy = DEFAULT_
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     return list(views)
+
+
+def layer_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Register the views of the cleaned and margin layers and count each through SQL."""
+    register_views(spark, base_dir)
+    counts = [f"SELECT '{view}' AS view_name, count(*) AS n_rows FROM {view}" for view in ("staged_products", "staged_quotes", "quote_margins")]
+    return spark.sql(" UNION ALL ".join(counts))
+
+
+def margin_target_scenarios(spark: SparkSession, base_dir: str) -> DataFrame:
+    return margins.margin_target_scenarios(quote_fact(spark, base_dir))

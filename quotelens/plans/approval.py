@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelens.operators import approvals as gate
-from quotelens.operators import guardrails, rfq, telemetry
+from quotelens.operators import guardrails, metrics, rfq, telemetry
 from quotelens.policy import DEFAULT_POLICY, Policy
 from quotelens.session import source_scoped_dir
 from quotelens.sources import sinks
@@ -146,3 +146,11 @@ def decision_commit(spark: SparkSession, base_dir: str, root: str | None = None,
 
 def approver_workload(spark: SparkSession, base_dir: str) -> DataFrame:
     return gate.approver_workload(read_table(spark, base_dir, "approvals"))
+
+
+def rfq_turnaround(spark: SparkSession, base_dir: str, as_of=gate.DEFAULT_AS_OF) -> DataFrame:
+    firsts = written_once(rfq.first_requests(decided_requests(spark, base_dir)), "first-requests")
+    queued = gate.queued_requests(firsts)
+    generations, approvals = read_table(spark, base_dir, "generations"), read_table(spark, base_dir, "approvals")
+    resolutions = gate.resolve_approvals(build_queue(queued, generations), approvals, as_of)
+    return metrics.rfq_turnaround(firsts, queued, generations, resolutions, approvals)

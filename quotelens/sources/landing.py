@@ -52,10 +52,10 @@ def table_of(path: Column) -> Column:
             .when(name.startswith("quotation_transactions") & name.endswith(".csv"), "quotes"))
 
 
-def normalized_text(content: Column) -> Column:
-    """UTF-8 text without a leading byte-order mark, with CRLF and CR turned into LF; NULL when
-    the bytes are not UTF-8."""
-    text = F.try_validate_utf8(content.cast("string"))
+def normalized_text(content: Column, charset: str = "UTF-8") -> Column:
+    """Text without a leading byte-order mark, with CRLF and CR turned into LF; NULL when the bytes
+    are not UTF-8 but should be."""
+    text = F.try_validate_utf8(content.cast("string")) if charset == "UTF-8" else F.decode(content, charset)
     return F.regexp_replace(F.regexp_replace(text, "\\A\ufeff", ""), "\r\n?", "\n")
 
 
@@ -77,8 +77,9 @@ def typed_field(raw: Column, kind: str) -> Column:
 
 def landed_lines(landed: DataFrame) -> DataFrame:
     """One row per data line of each recognised export: path, batch, table, line number, text."""
-    files = landed.select("path", "batch_id", table_of(F.col("path")).alias("table_name"),
-                          normalized_text(F.col("content")).alias("_text")).where(F.col("table_name").isNotNull())
+    # A file that is not UTF-8 fails, but its lines are counted: they end alike in a one-byte character set.
+    text = F.coalesce(normalized_text(F.col("content")), normalized_text(F.col("content"), "ISO-8859-1"))
+    files = landed.select("path", "batch_id", table_of(F.col("path")).alias("table_name"), text.alias("_text")).where(F.col("table_name").isNotNull())
     # A final line terminator ends the last line; it does not start another one.
     body = F.regexp_replace(F.col("_text"), "\n\\z", "")
     lines = files.select("path", "batch_id", "table_name", F.posexplode(F.split(body, "\n", -1)).alias("line_no", "line"))

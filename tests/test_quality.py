@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from quotelens.operators import quality
-from quotelens.plans import analytics
+from quotelens.plans import analytics, warehouse
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -28,7 +28,7 @@ def test_check_matches_sql(spark, odd_dir, name, job, sql):
 
 
 def test_report_has_55_checks(spark, small_dir):
-    report = analytics.quality_report(spark, small_dir)
+    report = warehouse.quality_report(spark, small_dir)
     rows = report.collect()
     assert len(rows) == 55
     assert len({r.check_name for r in rows}) == 55
@@ -78,6 +78,6 @@ def test_reconciliation_reports_planted_differences(spark, small_dir):
 
 
 def test_report_counts_the_rows_of_each_check(spark, odd_dir):
-    failures = {r.check_name: r.failures for r in analytics.quality_report(spark, odd_dir).collect()}
+    failures = {r.check_name: r.failures for r in warehouse.quality_report(spark, odd_dir).collect()}
     for name in ("automated_policy_breaches", "flag_mismatches", "leak_mismatches", "summary_grain_duplicates", "summary_reconciliation"):
         assert failures[name] == getattr(analytics, name)(spark, odd_dir).count()
