@@ -1,7 +1,8 @@
 """Turns a raw document table into packed training sequences.
 
-Each stage takes and returns a DataFrame with the columns of ``documents``; the last one returns
-the packed pieces. Between stages the documents are written to the shared folder, so a stage is not
+Each stage takes and returns a DataFrame with the columns of ``documents`` and any others; the last one
+returns the packed pieces. Rows are judged one by one by doc_id and text, so repeated ids, null ids and
+texts of any length pass through; a null text counts as empty, and empty tables give empty results. Between stages the documents are written to the shared folder, so a stage is not
 repeated when an executor is lost later on.
 """
 
@@ -18,20 +19,25 @@ from quotelens.llm.quality_rules import judged_documents
 from quotelens.llm.tables import read_corpus, stored
 
 
+def _bundled(docs: DataFrame) -> DataFrame:
+    """doc_id, text, and all other columns in one named ``others``, so that no name of theirs can clash."""
+    return docs.select("doc_id", "text", F.struct(*(f"`{c}`" for c in docs.columns if c != "text")).alias("others"))
+
+
 def _with_text(found: DataFrame, docs: DataFrame, text: str) -> DataFrame:
-    """The columns of ``docs`` with another text and its length."""
+    """The columns of ``docs`` from their bundle, with another text and its length."""
     changed = {"text": F.col(text), "n_chars": F.char_length(text).cast("long")}
-    return found.select(*(changed[c].alias(c) if c in changed else F.col(f"`{c}`") for c in docs.columns))
+    return found.select(*(changed.get(c, F.col(f"others.`{c}`")).alias(c) for c in docs.columns))
 
 
 def clean(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Remove lines that fail the quality rules, and documents that the rules reject."""
-    return _with_text(judged_documents(docs).where("kept"), docs, "clean_text")
+    return _with_text(judged_documents(_bundled(docs)).where("kept"), docs, "clean_text")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one copy of each line that repeats across documents. Every document stays, even without text."""
-    return _with_text(without_repeated_lines(docs), docs, "kept_text")
+    return _with_text(without_repeated_lines(_bundled(docs)), docs, "kept_text")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -43,9 +49,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Remove documents that repeat benchmark items."""
     found = contamination(docs, read_corpus(spark, base_dir, "benchmark")).where("contaminated")
-    found = found.select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"))
-    same = docs["doc_id"].eqNullSafe(F.col("_doc_id")) & (F.xxhash64(docs["text"]) == F.col("_text_hash"))
-    return docs.join(found, same, "left_anti")
+    found = found.select(F.col("doc_id").alias("found_id"), "text_hash")
+    rows = docs.select(F.struct(*(f"`{c}`" for c in docs.columns)).alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("found_id")) & (F.xxhash64("row.text") == F.col("text_hash"))
+    return rows.join(found, same, "left_anti").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

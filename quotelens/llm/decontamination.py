@@ -5,7 +5,8 @@ Such a window holds all of its shingles, so it is enough to look for its rarest
 the whole corpus. Documents give up a row only where one of those rare shingles may occur, with the
 words around it; position and length bounds and a comparison of the words decide the rest.
 
-Which shingles matter is told to the tasks by a bitmap of fixed size, whatever the number of items.
+Which shingles matter is told to the tasks by a bitmap, sized by their number up to a fixed limit. Beyond
+that limit it lets more other shingles pass, which the joins then drop.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from quotelens.llm.words import ALPHANUMERIC, hashed_words, shingle_hashes, text
 
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 3  # windows of fewer words are one shingle
-BITMAP_BITS = 24
+BITMAP_BITS = (24, 28)  # logarithm of the bitmap's size in bits: 2 to 32 MB
+BITS_PER_SHINGLE = 32
 CONTAMINATED_SHARE = 20  # contaminated from 1/20 of the words on
 
 _PLAIN = bytes(int(v - 1) if v else 32 for v in ALPHANUMERIC.tolist())
@@ -57,10 +59,12 @@ def _item_windows(items: DataFrame, window_words: int) -> DataFrame:
 
 
 def _bitmap(hashes: DataFrame) -> bytes:
-    """The leading bits of the ``hash`` column as a bitmap of 2**24 bits (2 MB)."""
-    place = F.shiftrightunsigned("hash", 64 - BITMAP_BITS)
+    """The leading bits of the ``hash`` column as a bitmap, at most one in 32 of them set unless it has its full size."""
+    low, high = BITMAP_BITS
+    size = min(high, max(low, (BITS_PER_SHINGLE * hashes.count()).bit_length()))
+    place = F.shiftrightunsigned("hash", 64 - size)
     rows = hashes.groupBy(F.floor(place / _BUCKET).alias("bucket")).agg(F.bitmap_construct_agg(place % _BUCKET).alias("bits")).collect()
-    bitmap = bytearray(1 << BITMAP_BITS - 3)
+    bitmap = bytearray(1 << size - 3)
     for r in rows:
         at = r["bucket"] * _BUCKET // 8
         bitmap[at : at + _BUCKET // 8] = r["bits"]
@@ -70,7 +74,8 @@ def _bitmap(hashes: DataFrame) -> bytes:
 def _marked_shingles(words: np.ndarray, counts: np.ndarray, size: int, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Position, row and hash of the shingles within a row whose bit is set."""
     hashes = shingle_hashes(words, size)
-    at = np.flatnonzero(marked[hashes >> np.uint64(64 - BITMAP_BITS)])
+    place = (hashes >> np.uint64(62 - len(marked).bit_length())).view(np.int64)
+    at = np.flatnonzero(marked[place >> 3] >> (place & 7).astype(np.uint8) & 1)
     ends = np.cumsum(counts)
     row = np.searchsorted(ends, at, side="right")
     inside = at + size <= ends[row] if len(at) else np.zeros(0, bool)
@@ -81,7 +86,7 @@ def _shingle_counts(docs: DataFrame, bitmap: bytes, sizes: list[int]) -> DataFra
     """How often shingles marked in ``bitmap`` occur in ``docs``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked = np.unpackbits(np.frombuffer(bitmap, np.uint8), bitorder="little").view(bool)
+        marked = np.frombuffer(bitmap, np.uint8)
         for batch in batches:
             found = [np.zeros(0, np.int64)]
             for _, data, offsets in text_chunks(batch.column(0)):
@@ -99,7 +104,7 @@ def _sightings(docs: DataFrame, bitmap: bytes, sizes: list[int], window_words: i
     kind = pa.struct([("hash", pa.int64()), ("position", pa.int32()), ("before", pa.int32()), ("around", pa.string())])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked = np.unpackbits(np.frombuffer(bitmap, np.uint8), bitorder="little").view(bool)
+        marked = np.frombuffer(bitmap, np.uint8)
         for batch in batches:
             for first, data, offsets in text_chunks(batch.column(2)):
                 words, starts, ends, counts = hashed_words(data, offsets, ALPHANUMERIC)
@@ -136,11 +141,11 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_
     words = F.size(F.split("window", " "))
     sizes = [r[0] for r in windows.select(F.least(words, F.lit(SHINGLE_WORDS))).distinct().collect()]
     shingles = windows.select("window", F.posexplode("hashes").alias("place", "hash")).distinct()
-    counts = _shingle_counts(docs, _bitmap(shingles), sizes)
+    counts = _shingle_counts(docs, _bitmap(shingles.select("hash").distinct()), sizes)
     rarest = shingles.join(counts, "hash").groupBy("window").agg(F.min(F.struct("n", "hash", "place")).alias("rarest"))
     rarest = stored(rarest.select("window", "rarest.hash", "rarest.place"), "decontamination-prefixes")
 
-    seen = stored(_sightings(docs, _bitmap(rarest), sizes, window_words), "decontamination-sightings")
+    seen = stored(_sightings(docs, _bitmap(rarest.select("hash").distinct()), sizes, window_words), "decontamination-sightings")
     key = ["doc_id", "text_hash"]
     places = seen.select(*key, F.explode("found").alias("f")).select(*key, "f.*").join(rarest, "hash")
     around, wanted = F.split("around", " "), F.split("window", " ")

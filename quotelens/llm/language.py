@@ -14,14 +14,14 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelens.llm.tables import is_held_out, read_corpus
 from quotelens.llm.words import text_chunks
 
 FEATURES = 2048
-SAMPLE_PER_LANGUAGE = 300  # at most about twice as many labelled texts of a language are used
+SAMPLE_PER_LANGUAGE = 400  # labelled texts of a language that are used at most
 UNDETERMINED = "und"
 # Families of common languages; any other language is a family of its own.
 FAMILIES = {
@@ -111,20 +111,33 @@ class LanguageModel:
         return found, score
 
 
+def labelled_sample(labelled: DataFrame, per_language: int) -> DataFrame:
+    """doc_id, lang and text of at most ``per_language`` ids of each language.
+
+    They are drawn from ids alone and sent to the tasks that read the texts, so no text is shuffled.
+    """
+    labelled = labelled.where("doc_id is not null and lang is not null and text is not null").select("doc_id", "lang", "text")
+    ids, order = labelled.select("doc_id", "lang"), F.xxhash64("doc_id")
+    counts = ids.groupBy("lang").agg(F.count("*").alias("n"))
+    # First thinned out to about twice the number wanted, so that no language is ranked as a whole.
+    share = F.pmod(order, F.lit(1 << 40)) / float(1 << 40)
+    thinned = ids.join(F.broadcast(counts), "lang").where(share * F.col("n") < 2 * per_language + 20).select("doc_id", "lang").distinct()
+    ranked = thinned.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(order, "doc_id")))
+    return labelled.join(F.broadcast(ranked.where(F.col("place") <= per_language).select("doc_id", "lang")), ["doc_id", "lang"], "left_semi")
+
+
 def fit_language_model(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:
-    """Fit on a sample of ``labelled`` (text, lang) of bounded size per language; rows without either
-    are left out. None when nothing is labelled."""
-    labelled = labelled.select("text", "lang").where("lang is not null and text is not null")
-    counts = labelled.groupBy("lang").agg(F.count("*").alias("n"))
-    share = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
-    sample = labelled.join(counts, "lang").where(share * F.col("n") < sample_per_language * 1.5)
+    """Fit on a sample of ``labelled`` (doc_id, text, lang) of bounded size per language; rows without one of
+    them are left out. None when nothing is labelled."""
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data = [row.astype(np.float16).tobytes() for part in trigram_features(batch.column(1)) for row in part]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(data, pa.binary())], names=["lang", "x"])
+            data = [row.astype(np.float16).tobytes() for part in trigram_features(batch.column(2)) for row in part]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(data, pa.binary())], names=["doc_id", "lang", "x"])
 
-    rows = sample.select("lang", "text").mapInArrow(features, "lang string, x binary").collect()
+    id_type = labelled.schema["doc_id"].dataType.simpleString()
+    found = labelled_sample(labelled, sample_per_language).mapInArrow(features, f"doc_id {id_type}, lang string, x binary")
+    rows = found.groupBy("doc_id", "lang").agg(F.min("x").alias("x")).select("lang", "x").collect()  # one text of a repeated id
     if not rows:
         return None
     rows.sort()

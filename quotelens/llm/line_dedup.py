@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelens.llm.tables import ASCII_SPACE, ascii_lower, read_corpus, stored
+from quotelens.llm.tables import ASCII_SPACE, ascii_lower, other_columns, read_corpus, stored
 
 MIN_CHARS = 20
 MIN_DOCUMENTS = 3
@@ -74,7 +74,8 @@ def _line_keys(docs: DataFrame, min_chars: int) -> DataFrame:
 
 
 def without_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = MIN_CHARS, batches: int = BATCHES) -> DataFrame:
-    """``docs`` (doc_id long, text, any other columns) with ``kept_text``, ``n_lines`` and ``n_dropped``.
+    """``docs`` (doc_id long, text, any other columns) with ``kept_text``, ``n_lines`` and ``n_dropped``,
+    which replace columns of the same names.
 
     Lines are compared without white space at their ends and without ASCII case. One of at least
     ``min_chars`` characters that is in ``min_documents`` documents stays only in the document with
@@ -98,18 +99,18 @@ def without_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS,
     lines = lines.select("doc_id", "text_hash", "line", "k.*").join(stored(runs.repeated(), "repeated-lines"), _KEY)
     dropped = lines.where(~doc_id.eqNullSafe(F.col("keeper"))).groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("line")).alias("_dropped"))
     dropped = dropped.withColumnsRenamed({"doc_id": "_doc_id", "text_hash": "_text_hash"})
-    matches = docs["doc_id"].eqNullSafe(F.col("_doc_id")) & (F.xxhash64(docs["text"]) == F.col("_text_hash"))
-    found = docs.join(dropped, matches, "left")
+    rows = docs.select(F.struct(*other_columns(docs, "kept_text", "n_lines", "n_dropped")).alias("_own"))
+    matches = F.col("_own.doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("_own.text") == F.col("_text_hash"))
+    found = rows.join(dropped, matches, "left")
 
     # Between two dropped lines stands a stretch that is kept; each is copied once.
-    text = F.coalesce(docs["text"], F.lit(""))
-    split = found.select(*(docs[c] for c in docs.columns), F.split(text, "\n").alias("_lines"), "_dropped")
+    split = found.select("_own", F.split(F.coalesce("_own.text", F.lit("")), "\n").alias("_lines"), "_dropped")
     bounds = F.concat(F.array(F.lit(-1)), F.col("_dropped"), F.array(F.size("_lines")))
     stretches = F.zip_with(bounds, F.slice(bounds, 2, F.size(bounds) - 1), lambda a, b: F.struct(a.alias("after"), b.alias("until")))
     pieces = F.transform(F.filter(stretches, lambda s: s["until"] - s["after"] > 1), lambda s: F.slice("_lines", s["after"] + 2, s["until"] - s["after"] - 1))
     kept = F.when(F.col("_dropped").isNull(), F.array_join("_lines", "\n")).otherwise(F.array_join(F.flatten(pieces), "\n"))
     n_dropped = F.when(F.col("_dropped").isNull(), 0).otherwise(F.size("_dropped")).cast("long")
-    return split.select(*docs.columns, kept.alias("kept_text"), F.size("_lines").cast("long").alias("n_lines"), n_dropped.alias("n_dropped"))
+    return split.select("_own.*", kept.alias("kept_text"), F.size("_lines").cast("long").alias("n_lines"), n_dropped.alias("n_dropped"))
 
 
 def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:

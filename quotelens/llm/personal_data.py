@@ -11,7 +11,8 @@ counts from the score on at which nearly all others in a validation part were co
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,7 +40,9 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _WIDE_EMAIL = re.compile(r"[\w.%+-]{1,64}@[\w-]{1,64}(?:\.[\w-]{1,64})+")
 _WIDE_NUMBER = re.compile(r"(?<![\w.@])\(?[0-9](?:[ ()./_-]{0,2}[0-9]){6,18}(?![\w@])")
-_HINTS = tuple(re.compile(p, re.I) for p in (r"phone|tel|call|mobil|fax|\+$", r"card|visa|credit|master|amex", r"mail|contact|write"))
+# Parts of at most five digits, also with dots in brackets or between spaces.
+_WIDE_IP = re.compile(r"(?<![\w.])[0-9]{1,5}(?:(?: ?\[\.\] ?| ?\(\.\) ?| \. |\.)[0-9]{1,5}){3}(?![\w])")
+_HINTS = tuple(re.compile(p, re.I) for p in (r"phone|tel|call|mobil|fax", r"card|visa|credit|master|amex", r"mail|contact|write", r"\bip\b|address|server|host|from", r"version|release|section|v$"))
 
 
 def luhn(digits: str) -> bool:
@@ -77,6 +80,7 @@ def proposals(text: str) -> list[Span]:
     """Wider candidates, which may overlap each other and the strict spans."""
     found: list[Span] = [("email", *m.span()) for m in _WIDE_EMAIL.finditer(text)] if "@" in text else []
     if _DIGIT.search(text):
+        found += [("ip", *m.span()) for m in _WIDE_IP.finditer(text)]
         for m in _WIDE_NUMBER.finditer(text):
             digits = len(_DIGIT.findall(m[0]))
             found += [(kind, *m.span()) for kind, low, high in (("card", 12, 19), ("phone", 7, 15)) if low <= digits <= high]
@@ -91,13 +95,30 @@ def proposal_features(text: str, span: Span) -> list[float]:
     groups = re.findall("[0-9]+", own)
     return [
         float(KINDS.index(kind)), len(digits), len(groups), max(map(len, groups), default=0), min(map(len, groups), default=0), own.count("("),
-        own.count("."), len(own) - len(digits), float(kind == "card" and luhn(digits)), float(digits[:1] in ("3", "4", "5", "6")),
+        own.count("."), max((int(g[:9]) for g in groups), default=0), len(own) - len(digits), float(kind == "card" and luhn(digits)), float(digits[:1] in ("3", "4", "5", "6")),
         *(float(bool(h.search(before))) for h in _HINTS), len(_DIGIT.findall(before)), float(text[end : end + 1].isspace()),
     ]
 
 
-def _overlaps(span: Span, others: list[Span]) -> bool:
-    return any(span[1] < o[2] and o[1] < span[2] for o in others)
+class _Covered:
+    """Places covered by spans, kept in order so that an overlap is found by bisection."""
+
+    def __init__(self, spans: Iterable[Span] = ()):
+        self.starts: list[int] = []
+        self.ends: list[int] = []  # the furthest end up to each start
+        for _, start, end in sorted(spans, key=lambda s: s[1]):
+            self.starts.append(start)
+            self.ends.append(max(end, self.ends[-1]) if self.ends else end)
+
+    def overlap(self, span: Span) -> bool:
+        before = bisect_left(self.starts, span[2])
+        return before > 0 and self.ends[before - 1] > span[1]
+
+    def add(self, span: Span) -> None:
+        """Cover another span, which must not overlap any covered before."""
+        at = bisect_left(self.starts, span[1])
+        self.starts.insert(at, span[1])
+        self.ends.insert(at, span[2])
 
 
 @dataclass
@@ -107,33 +128,42 @@ class ProposalModel:
 
     def accepted(self, text: str, strict: list[Span]) -> list[Span]:
         """Proposals apart from the strict spans and each other that score high enough, best first."""
-        open_spans = [p for p in proposals(text) if not _overlaps(p, strict)]
+        covered = _Covered(strict)
+        open_spans = [p for p in proposals(text) if not covered.overlap(p)]
         if not open_spans:
             return []
         scores = self.trees.predict(np.array([proposal_features(text, p) for p in open_spans]))
-        chosen: list[Span] = []
+        chosen, taken = [], _Covered()
         for score, span in sorted(zip(scores.tolist(), open_spans), key=lambda s: (-s[0], s[1])):
-            if score >= self.thresholds[span[0]] and not _overlaps(span, chosen):
+            if score >= self.thresholds[span[0]] and not taken.overlap(span):
                 chosen.append(span)
+                taken.add(span)
         return chosen
 
 
 def fit_proposal_model(docs: DataFrame) -> ProposalModel | None:
-    """Fit on the proposals of a bounded sample of ``docs`` (text). None when they hold no examples of both kinds."""
-    share = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
+    """Fit on the proposals of a bounded sample of ``docs`` (doc_id, text), drawn by id. None when they hold no
+    examples of both kinds."""
+    drawn = F.xxhash64("doc_id")
+    share = F.pmod(drawn, F.lit(1 << 40)) / float(1 << 40)
     sample = docs.where(F.col("text").rlike("[0-9@]") & (share * F.lit(float(max(1, docs.count()))) < SAMPLE_DOCUMENTS))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, labels = [], []
-            for text in batch.column(0).to_pylist():
+            rows, labels, places = [], [], []
+            for drawn, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 strict = strict_spans(text)
-                for p in proposals(text):
+                confirmed = {kind: _Covered(s for s in strict if s[0] == kind) for kind in KINDS}
+                for place, p in enumerate(proposals(text)):
+                    places.append((drawn, place))
                     rows.append(proposal_features(text, p))
-                    labels.append(float(_overlaps(p, [s for s in strict if s[0] == p[0]])))
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), pa.array(labels, pa.float64())], names=["x", "y"])
+                    labels.append(float(confirmed[p[0]].overlap(p)))
+            keys = [pa.array([p[i] for p in places], pa.int64()) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([*keys, pa.array(rows, pa.list_(pa.float64())), pa.array(labels, pa.float64())], names=["drawn", "place", "x", "y"])
 
-    rows = sample.select("text").mapInArrow(features, "x array<double>, y double").limit(SAMPLE_PROPOSALS).collect()
+    rows = sample.select(drawn, "text").mapInArrow(features, "drawn long, place long, x array<double>, y double")
+    # Which proposals are used depends on their places alone, not on the order in which tasks end.
+    rows = rows.orderBy(F.xxhash64("drawn", "place"), "drawn", "place").select("x", "y").limit(SAMPLE_PROPOSALS).collect()
     y = np.array([r["y"] for r in rows])
     if not len(y) or y.min() == y.max():
         return None
@@ -157,7 +187,9 @@ def _joined(spans: list[Span]) -> str:
 
 def with_personal_data(docs: DataFrame, model: ProposalModel | None) -> DataFrame:
     """doc_id, the number of strict spans per kind, ``strict`` and ``spans`` (all, with accepted
-    proposals) as kind:start:end in code points. Null and empty texts have none."""
+    proposals) as kind:start:end in code points. Null and empty texts have none.
+
+    Each row is searched on its own and whole, however long, so repeated or null ids change nothing."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,5 +213,5 @@ def with_personal_data(docs: DataFrame, model: ProposalModel | None) -> DataFram
 def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Find personal data in the whole ``documents`` table."""
     docs = read_corpus(spark, base_dir, "documents")
-    found = with_personal_data(docs, fit_proposal_model(docs.select("text")))
+    found = with_personal_data(docs, fit_proposal_model(docs))
     return found.select("doc_id", *(f"n_{k}" for k in KINDS), F.sha2("strict", 256).alias("base_sha256"), "spans")

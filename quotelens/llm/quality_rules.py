@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelens.functions.jsonx import with_computed
-from quotelens.llm.tables import ASCII_SPACE, read_corpus
+from quotelens.llm.tables import ASCII_SPACE, other_columns, read_corpus
 
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
 MAX_LOST_SHARE = 0.5
+FIGURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "clean_text", "kept")
 
 _SPACE = r"[\x20\x09-\x0D]+"
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -54,13 +55,14 @@ def judged_documents(docs: DataFrame, min_words: int = MIN_WORDS, max_repeated_s
 
     Adds n_words, word_chars, n_symbols, n_dup_lines (lines equal to an earlier one), n_repeat_words
     (words in three-word windows that occur again), base_failed (too short, or too much repeated),
-    clean_text (without failing lines) and kept. A null text has no words and is not kept.
+    clean_text (without failing lines) and kept; they replace columns of the same names. A null text has
+    no words and is not kept.
     """
-    own = docs.columns
+    own = other_columns(docs, *FIGURES)
     text = F.coalesce("text", F.lit(""))
     trimmed = F.btrim(text, F.lit(ASCII_SPACE))
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, _SPACE))
-    step = docs.select(F.struct(*(f"`{c}`" for c in own)).alias("_own"), text.alias("_text"), words.alias("_words"), F.split(text, "\n").alias("_lines"))
+    step = docs.select(F.struct(*own).alias("_own"), text.alias("_text"), words.alias("_words"), F.split(text, "\n").alias("_lines"))
 
     filled = F.filter("_lines", lambda line: F.btrim(line, F.lit(ASCII_SPACE)) != "")
     step = step.select(

@@ -11,13 +11,16 @@ one-byte comment of the ZIP directory.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import json
 from collections.abc import Iterator
-from io import BytesIO
+from io import BufferedReader
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +31,8 @@ from quotelens.session import run_dir
 
 PACKAGE_BYTES = 32 << 20  # a package is closed once it exceeds this; one record is never split
 SHARED_PAYLOAD_BYTES = 1000  # shorter payloads are always written out
+READ_BYTES = 1 << 20  # read from storage at a time, so that neighbouring records share a request
+GZIP = b"\x1f\x8b"
 WARC_MEMBER, INDEX_MEMBER = "archive/pages.warc", "indexes/index.cdxj"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_SCHEMA = "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long"
@@ -88,24 +93,39 @@ def parse_record(data: bytes) -> dict:
     return own | {"payload": payload, "payload_bytes": len(payload), "payload_digest": hashlib.sha1(payload).hexdigest(), "refers_to": None}
 
 
+def _consecutive_records(stream: BinaryIO) -> Iterator[bytes]:
+    while first := stream.readline():
+        if first == b"\r\n":
+            continue
+        head = [first]
+        while head[-1] not in (b"\r\n", b""):
+            head.append(stream.readline())
+        _, warc, _ = _headers(b"".join(head))
+        size = int(warc["content-length"]) + 4
+        block = stream.read(size)
+        if len(block) < size:
+            raise BadArchive("a WARC member ends within a record")
+        yield b"".join(head) + block
+
+
 def package_records(archive: StoredArchive) -> Iterator[bytes]:
-    """The records of all WARC members: by the package's indexes, or one after another without any."""
+    """The records of all WARC members: by the package's indexes, or one after another without any.
+
+    Records or members compressed by gzip (.warc.gz) are unpacked. A member that the ZIP archive itself
+    compressed has no byte ranges and raises ``BadArchive``.
+    """
     indexes = [m for m in archive.members if m.startswith("indexes/") and m.endswith((".cdxj", ".cdx"))]
     for index in indexes:
         for line in archive.read(index).decode().splitlines():
             if line.strip():
                 entry = json.loads(line[line.index("{") :])
-                yield archive.read(f"archive/{entry['filename']}", int(entry["offset"]), int(entry["length"]))
+                record = archive.read(f"archive/{entry['filename']}", int(entry["offset"]), int(entry["length"]))
+                yield gzip.decompress(record) if record[:2] == GZIP else record
     if indexes:
         return
-    for name in [m for m in archive.members if m.startswith("archive/") and m.endswith(".warc")]:
-        at, size = 0, archive.members[name].size
-        while at < size:
-            head = archive.read(name, at, min(1 << 16, size - at))
-            _, warc, body = _headers(head)
-            length = body + int(warc["content-length"]) + 4
-            yield archive.read(name, at, length)
-            at += length
+    for name in [m for m in archive.members if m.startswith("archive/") and m.endswith((".warc", ".warc.gz"))]:
+        member = BufferedReader(archive.open(name), READ_BYTES)
+        yield from _consecutive_records(gzip.GzipFile(fileobj=member) if member.peek(2)[:2] == GZIP else member)
 
 
 def with_revisits(pages: DataFrame) -> DataFrame:
@@ -122,7 +142,9 @@ def with_revisits(pages: DataFrame) -> DataFrame:
 
 def write_packages(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", package_bytes: int = PACKAGE_BYTES) -> None:
     """Write ``pages`` (page_id, url, html) as ZIP packages below ``path``, which must not exist.
-    ``date`` is the capture time that records state."""
+
+    ``date`` is the capture time that records state. Each row becomes a record of its own, also where ids
+    repeat or are null; a record is as long as its page, and a null page is empty."""
 
     def package(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, number, part, zipped = TaskContext.get().partitionId(), 0, 0, None
@@ -158,7 +180,11 @@ def write_packages(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
 
 
 def read_packages(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
-    """All WARC records of the ZIP packages below ``path``, as in ``RECORD_SCHEMA``."""
+    """All WARC records of the ZIP packages below ``path``, as in ``RECORD_SCHEMA``.
+
+    Spark lists the packages; each task opens its own where they lie and reads the directory, the index and
+    the ranges of the records, so packages may be larger than memory.
+    """
     columns = [c for c in RECORD_SCHEMA.split(", ") if with_payload or not c.startswith("payload ")]
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,19 +192,21 @@ def read_packages(spark: SparkSession, path: str, with_payload: bool = True) ->
         kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
         schema = pa.schema([(c.split()[0], kinds[c.split()[1]]) for c in columns])
         for batch in batches:
-            for content in batch.column(0):
+            for location in batch.column(0).to_pylist():
+                storage, name = FileSystem.from_uri(quote(location.replace("s3a:", "s3:", 1), safe=":/@"))
                 found, size = [], 0
-                for data in package_records(StoredArchive(BytesIO(content.as_buffer()))):
-                    record = parse_record(data)
-                    found.append({n: record[n] for n in names})
-                    size += len(data) if with_payload else 0
-                    if size > 8 << 20:
-                        yield pa.RecordBatch.from_pylist(found, schema=schema)
-                        found, size = [], 0
+                with BufferedReader(storage.open_input_file(name), READ_BYTES) as stream:
+                    for data in package_records(StoredArchive(stream)):
+                        record = parse_record(data)
+                        found.append({n: record[n] for n in names})
+                        size += len(data) if with_payload else 256
+                        if size > 8 << 20:
+                            yield pa.RecordBatch.from_pylist(found, schema=schema)
+                            found, size = [], 0
                 yield pa.RecordBatch.from_pylist(found, schema=schema)
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return files.select("content").mapInArrow(records, ", ".join(columns))
+    return files.select("path").mapInArrow(records, ", ".join(columns))
 
 
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:

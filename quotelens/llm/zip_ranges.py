@@ -9,6 +9,7 @@ from __future__ import annotations
 import struct
 import zlib
 from dataclasses import dataclass
+from io import RawIOBase
 from typing import BinaryIO
 
 _END, _END64_LOCATOR, _END64 = b"PK\x05\x06", b"PK\x06\x07", b"PK\x06\x06"
@@ -106,6 +107,25 @@ class StoredArchive:
         return self._at(self._starts[name] + offset, size)
 
 
+    def open(self, name: str) -> RawIOBase:
+        """A stored member as a stream, which reads only what is asked for."""
+        return _MemberStream(self, name)
+
+
+class _MemberStream(RawIOBase):
+    def __init__(self, archive: StoredArchive, name: str):
+        self.archive, self.name, self.at = archive, name, 0
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        data = self.archive.read(self.name, self.at, min(len(buffer), self.archive.members[self.name].size - self.at))
+        buffer[: len(data)] = data
+        self.at += len(data)
+        return len(data)
+
+
 class StoredArchiveWriter:
     """Produces a ZIP archive of stored members piece by piece, without seeking back."""
 

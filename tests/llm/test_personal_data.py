@@ -57,3 +57,27 @@ def test_boosted_trees_learn_an_interaction():
     x = np.random.default_rng(1).uniform(-1, 1, (3000, 4))
     y = (x[:, 0] * x[:, 2] > 0).astype(float)
     assert ((BoostedTrees.fit(x[:2000], y[:2000]).predict(x[2000:]) > 0.5) == y[2000:]).mean() > 0.93
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 40), st.integers(1, 6))), st.tuples(st.integers(0, 40), st.integers(1, 6)))
+def test_overlaps_are_those_of_all_pairs(places, place):
+    spans = [("ip", at, at + n) for at, n in places]
+    span = ("ip", place[0], sum(place))
+    meets = lambda a, b: a[1] < b[2] and b[1] < a[2]
+    assert personal_data._Covered(spans).overlap(span) == any(meets(span, s) for s in spans)
+    apart, covered = [], personal_data._Covered()
+    for s in spans:
+        assert covered.overlap(s) == any(meets(s, other) for other in apart)
+        if not covered.overlap(s):
+            apart.append(s)
+            covered.add(s)
+
+
+def test_long_text_with_many_numbers(spark):
+    line = "Call +1 (555) 010-4477 or 10.0.0.1, part 5550100, mail jo@example.org\n"  # made up
+    docs = spark.createDataFrame([(i, line) for i in range(50)] + [(99, line * 20_000)], "doc_id long, text string")
+    model = personal_data.fit_proposal_model(docs)
+    row = personal_data.with_personal_data(docs.where("doc_id = 99"), model).first()
+    assert (row.n_email, row.n_ip, row.n_card, row.n_phone) == (20_000, 20_000, 0, 20_000)
+    assert personal_data.with_personal_data(docs.limit(0), model).count() == 0
