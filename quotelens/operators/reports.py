@@ -253,81 +253,6 @@ def _with_fact(select: str) -> str:
     return FACT_CTES + select
 
 
-CFO_ALERTS_SQL = _with_fact("""
-SELECT count(*) FILTER (WHERE is_won AND calculated_is_margin_violated) AS won_bad_deals,
-       sum(revenue_leak_usd) AS revenue_leak_usd,
-       (count(*) FILTER (WHERE is_won AND quote_method = 'AI-Automated'))::DOUBLE
-         / nullif(count(*) FILTER (WHERE quote_method = 'AI-Automated'), 0) AS ai_win_rate,
-       (count(*) FILTER (WHERE is_won AND quote_method = 'Manual'))::DOUBLE
-         / nullif(count(*) FILTER (WHERE quote_method = 'Manual'), 0) AS manual_win_rate
-FROM quote_fact
-""")
-
-EXECUTIVE_KPIS_SQL = _with_fact("""
-SELECT count(*) AS total_quotes,
-       count(*) FILTER (WHERE is_won) AS won_quotes,
-       count(*) FILTER (WHERE NOT is_won) AS lost_quotes,
-       count(*) FILTER (WHERE quote_method = 'AI-Automated') AS ai_quotes,
-       count(*) FILTER (WHERE calculated_is_margin_violated) AS margin_violation_quotes,
-       count(*) FILTER (WHERE calculated_is_margin_violated AND is_won) AS won_margin_violation_deals,
-       (count(*) FILTER (WHERE is_won))::DOUBLE / nullif(count(*), 0) AS overall_win_rate,
-       1 - (count(*) FILTER (WHERE calculated_is_margin_violated))::DOUBLE / nullif(count(*), 0)
-         AS margin_compliance_rate,
-       avg(quote_lead_time_days) AS avg_quote_lead_time_days,
-       sum(CASE WHEN is_won THEN quoted_price_usd ELSE 0 END) AS won_revenue_usd,
-       sum(CASE WHEN is_won THEN quoted_price_usd - estimated_total_cost_usd ELSE 0 END)
-         AS won_gross_profit_usd,
-       sum(revenue_leak_usd) AS revenue_leak_usd
-FROM quote_fact
-""")
-
-METHOD_PERFORMANCE_SQL = _with_fact("""
-SELECT quote_method, count(*) AS total_quotes,
-       count(*) FILTER (WHERE is_won) AS won_quotes,
-       count(*) FILTER (WHERE NOT is_won) AS lost_quotes,
-       (count(*) FILTER (WHERE is_won))::DOUBLE / count(*) AS win_rate,
-       avg(quote_lead_time_days) AS avg_quote_lead_time_days,
-       sum(CASE WHEN is_won THEN quoted_price_usd ELSE 0 END) AS won_revenue_usd
-FROM quote_fact GROUP BY quote_method ORDER BY win_rate DESC
-""")
-
-SPEED_PERFORMANCE_SQL = _with_fact("""
-SELECT *, CAST(CASE WHEN avg_quote_lead_time_days = 0 THEN 1
-                    WHEN avg_quote_lead_time_days <= 3 THEN 2 ELSE 3 END AS INTEGER) AS speed_order
-FROM (
-  SELECT response_speed_band, count(*) AS total_quotes,
-         count(*) FILTER (WHERE is_won) AS won_quotes,
-         (count(*) FILTER (WHERE is_won))::DOUBLE / count(*) AS win_rate,
-         avg(quote_lead_time_days) AS avg_quote_lead_time_days
-  FROM quote_fact GROUP BY response_speed_band)
-ORDER BY speed_order
-""")
-
-CATEGORY_MARGIN_RISK_SQL = _with_fact("""
-SELECT category, count(*) AS total_quotes,
-       count(*) FILTER (WHERE calculated_is_margin_violated) AS margin_violation_quotes,
-       count(*) FILTER (WHERE calculated_is_margin_violated AND is_won) AS won_margin_violation_deals,
-       sum(revenue_leak_usd) AS revenue_leak_usd,
-       sum(CASE WHEN is_won THEN quoted_price_usd ELSE 0 END) AS won_revenue_usd
-FROM quote_fact GROUP BY category ORDER BY revenue_leak_usd DESC NULLS LAST
-""")
-
-MONTHLY_METHOD_TREND_SQL = _with_fact("""
-SELECT quote_month, quote_method, count(*) AS total_quotes,
-       count(*) FILTER (WHERE is_won) AS won_quotes,
-       (count(*) FILTER (WHERE is_won))::DOUBLE / count(*) AS win_rate,
-       avg(quote_lead_time_days) AS avg_quote_lead_time_days
-FROM quote_fact GROUP BY quote_month, quote_method
-ORDER BY quote_month NULLS FIRST, quote_method
-""")
-
-REVENUE_LEAKAGE_DEALS_SQL = _with_fact("""
-SELECT quote_id, quote_date, customer_name, category, quote_method, quoted_price_usd,
-       actual_gross_margin_pct, cfo_target_gross_margin_pct, revenue_leak_usd
-FROM quote_fact WHERE is_won AND calculated_is_margin_violated
-ORDER BY revenue_leak_usd DESC NULLS LAST
-""")
-
 CUSTOMER_MARGIN_RISK_SQL = _with_fact("""
 SELECT customer_name, count(*) AS total_quotes,
        count(*) FILTER (WHERE is_won) AS won_quotes,

@@ -13,13 +13,6 @@ CASES = [
     ("staged_quotes", analytics.staged_quotes, staging.STAGED_QUOTES_SQL),
     ("quote_fact", analytics.quote_fact, margins.QUOTE_FACT_SQL),
     ("cfo_quote_summary", analytics.cfo_quote_summary, summary.CFO_QUOTE_SUMMARY_SQL),
-    ("cfo_alerts", analytics.cfo_alerts, reports.CFO_ALERTS_SQL),
-    ("executive_kpis", analytics.executive_kpis, reports.EXECUTIVE_KPIS_SQL),
-    ("method_performance", analytics.method_performance, reports.METHOD_PERFORMANCE_SQL),
-    ("speed_performance", analytics.speed_performance, reports.SPEED_PERFORMANCE_SQL),
-    ("category_margin_risk", analytics.category_margin_risk, reports.CATEGORY_MARGIN_RISK_SQL),
-    ("monthly_method_trend", analytics.monthly_method_trend, reports.MONTHLY_METHOD_TREND_SQL),
-    ("revenue_leakage_deals", analytics.revenue_leakage_deals, reports.REVENUE_LEAKAGE_DEALS_SQL),
     ("customer_margin_risk", analytics.customer_margin_risk, reports.CUSTOMER_MARGIN_RISK_SQL),
     ("rep_margin_violations", analytics.rep_margin_violations, reports.REP_MARGIN_VIOLATIONS_SQL),
     ("product_margin_risk", analytics.product_margin_risk, reports.PRODUCT_MARGIN_RISK_SQL),
