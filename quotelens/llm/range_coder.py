@@ -2,9 +2,10 @@
 
 A segment of ids is cut into blocks that are coded side by side, one id of every block per step.
 Each block starts from the same fresh state, so any block decodes without the others. For every
-id the model mixes three predictions: the id that last followed the same two ids (order 2), the
-id that last followed the same id (order 1), and the segment's id frequencies (order 0). The
-shares of the range they get follow how often each has been right in the block so far.
+id the model mixes three predictions: the id that last followed the same two ids in the block
+(order 2), the id that mostly follows the last one in the segment (order 1), and the segment's id
+frequencies (order 0). Order 2 gets its share of the range by how often it has been right in the
+block so far, order 1 by how often that successor follows. The segment's figures are stored with it.
 """
 
 from __future__ import annotations
@@ -23,38 +24,46 @@ class CorruptBlock(ValueError):
 
 
 class _Contexts:
-    """The adaptive state of all blocks: remembered successors and how far to trust them."""
+    """The predictions of all blocks. Ids are numbered by their place in the segment's vocabulary."""
 
-    def __init__(self, blocks: int):
+    def __init__(self, blocks: int, follower: np.ndarray, certainty: np.ndarray):
+        self.follower, self.certainty = follower, certainty
         self.rows = np.arange(blocks, dtype=np.int64) * SLOTS
-        self.after_one = np.zeros(blocks * SLOTS, np.uint32)
-        self.after_two = np.zeros(blocks * SLOTS, np.uint32)
-        self.trust_one = np.full(blocks, 1 << 13, np.int64)
-        self.trust_two = np.full(blocks, 1 << 13, np.int64)
+        self.after_two = np.full(blocks * SLOTS, -1, np.int32)
+        self.trust = np.full(blocks, 1 << 13, np.int64)
         self.last = self.before = np.zeros(blocks, np.int64)
 
     def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Order-2 and order-1 predictions and the shares of the range (of 4096) they get."""
-        one = self.last * 40503
-        self.slot_one = self.rows + (one >> 3 & SLOTS - 1)
-        self.slot_two = self.rows + (one + self.before * 2654435761 >> 5 & SLOTS - 1)
-        share_two = 16 + (self.trust_two * ((1 << MIX_BITS) - 64) >> 16)
-        share_one = 16 + (self.trust_one * ((1 << MIX_BITS) - 48 - share_two) >> 16)
-        return self.after_two[self.slot_two], self.after_one[self.slot_one], share_two, share_one
-
-    def update(self, ids: np.ndarray, by_two: np.ndarray, by_one: np.ndarray) -> None:
-        self.after_one[self.slot_one] = ids
-        self.after_two[self.slot_two] = ids
-        self.trust_two += (by_two * 65535 - self.trust_two) >> 5
-        self.trust_one += ((by_one * 65535 - self.trust_one) >> 5) * ~by_two
-        self.before, self.last = self.last, ids.astype(np.int64)
+        self.slot = self.rows + (self.last * 40503 + self.before * 2654435761 >> 5 & SLOTS - 1)
+        by_two = self.after_two[self.slot]
+        share_two = np.where(by_two >= 0, 16 + (self.trust * ((1 << MIX_BITS) - 64) >> 16), 0)
+        share_one = 8 + (self.certainty[self.last] * ((1 << MIX_BITS) - 24 - share_two) >> MIX_BITS)
+        return by_two, self.follower[self.last], share_two, share_one
+
+    def update(self, now: np.ndarray, by_two: np.ndarray) -> None:
+        self.trust += ((by_two * 65535 - self.trust) >> 5) * (self.after_two[self.slot] >= 0)
+        self.after_two[self.slot] = now
+        self.before, self.last = self.last, now
+
+
+def _followers(entries: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each vocabulary entry the one that mostly follows it, and how often it does (of 4096)."""
+    pairs, times = np.unique(entries[:-1] * len(counts) + entries[1:], return_counts=True)
+    first, second = np.divmod(pairs, len(counts))
+    order = np.lexsort((second, times, first))  # the last of each entry is its most frequent
+    last = order[np.flatnonzero(np.diff(first[order], append=-1))]
+    follower, certainty = np.zeros(len(counts), np.int64), np.zeros(len(counts), np.int64)
+    follower[first[last]] = second[last]
+    certainty[first[last]] = np.minimum((times[last] << MIX_BITS) // counts[first[last]], (1 << MIX_BITS) - 1)
+    return follower, certainty
 
 
 def _frequencies(counts: np.ndarray) -> np.ndarray:
-    """Scale counts to sum to 2**18 with none below 1."""
-    total = 1 << FREQUENCY_BITS
-    if len(counts) > total // 2:
-        raise ValueError(f"a segment may hold at most {total // 2} different ids")
+    """Scale counts to sum to a power of two, 2**18 unless there are very many, with none below 1."""
+    total = 1 << max(FREQUENCY_BITS, len(counts).bit_length() + 1)
+    if total > 1 << 24:
+        raise ValueError("a segment may hold at most 4194303 different ids")
     scaled = np.maximum(1, counts * (total - len(counts)) // counts.sum())
     scaled[np.argmax(scaled)] += total - scaled.sum()
     return scaled
@@ -82,7 +91,7 @@ def _mix(by_two, by_one, share_two, share_one):
 def encode_segment(ids: np.ndarray) -> dict:
     """Code ``ids`` (any non-negative 32-bit ids) into checksummed blocks."""
     ids = np.asarray(ids, np.uint32)
-    block = 1 << int(np.clip(np.log2(max(len(ids), 1)) / 2, 5, 11))
+    block = 1 << int(np.clip(np.log2(max(len(ids), 1)) / 2 + 1, 5, 12))
     blocks = -(-len(ids) // block)
     if not blocks:
         return {"block_ids": block, "n_ids": 0, "vocabulary": b"", "block_words": [], "block_crc32": [], "payload": b""}
@@ -92,29 +101,29 @@ def encode_segment(ids: np.ndarray) -> dict:
         rank, counts = (np.cumsum(counts > 0) - 1)[ids], counts[values]
     else:
         values, rank, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    share0 = _frequencies(counts)
-    vocabulary = zlib.compress(np.concatenate([np.diff(values, prepend=0), share0]).astype("<u4").tobytes(), 1)
+    share0, followers = _frequencies(counts), _followers(rank, counts)
+    bits = int(share0.sum()).bit_length() - 1
+    vocabulary = zlib.compress(np.concatenate([np.diff(values, prepend=0), share0, *followers]).astype("<u4").tobytes(), 1)
     # A last entry that covers everything stands for "order 0 is not needed".
     begin0 = np.append(np.cumsum(share0) - share0, 0)
-    share0 = np.append(share0, 1 << FREQUENCY_BITS)
+    share0 = np.append(share0, 1 << bits)
     padded = np.concatenate([rank, np.zeros(blocks * block - len(ids), rank.dtype)]).reshape(blocks, block).T.copy()
     low, size = np.zeros(blocks, np.uint64), np.full(blocks, 0xFFFFFFFFFFFFFFFF, np.uint64)
     words, used = np.zeros((blocks, block + 2), np.uint32), np.zeros(blocks, np.int64)
-    contexts = _Contexts(blocks)
-    for entry in padded:
-        now = values[entry]
+    contexts = _Contexts(blocks, *followers)
+    for now in padded:
         guess_two, guess_one, share_two, share_one = contexts.predict()
         by_two = now == guess_two
         by_one = (now == guess_one) & ~by_two
         low, size = _narrow(low, size, *_mix(by_two, by_one, share_two, share_one), MIX_BITS)
-        entry = np.where(by_two | by_one, len(values), entry)
-        low, size = _narrow(low, size, begin0[entry], share0[entry], FREQUENCY_BITS)
+        entry = np.where(by_two | by_one, len(values), now)
+        low, size = _narrow(low, size, begin0[entry], share0[entry], bits)
         due, kept = _settled(low, size)
         words[due, used[due]] = low[due] >> _32
         used[due] += 1
         low[due] <<= _32
         size[due] = kept << _32
-        contexts.update(now, by_two, by_one)
+        contexts.update(now, by_two)
     every = np.arange(blocks)
     words[every, used] = low >> _32
     words[every, used + 1] = low & _M32
@@ -132,35 +141,36 @@ def decode_segment(segment: dict) -> np.ndarray:
     for i, (end, n, crc) in enumerate(zip(ends.tolist(), used.tolist(), segment["block_crc32"])):
         if zlib.crc32(payload[4 * (end - n) : 4 * end]) != crc:
             raise CorruptBlock(f"block {i} does not match its checksum")
-    gaps, share0 = np.frombuffer(zlib.decompress(segment["vocabulary"]), "<u4").astype(np.int64).reshape(2, -1)
+    gaps, share0, *followers = np.frombuffer(zlib.decompress(segment["vocabulary"]), "<u4").astype(np.int64).reshape(4, -1)
+    bits = int(share0.sum()).bit_length() - 1
     values = np.cumsum(gaps).astype(np.uint32)
     begin0 = np.append(np.cumsum(share0) - share0, 0)
     entry_of = np.repeat(np.arange(len(values)), share0)
-    share0 = np.append(share0, 1 << FREQUENCY_BITS)
+    share0 = np.append(share0, 1 << bits)
     words = np.append(np.frombuffer(payload, "<u4"), [0, 0]).astype(np.uint64)
     at = ends - used
     code = words[at] << _32 | words[at + 1]
     at += 2
     blocks = len(used)
     low, size = np.zeros(blocks, np.uint64), np.full(blocks, 0xFFFFFFFFFFFFFFFF, np.uint64)
-    out = np.zeros((block, blocks), np.uint32)
-    contexts = _Contexts(blocks)
+    out = np.zeros((block, blocks), np.int64)
+    contexts = _Contexts(blocks, *followers)
     for step in range(block):
         guess_two, guess_one, share_two, share_one = contexts.predict()
         target = np.minimum((code - low) // (size >> U(MIX_BITS)), U((1 << MIX_BITS) - 1)).view(np.int64)
         by_two = target < share_two
         by_one = (target < share_two + share_one) & ~by_two
         low, size = _narrow(low, size, *_mix(by_two, by_one, share_two, share_one), MIX_BITS)
-        target = np.minimum((code - low) // (size >> U(FREQUENCY_BITS)), U((1 << FREQUENCY_BITS) - 1)).view(np.int64)
+        target = np.minimum((code - low) // (size >> U(bits)), U((1 << bits) - 1)).view(np.int64)
         entry = entry_of[target]
-        now = np.where(by_two, guess_two, np.where(by_one, guess_one, values[entry]))
+        now = np.where(by_two, guess_two, np.where(by_one, guess_one, entry))
         entry = np.where(by_two | by_one, len(values), entry)
-        low, size = _narrow(low, size, begin0[entry], share0[entry], FREQUENCY_BITS)
+        low, size = _narrow(low, size, begin0[entry], share0[entry], bits)
         due, kept = _settled(low, size)
         code[due] = code[due] << _32 | words[at[due]]
         at[due] += 1
         low[due] <<= _32
         size[due] = kept << _32
-        contexts.update(now, by_two, by_one)
+        contexts.update(now, by_two)
         out[step] = now
-    return out.T.reshape(-1)[: segment["n_ids"]]
+    return values[out.T.reshape(-1)[: segment["n_ids"]]]

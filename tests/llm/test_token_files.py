@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from quotelens.llm import token_files
 from quotelens.llm.range_coder import CorruptBlock, decode_segment, encode_segment
+from quotelens.llm.tables import read_corpus
 from quotelens.llm.tokens import tokenizer_text
 
 
@@ -25,6 +26,24 @@ def test_predictable_ids_take_little_space():
     assert len(encode_segment(np.tile(np.arange(40), 5000))["payload"]) < 200_000 * 2 // 4
 
 
+def test_contexts_save_space_on_documents(spark, mid_dir):
+    from tokenizers import Tokenizer
+
+    texts = [r.text or "" for r in read_corpus(spark, mid_dir, "documents").select("text").collect()]
+    found = Tokenizer.from_str(tokenizer_text("byte_bpe_50k.json")).encode_batch(texts, add_special_tokens=False)
+    ids = np.concatenate([f.ids for f in found]).astype(np.uint32)
+    share = np.unique(ids, return_counts=True)[1] / len(ids)
+    frequencies_alone = -(share * np.log2(share)).sum() * len(ids) / 8
+    segment = encode_segment(ids)
+    assert len(segment["payload"]) + len(segment["vocabulary"]) < 0.95 * frequencies_alone
+    assert np.array_equal(decode_segment(segment), ids)
+
+
+def test_very_many_different_ids():
+    ids = np.random.default_rng(3).permutation(300_000)
+    assert np.array_equal(decode_segment(encode_segment(ids)), ids)
+
+
 def test_corruption_is_noticed():
     segment = encode_segment(np.arange(5000))
     damaged = bytearray(segment["payload"])
