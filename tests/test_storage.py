@@ -20,7 +20,7 @@ def test_warehouse_build_rebuilds_in_full(spark, small_dir, tmp_path):
     assert second.count() == expected.count() == first.count()
     assert_frames_close(second.select(*expected.columns), expected)
     assert sinks.read_current(spark, root, "quote_fact").count() == analytics.quote_fact(spark, small_dir).count()
-    assert warehouse.published_quality_report(spark, small_dir, root).count() == 55
+    assert sinks.read_current(spark, root, "quality_report").count() == 55
 
 
 def test_failed_build_leaves_published_tables(spark, small_dir, tmp_path):
