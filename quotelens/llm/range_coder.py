@@ -91,7 +91,7 @@ def _mix(by_two, by_one, share_two, share_one):
 def encode_segment(ids: np.ndarray) -> dict:
     """Code ``ids`` (any non-negative 32-bit ids) into checksummed blocks."""
     ids = np.asarray(ids, np.uint32)
-    block = 1 << int(np.clip(np.log2(max(len(ids), 1)) / 2, 5, 11))
+    block = 1 << int(np.clip(np.log2(max(len(ids), 1)) / 2 - 0.5, 5, 11))
     blocks = -(-len(ids) // block)
     if not blocks:
         return {"block_ids": block, "n_ids": 0, "vocabulary": b"", "block_words": [], "block_crc32": [], "payload": b""}
@@ -145,7 +145,7 @@ def decode_segment(segment: dict) -> np.ndarray:
     bits = int(share0.sum()).bit_length() - 1
     values = np.cumsum(gaps).astype(np.uint32)
     begin0 = np.append(np.cumsum(share0) - share0, 0)
-    entry_of = np.repeat(np.arange(len(values)), share0)
+    entry_of = np.repeat(np.arange(len(values), dtype=np.int32), share0)
     share0 = np.append(share0, 1 << bits)
     words = np.append(np.frombuffer(payload, "<u4"), [0, 0]).astype(np.uint64)
     at = ends - used
