@@ -11,13 +11,16 @@ from __future__ import annotations
 
 import os
 import re
-from itertools import chain
+from collections.abc import Iterator
+from itertools import chain, repeat
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 MEMO_WORDS = 1_000_000  # pieces remembered by one Python worker; the memo then starts afresh
+_LEARNED_AT_ONCE = 20_000  # bounds the token objects alive at a time
 _CUT = "\x1f"  # put between pieces; texts that hold it are tokenized whole
 _SPACE = r"[\s\x0b\x1c-\x1f\x85\pZ]"
 _WHOLE = rf"{_CUT}|{_SPACE} {_SPACE}|{_SPACE} $"
@@ -34,11 +37,13 @@ def tokenizer_text(file_name: str, folder: str | None = None) -> str:
         return f.read()
 
 
-def _byte_alphabet() -> dict[int, str]:
+def _byte_alphabet() -> np.ndarray:
     """Byte-level vocabularies write printable bytes as themselves and the rest from U+0100 on."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = [b for b in range(256) if b not in printable]
-    return {b: chr(256 + i) for i, b in enumerate(others)}
+    alphabet = np.arange(256, dtype="<u2")
+    alphabet[others] = 256 + np.arange(len(others))
+    return alphabet
 
 
 class Encoder:
@@ -56,19 +61,17 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known: dict[str, int] = {"": 0}
         self.ids, self.ends = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int64)
 
     def _whole(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _word(self, word: str) -> list[int]:
-        """Ids of one normalized piece made of letters, which needs no further cutting."""
-        if not word.isascii():
-            word = word.encode().decode("latin-1").translate(self.alphabet)
-        elif word[0] == " ":
-            word = self.alphabet[32] + word[1:]
-        return [t.id for t in self.model.tokenize(word)]
+    def _words(self, words: list[str]) -> tuple[list[int], Iterator[int]]:
+        """Number of ids of each normalized piece made of letters, which needs no further cutting, and all their ids."""
+        spelled = self.alphabet[np.frombuffer("\n".join(words).encode(), np.uint8)].tobytes().decode("utf-16-le")
+        found = list(map(self.model.tokenize, spelled.split(chr(self.alphabet[10])))) if words else []
+        return list(map(len, found)), map(attrgetter("id"), chain.from_iterable(found))
 
     def _normalized_word(self, piece: str) -> str | None:
         """The piece as the model sees it, if that is a single word. Normalizing can put a mark into
@@ -80,17 +83,32 @@ class Encoder:
     def _learn(self, pieces: list[str]) -> None:
         normalized = {p: word for p in pieces if (word := self._normalized_word(p))}
         words, others = list(normalized), [p for p in pieces if p not in normalized]
-        found = [self._word(w) for w in normalized.values()] + self._whole(others)
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        lengths, ids = self._words(list(normalized.values()))
+        found = self._whole(others)
+        lengths = np.array(lengths + list(map(len, found)), np.int64)
         n, at = len(self.known), int(self.ends[len(self.known)])
         total = int(lengths.sum())
         while at + total > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        while n + len(found) + 1 > len(self.ends):
+        while n + len(pieces) + 1 > len(self.ends):
             self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-        self.ids[at : at + total] = np.fromiter(chain.from_iterable(found), np.uint32, total)
-        self.ends[n + 1 : n + 1 + len(found)] = at + np.cumsum(lengths)
-        self.known.update(zip(words + others, range(n, n + len(found))))
+        self.ids[at : at + total] = np.fromiter(chain(ids, chain.from_iterable(found)), np.uint32, total)
+        self.ends[n + 1 : n + 1 + len(pieces)] = at + np.cumsum(lengths)
+        self.known.update(zip(words + others, range(n, n + len(pieces))))
+
+    def _entries(self, pieces: list[str]) -> np.ndarray:
+        """The memo's entry of each of these distinct pieces, after learning the new ones."""
+        entries = np.fromiter(map(self.known.get, pieces, repeat(-1)), np.int64, len(pieces))
+        new = np.flatnonzero(entries < 0)
+        if len(self.known) + len(new) > MEMO_WORDS and len(self.known) > 1:
+            self._forget()
+            return self._entries(pieces)
+        for first in range(0, len(new), _LEARNED_AT_ONCE):
+            places = new[first : first + _LEARNED_AT_ONCE]
+            learned = [pieces[i] for i in places.tolist()]
+            self._learn(learned)
+            entries[places] = np.fromiter(map(self.known.__getitem__, learned), np.int64, len(learned))
+        return entries
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the column in one array, and the number of ids of each text (null: none)."""
@@ -106,15 +124,8 @@ class Encoder:
         split = pc.split_pattern(cut, _CUT)
         ends = np.asarray(split.offsets)
         pieces = split.flatten().dictionary_encode()
-        distinct = pieces.dictionary.to_pylist()
-        if len(self.known) + len(distinct) > MEMO_WORDS:
-            self._forget()
-        if not self.known:
-            self.known[""] = 0
-        if new := [p for p in distinct if p not in self.known]:
-            self._learn(new)
-        entry = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
-        entry = entry[np.asarray(pieces.indices)]
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        entry = self._entries(distinct)[np.asarray(pieces.indices)]
         begins = self.ends[entry]
         lengths = self.ends[entry + 1] - begins
         done = np.concatenate([[0], np.cumsum(lengths)])

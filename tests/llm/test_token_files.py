@@ -44,6 +44,15 @@ def test_very_many_different_ids():
     assert np.array_equal(decode_segment(encode_segment(ids)), ids)
 
 
+def test_coded_size_is_close_to_the_entropy():
+    """Ids without any order take what their frequencies need, and hardly more."""
+    ids = np.random.default_rng(5).geometric(0.02, 400_000)
+    segment = encode_segment(ids)
+    share = np.unique(ids, return_counts=True)[1] / len(ids)
+    assert len(segment["payload"]) < 1.036 * -(share * np.log2(share)).sum() * len(ids) / 8
+    assert np.array_equal(decode_segment(segment), ids)
+
+
 def test_corruption_is_noticed():
     segment = encode_segment(np.arange(5000))
     damaged = bytearray(segment["payload"])

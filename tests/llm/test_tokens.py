@@ -29,3 +29,13 @@ def test_letters_that_normalizing_splits(file_name, keeps_spaces):
 def test_quoted_added_tokens(file_name, keeps_spaces):
     # Made-up texts that quote a tokenizer's markers.
     check_ids(file_name, keeps_spaces, ["see <|endoftext|> now", "<|endoftext|>", "a<|startoftext|>b <|endoftext|", "SEE <|ENDOFTEXT|> NOW", "plain"])
+
+
+@pytest.mark.parametrize("file_name, keeps_spaces", [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
+def test_many_new_words_are_learned_in_portions(file_name, keeps_spaces, monkeypatch):
+    # Made-up words: numbers spelled in letters, some of them not ASCII.
+    words = ["".join("abcdéfghiж"[int(d)] for d in str(i)) for i in range(50_000)]
+    portions, learn = [], Encoder._learn
+    monkeypatch.setattr(Encoder, "_learn", lambda self, pieces: portions.append(len(pieces)) or learn(self, pieces))
+    check_ids(file_name, keeps_spaces, [" ".join(words[i : i + 5000]) for i in range(0, len(words), 5000)])
+    assert sum(portions) >= len(words) and max(portions) <= 20_000
